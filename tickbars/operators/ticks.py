@@ -13,8 +13,9 @@ from tickbars.schemas import TICK_COLUMNS
 
 
 def _latest_key() -> Column:
-    # Newest event time; among equal times the highest price, so ties resolve the same way every run.
-    return F.struct("event_time", "price")
+    # Newest event time; among equal times a non-null price before a null one, then the
+    # highest price, so ties resolve the same way on every run and partitioning.
+    return F.struct("event_time", F.col("price").isNotNull(), "price")
 
 
 def last_price(ticks: DataFrame, symbol: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ def last_price_panel(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_S
 
 
 LAST_PRICE_PANEL_SQL = """
-SELECT symbol, arg_max(price, (event_time, price)) AS price
+SELECT symbol, arg_max_null(price, (event_time, price IS NOT NULL, price)) AS price
 FROM tick_history
 WHERE symbol = 'KESTREL:BTXUSD'
 GROUP BY symbol

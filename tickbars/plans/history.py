@@ -146,8 +146,8 @@ def bar_rollup(spark: SparkSession, data_dir: str, width: str = "15 minutes") ->
 
 BAR_ROLLUP_SQL = """
 SELECT make_timestamptz((epoch_us("timestamp") // 900000000) * 900000000) AS "timestamp", symbol,
-       arg_min(open, "timestamp") AS open, max(high) AS high, min(low) AS low,
-       arg_max(close, "timestamp") AS close, sum(volume) AS volume
+       arg_min_null(open, "timestamp") AS open, max(high) AS high, min(low) AS low,
+       arg_max_null(close, "timestamp") AS close, sum(volume) AS volume
 FROM bar_history
 WHERE NOT (open IS NULL AND high IS NULL AND low IS NULL AND close IS NULL AND volume IS NULL)
 GROUP BY 1, 2
@@ -209,7 +209,7 @@ def last_price_all_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LAST_PRICE_ALL_SYMBOLS_SQL = """
-SELECT symbol, max(event_time) AS event_time, arg_max(price, (event_time, price)) AS price
+SELECT symbol, max(event_time) AS event_time, arg_max_null(price, (event_time, price IS NOT NULL, price)) AS price
 FROM tick_history WHERE symbol IS NOT NULL GROUP BY symbol
 """
 
