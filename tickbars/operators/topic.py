@@ -50,15 +50,9 @@ def corrupt_records(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("corrupt")).select("topic", "partition", "offset", "timestamp", "value")
 
 
-def topic_ticks(records: DataFrame) -> DataFrame:
-    """Ticks of every decodable record with the arrival key ``timestamp, partition, offset, pos``.
-
-    Null and undecodable values give no ticks; a datum sent twice gives its
-    trades under both offsets. ``t`` becomes an exact UTC timestamp.
-    """
-    dec = decode_records(records.select("partition", "offset", "timestamp", "value"), keep=("partition", "offset", "timestamp"))
-    good = dec.where(~F.col("corrupt"))
-    exploded = good.select("partition", "offset", "timestamp", F.posexplode("data").alias("pos", "tr"))
+def ticks_of_decoded(decoded: DataFrame) -> DataFrame:
+    """Ticks of decoded, good records with the arrival key ``timestamp, partition, offset, pos``."""
+    exploded = decoded.select("partition", "offset", "timestamp", F.posexplode("data").alias("pos", "tr"))
     return exploded.select(
         "partition",
         "offset",
@@ -71,6 +65,18 @@ def topic_ticks(records: DataFrame) -> DataFrame:
     )
 
 
+def topic_ticks(records: DataFrame) -> DataFrame:
+    """Ticks of every decodable record with the arrival key ``timestamp, partition, offset, pos``.
+
+    Null and undecodable values give no ticks; a datum sent twice gives its
+    trades under both offsets. ``t`` becomes an exact UTC timestamp.
+    """
+    dec = decode_records(
+        records.select("partition", "offset", "timestamp", "value"), keep=("partition", "offset", "timestamp")
+    )
+    return ticks_of_decoded(dec.where(~F.col("corrupt")))
+
+
 def with_lag(ticks: DataFrame) -> DataFrame:
     """Ticks with ``lag_ms``, the record send time minus the trade time, in milliseconds."""
     return ticks.withColumn("lag_ms", millis_between("timestamp", "event_time"))

@@ -101,15 +101,18 @@ def read_time_slice(
     return df.select(*(columns or [c for c in df.columns if c != DATE_COLUMN]))
 
 
-def upsert_bar_table(spark: SparkSession, path: str, updates: DataFrame, *, small: bool = False) -> int:
+def upsert_bar_table(spark: SparkSession, path: str, updates: DataFrame) -> int:
     """Upsert ``updates`` into the date-partitioned bar table at ``path``; returns the rows upserted.
 
     Only the dates the updates touch are read and rewritten. The merged dates
     are checkpointed before they overwrite their own source, so a failure
     leaves either the old or the new version of each date. One writer at a
     time: concurrent upserts of the same date would lose one another's rows.
-    Keys present in ``updates`` replace all five measures; others stay.
+    Keys present in ``updates`` replace all five measures; others stay. The
+    update keys are broadcast when their count, taken anyway for the report,
+    is within the broadcast bound.
     """
+    from tickbars.operators.joins import BROADCAST_MAX_ROWS
     from tickbars.session import ensure_checkpoint_dir
 
     updates = updates.select(*BAR_COLUMNS).persist()
@@ -124,7 +127,7 @@ def upsert_bar_table(spark: SparkSession, path: str, updates: DataFrame, *, smal
             if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
             existing = None
-        merged = updates if existing is None else upsert_bars(existing, updates, broadcast_updates=small)
+        merged = updates if existing is None else upsert_bars(existing, updates, broadcast_updates=n <= BROADCAST_MAX_ROWS)
         ensure_checkpoint_dir(spark)
         merged = merged.checkpoint(eager=True)
         write_time_partitioned(merged, path, "timestamp")

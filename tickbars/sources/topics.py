@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.schemas import RECORD
@@ -71,21 +71,36 @@ def read_topic_stream(
     return reader.options(**topic.options).parquet(topic.path).select(*RECORD_COLUMNS)
 
 
-def as_records(values: DataFrame, topic_name: str, partitions: int = 1, extra: tuple[str, ...] = ()) -> DataFrame:
+def as_records(
+    values: DataFrame,
+    topic_name: str,
+    partitions: int | None = 1,
+    extra: tuple[str, ...] = (),
+    offset_base: int | Column = 0,
+) -> DataFrame:
     """Unkeyed records in the topic layout from a ``value`` column, offline.
 
-    Records are spread round-robin over ``partitions`` topic partitions; each
-    record's offset is its position in its Spark partition's output, which is
-    how a log assigns offsets to one writer per partition. The send time is
-    the time of the write.
+    With ``partitions`` the records are spread round-robin over that many topic
+    partitions; with ``None`` each Spark partition is one topic partition, with
+    no shuffle. A record's offset is ``offset_base`` plus its position in its
+    partition's output, as a log assigns offsets to one writer per partition;
+    a stream passes a base that rises with the batch so offsets never repeat.
+    The send time is the time of the write.
     """
-    spread = values.repartition(partitions) if partitions > 1 else values.coalesce(1)
+    if partitions is None:
+        spread = values
+    elif partitions > 1:
+        spread = values.repartition(partitions)
+    else:
+        spread = values.coalesce(1)
+    base = offset_base if isinstance(offset_base, Column) else F.lit(offset_base).cast("long")
+    position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     return spread.select(
         F.lit(None).cast("binary").alias("key"),
         F.col("value"),
         F.lit(topic_name).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("offset"),
+        (base + position).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
         *extra,
