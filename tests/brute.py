@@ -79,3 +79,78 @@ def encode(type_: str, data: list) -> bytes:
                     out += _zigzag(len(codes)) + b"".join(_string(c) for c in codes)
                 out += b"\x00"
     return out + b"\x00"
+
+
+class Bad(Exception):
+    pass
+
+
+def decode(value: bytes):
+    """``(type, trades)`` of one datum, or raise :class:`Bad` unless the bytes are exactly one datum."""
+    pos = 0
+
+    def long():
+        nonlocal pos
+        shift = result = 0
+        while True:
+            if pos >= len(value) or shift > 63:
+                raise Bad
+            b = value[pos]
+            pos += 1
+            result |= (b & 0x7F) << shift
+            shift += 7
+            if not b & 0x80:
+                break
+        result &= (1 << 64) - 1
+        return (result >> 1) ^ -(result & 1)
+
+    def string():
+        nonlocal pos
+        n = long()
+        if n < 0 or pos + n > len(value):
+            raise Bad
+        raw = value[pos : pos + n]
+        pos += n
+        try:
+            return raw.decode("utf-8")
+        except UnicodeDecodeError:
+            raise Bad from None
+
+    def double():
+        nonlocal pos
+        if pos + 8 > len(value):
+            raise Bad
+        pos += 8
+        return struct.unpack("<d", value[pos - 8 : pos])[0]
+
+    def array(item):
+        out = []
+        while True:
+            n = long()
+            if n == 0:
+                return out
+            if n < 0:
+                n = -n
+                if long() < 0:
+                    raise Bad
+            if n > len(value) - pos:
+                raise Bad
+            for _ in range(n):
+                out.append(item())
+
+    def trade():
+        s, p, t, v = string(), double(), long(), double()
+        branch = long()
+        if branch == 0:
+            c = None
+        elif branch == 1:
+            c = array(string)
+        else:
+            raise Bad
+        return {"s": s, "p": p, "t": t, "v": v, "c": c}
+
+    type_ = string()
+    data = array(trade)
+    if pos != len(value):
+        raise Bad
+    return type_, data
