@@ -14,7 +14,9 @@ Each frame gets one status, first match wins:
 
 The text is parsed once into a variant, and every check is a JVM expression
 over it; the JSON reader's lenient casts (a number read as a string) cannot
-hide a wrong type because the checks look at each value's own JSON type.
+hide a wrong type because the checks look at each value's own JSON type. The
+typed values of valid frames then come from ``from_json`` with the envelope
+schema, which is exact once the types are known to be right.
 """
 
 from __future__ import annotations
@@ -24,13 +26,18 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.avro import avro_encode
 from tickbars.functions.timecols import millis_to_timestamp
-from tickbars.schemas import TRADES
+from tickbars.schemas import ENVELOPE
 
 STATUSES = ["valid", "skipped", "malformed_json", "missing_field", "wrong_type"]
 
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
+# Each trade with its fields as JSON values: a missing field is SQL null, a JSON
+# null is a variant null, and an element that is not an object is a null trade.
+_LOOSE_TRADES = "array<struct<s variant, p variant, t variant, v variant, c variant>>"
+
+
 def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -45,47 +52,38 @@ def _is_number(v: Column) -> Column:
     return k.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
 
 
-def _field(x: Column, name: str) -> Column:
-    return F.try_variant_get(x, "$." + name, "variant")
-
-
-def _is_object(x: Column) -> Column:
-    return F.coalesce(_kind(x).startswith("OBJECT"), F.lit(False))
+def _trade_missing(x: Column) -> Column:
+    lacking = _absent(x["s"]) | _absent(x["p"]) | _absent(x["t"]) | _absent(x["v"])
+    return x.isNotNull() & lacking
 
 
-def _trade_missing(x: Column) -> Column:
-    lacking = _absent(_field(x, "s"))
-    for name in "ptv":
-        lacking = lacking | _absent(_field(x, name))
-    return _is_object(x) & lacking
+def _codes_ok(codes: Column) -> Column:
+    items = F.try_variant_get(codes, "$", "array<variant>")
+    strings = F.forall(items, lambda e: F.coalesce(_kind(e) == "STRING", F.lit(False)))
+    return _absent(codes) | (items.isNotNull() & strings)
 
 
 def _trade_wrong(x: Column) -> Column:
-    codes = _field(x, "c")
-    code_list = F.try_variant_get(codes, "$", "array<variant>")
-    codes_ok = _absent(codes) | (
-        code_list.isNotNull() & F.forall(code_list, lambda e: F.coalesce(_kind(e) == "STRING", F.lit(False)))
-    )
-    return ~(
-        _is_object(x)
-        & (_kind(_field(x, "s")) == "STRING")
-        & _is_number(_field(x, "p"))
-        & _is_number(_field(x, "v"))
-        & _kind(_field(x, "t")).isin(*_INTEGER_TYPES)
-        & codes_ok
+    ok = (
+        (_kind(x["s"]) == "STRING")
+        & _is_number(x["p"])
+        & _is_number(x["v"])
+        & _kind(x["t"]).isin(*_INTEGER_TYPES)
+        & _codes_ok(x["c"])
     )
+    return x.isNull() | ~ok
 
 
 def parse_frames(frames: DataFrame, raw: str = "raw") -> DataFrame:
-    """Frames with ``status`` and the parsed ``type`` and ``data`` (null unless valid)."""
+    """Frames with ``status``, ``trade_count`` and the typed ``type`` and ``data`` (null unless valid)."""
     doc = F.try_parse_json(F.col(raw))
     parsed = frames.withColumn("_doc", doc).withColumns(
         {
-            "_type": _field(F.col("_doc"), "type"),
-            "_data": _field(F.col("_doc"), "data"),
+            "_type": F.try_variant_get(F.col("_doc"), "$.type", "variant"),
+            "_data": F.try_variant_get(F.col("_doc"), "$.data", "variant"),
+            "_trades": F.try_variant_get(F.col("_doc"), "$.data", _LOOSE_TRADES),
         }
     )
-    parsed = parsed.withColumn("_trades", F.try_variant_get(F.col("_data"), "$", "array<variant>"))
     trades = F.col("_trades")
     status = (
         F.when(F.col("_doc").isNull(), "malformed_json")
@@ -97,40 +95,30 @@ def parse_frames(frames: DataFrame, raw: str = "raw") -> DataFrame:
             "missing_field",
         )
         .when(
-            (_kind(F.col("_type")) != "STRING")
-            | trades.isNull()
-            | F.exists(trades, _trade_wrong),
+            (_kind(F.col("_type")) != "STRING") | trades.isNull() | F.exists(trades, _trade_wrong),
             "wrong_type",
         )
         .otherwise("valid")
     )
-    parsed = parsed.withColumn("status", status)
     valid = F.col("status") == "valid"
-    typed = F.transform(
-        trades,
-        lambda x: F.struct(
-            F.variant_get(x, "$.s", "string").alias("s"),
-            F.variant_get(x, "$.p", "double").alias("p"),
-            F.variant_get(x, "$.t", "bigint").alias("t"),
-            F.variant_get(x, "$.v", "double").alias("v"),
-            F.try_variant_get(x, "$.c", "array<string>").alias("c"),
-        ),
+    checked = parsed.select(
+        *frames.columns, status.alias("status"), F.size("_trades").alias("_n")
     )
-    return parsed.select(
+    # Once the checks above have proven every value's JSON type, the typed
+    # reader gives exactly the schema's values (integers widened to double).
+    typed = checked.withColumn("_env", F.when(valid, F.from_json(F.col(raw), ENVELOPE)))
+    return typed.select(
         *frames.columns,
         "status",
-        F.when(valid, F.variant_get(F.col("_type"), "$", "string")).alias("type"),
-        F.when(valid, typed).cast(TRADES).alias("data"),
+        F.col("_env.type").alias("type"),
+        F.col("_env.data").alias("data"),
+        F.when(valid, F.col("_n")).alias("trade_count"),
     )
 
 
 def validate_frames(frames: DataFrame) -> DataFrame:
     """``frame_id, status, trade_count``; the count is the size of data for valid frames only."""
-    return parse_frames(frames).select(
-        "frame_id",
-        "status",
-        F.when(F.col("status") == "valid", F.size("data")).alias("trade_count"),
-    )
+    return parse_frames(frames).select("frame_id", "status", "trade_count")
 
 
 def frame_trades(frames: DataFrame) -> DataFrame:
@@ -152,7 +140,7 @@ def frame_trades(frames: DataFrame) -> DataFrame:
 def frame_status_summary(frames: DataFrame) -> DataFrame:
     """Frames per status, and trades per status (counted over valid frames, 0 for the rest)."""
     parsed = parse_frames(frames)
-    trades = F.when(F.col("status") == "valid", F.size("data")).otherwise(F.lit(0))
+    trades = F.coalesce(F.col("trade_count"), F.lit(0))
     return parsed.groupBy("status").agg(
         F.count(F.lit(1)).alias("frames"), F.sum(trades).cast("long").alias("trades")
     )

@@ -85,12 +85,15 @@ def bars_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The stored bars are first copied into a date-partitioned table of this run;
     the recomputed bars then replace the measures of the keys they carry and
-    add the rest, rewriting only the dates they touch. Upserting the same bars
-    again leaves the table unchanged. The result is the table read back.
+    add the rest, rewriting only the dates they touch, and the number of rows
+    upserted is written to a report table. Upserting the same bars again
+    leaves the table unchanged. The result is the table read back.
     """
-    path = run_folder(spark, "bars_upsert_batch") + "/bars"
+    folder = run_folder(spark, "bars_upsert_batch")
+    path = folder + "/bars"
     write_time_partitioned(_bars(spark, data_dir), path, "timestamp")
-    upsert_bar_table(spark, path, tick_bars(spark, data_dir))
+    n = upsert_bar_table(spark, path, tick_bars(spark, data_dir))
+    spark.createDataFrame([(n,)], "rows_upserted long").write.parquet(folder + "/report")
     return read_bars(spark, path)
 
 
