@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.avro import avro_encode
+from tickbars.operators.joins import spread_small_input
 from tickbars.functions.timecols import millis_to_timestamp
 
 
@@ -73,7 +74,7 @@ def encode_envelopes(envelopes: DataFrame, keep: tuple[str, ...] = ("envelope_id
     Envelopes the schema cannot hold get ``missing_field`` and no value. The
     check runs in the JVM; only encodable rows carry data into the encoder.
     """
-    checked = encodable(envelopes)
+    checked = encodable(spread_small_input(envelopes))
     payload = F.when(
         F.col("reject_reason").isNull(), F.struct(F.col("type"), F.col("data"))
     )

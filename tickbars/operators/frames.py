@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.avro import avro_encode
+from tickbars.operators.joins import spread_small_input
 from tickbars.functions.timecols import millis_to_timestamp
 from tickbars.schemas import ENVELOPE
 
@@ -77,7 +78,7 @@ def _trade_wrong(x: Column) -> Column:
 def parse_frames(frames: DataFrame, raw: str = "raw") -> DataFrame:
     """Frames with ``status``, ``trade_count`` and the typed ``type`` and ``data`` (null unless valid)."""
     doc = F.try_parse_json(F.col(raw))
-    parsed = frames.withColumn("_doc", doc).withColumns(
+    parsed = spread_small_input(frames).withColumn("_doc", doc).withColumns(
         {
             "_type": F.try_variant_get(F.col("_doc"), "$.type", "variant"),
             "_data": F.try_variant_get(F.col("_doc"), "$.data", "variant"),

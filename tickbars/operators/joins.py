@@ -1,4 +1,4 @@
-"""Join helpers that broadcast only what is proven small."""
+"""Helpers that size work: broadcast only what is proven small, spread what is too narrow."""
 
 from __future__ import annotations
 
@@ -17,3 +17,16 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """``df`` spread over every core when its scan gives fewer tasks than cores.
+
+    Used before per-row parsing and decoding. A large input already has more
+    splits than cores and is left as it is; a small file read as one task
+    would otherwise be parsed on a single core.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -7,24 +7,12 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.avro import avro_decode
 from tickbars.functions.timecols import bucket_start, millis_between, millis_to_timestamp
-from tickbars.operators.joins import small_side
+from tickbars.operators.joins import small_side, spread_small_input
 
 # Arrival order of ticks on the topic: send time, then the log position.
 ARRIVAL_ORDER = ["timestamp", "partition", "offset", "pos"]
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """``df`` spread over every core before Python work when its scan gives fewer tasks than cores.
-
-    A large input already has more splits than cores and is left as it is; a
-    small file read as one task would otherwise decode on a single core.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def decode_records(records: DataFrame, mode: str = "PERMISSIVE", keep: tuple[str, ...] | None = None) -> DataFrame:
     """Records with the decoded envelope: ``keep`` columns, ``corrupt``, ``type``, ``data``.
 
@@ -34,7 +22,7 @@ def decode_records(records: DataFrame, mode: str = "PERMISSIVE", keep: tuple[str
     has no ``corrupt`` column. A null value decodes to a null envelope.
     """
     keep = tuple(records.columns) if keep is None else keep
-    dec = spread_for_python(records).select(*keep, avro_decode("value").alias("_dec"))
+    dec = spread_small_input(records).select(*keep, avro_decode("value").alias("_dec"))
     if mode.upper() == "FAILFAST":
         failure = F.raise_error(
             F.format_string(
