@@ -123,3 +123,23 @@ def test_minute_gaps_across_midnight(spark):
         ("A", D + dt.timedelta(minutes=5), 1434),
         ("A", D + dt.timedelta(minutes=1440), 3),
     ]
+
+
+@pytest.mark.parametrize(
+    "text,micros",
+    [("15 minutes", 900_000_000), ("1 hour", 3_600_000_000), ("1h", 3_600_000_000), ("90s", 90_000_000),
+     ("INTERVAL 1 DAY", 86_400_000_000), ("1 minute", 60_000_000), (dt.timedelta(minutes=15), 900_000_000)],
+)
+def test_interval_spellings(text, micros):
+    from tickbars.functions.timecols import interval_micros
+
+    assert interval_micros(text) == micros
+
+
+def test_one_hour_rollup_matches_bars_of_hours(spark):
+    bars = spark.createDataFrame(
+        [("A", 1.0, 2.0, 1.0, 2.0, 1.0, at(m, 0)) for m in (0, 30, 59, 60)],
+        "symbol string, open double, high double, low double, close double, volume double, timestamp timestamp",
+    )
+    got = sorted((r.timestamp, r.volume) for r in B.rollup_bars(bars, "1 hour").collect())
+    assert got == [(at(0, 0), 3.0), (at(60, 0), 1.0)]

@@ -28,6 +28,10 @@ CASES = {
     "tick_null_quarantine": (history.tick_null_quarantine, history.TICK_NULL_QUARANTINE_SQL),
     "last_price_panel": (dashboard.last_price_panel, dashboard.LAST_PRICE_PANEL_SQL),
     "volatility_panel": (dashboard.volatility_panel, dashboard.VOLATILITY_PANEL_SQL),
+    "volatility_panel_hour": (
+        lambda spark, d: dashboard.volatility_panel(spark, d, "2026-03-09 12:00:00", "1 hour"),
+        dashboard.VOLATILITY_PANEL_HOUR_SQL,
+    ),
     "price_series_panel": (dashboard.price_series_panel, dashboard.PRICE_SERIES_PANEL_SQL),
     "volume_series_panel": (dashboard.volume_series_panel, dashboard.VOLUME_SERIES_PANEL_SQL),
     "candles_panel": (dashboard.candles_panel, dashboard.CANDLES_PANEL_SQL),
@@ -40,7 +44,7 @@ CASES = {
     "envelope_duplicate_audit": (envelopes.envelope_duplicate_audit, envelopes.ENVELOPE_DUPLICATE_AUDIT_SQL),
 }
 
-ORDERED = {"symbol_list_panel", "volatility_panel"}
+ORDERED = {"symbol_list_panel", "volatility_panel", "volatility_panel_hour"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

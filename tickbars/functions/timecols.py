@@ -23,16 +23,34 @@ _MICROS = {
 DAY_MICROS = _MICROS["day"]
 
 
+_UNITS = {
+    "us": "microsecond", "microsecond": "microsecond",
+    "ms": "millisecond", "millisecond": "millisecond",
+    "s": "second", "sec": "second", "second": "second",
+    "m": "minute", "min": "minute", "minute": "minute",
+    "h": "hour", "hr": "hour", "hour": "hour",
+    "d": "day", "day": "day",
+}
+_MICROS["microsecond"] = 1
+
+
 def interval_micros(width: str | int | dt.timedelta) -> int:
-    """Length in microseconds of ``"15 minutes"``, ``"1 hour"``, a timedelta or a count of micros."""
+    """Length in microseconds of an interval.
+
+    Accepts a timedelta, a count of microseconds, or text such as
+    ``"15 minutes"``, ``"1 hour"``, ``"90s"``, ``"1h"`` or ``"INTERVAL 1 DAY"``.
+    """
     if isinstance(width, dt.timedelta):
         return int(width / dt.timedelta(microseconds=1))
     if isinstance(width, int):
         return width
-    m = re.fullmatch(r"\s*(\d+)\s*([a-z]+?)s?\s*", width.lower())
-    if not m or m.group(2) not in _MICROS:
+    text = width.strip().lower()
+    text = text[len("interval"):].strip() if text.startswith("interval") else text
+    m = re.fullmatch(r"'?(\d+)'?\s*([a-z]+)", text)
+    unit = m and (_UNITS.get(m.group(2)) or _UNITS.get(m.group(2).rstrip("s")))
+    if not unit:
         raise ValueError(f"unsupported interval: {width!r}")
-    return int(m.group(1)) * _MICROS[m.group(2)]
+    return int(m.group(1)) * _MICROS[unit]
 
 
 def millis_to_timestamp(col: Column | str) -> Column:

@@ -12,9 +12,8 @@ from tickbars.operators import bars as B
 from tickbars.operators import ticks as T
 from tickbars.sources.tables import read_bars, read_ticks, table_path, time_slice
 
-# The symbol the panels open on, and the trailing-range check time.
+# The symbol the panels open on.
 DEFAULT_SYMBOL = "KESTREL:BTXUSD"
-DEFAULT_AS_OF = "2026-03-09 12:00:00"
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +38,12 @@ GROUP BY symbol
 
 
 def volatility_panel(
-    spark: SparkSession, data_dir: str, as_of: str | None = DEFAULT_AS_OF, lookback: str = "1 hour"
+    spark: SparkSession, data_dir: str, as_of: str | None = None, lookback: str = "1 minute"
 ) -> DataFrame:
     """Table panel: highest minus lowest price per symbol over ``(as_of - lookback, as_of]``, widest first.
 
-    ``as_of=None`` is the live dashboard: the trailing window ends now.
+    By default the trailing minute up to now, as the live dashboard shows it;
+    on historical data pass ``as_of``.
     """
     return T.price_range(_ticks(spark, data_dir), as_of, lookback)
 
@@ -51,6 +51,15 @@ def volatility_panel(
 VOLATILITY_PANEL_SQL = """
 SELECT symbol, max(price) - min(price) AS volatility
 FROM tick_history
+WHERE event_time > now() - INTERVAL 1 MINUTE AND event_time <= now()
+GROUP BY symbol
+ORDER BY volatility DESC NULLS FIRST, symbol ASC NULLS LAST
+"""
+
+# The trailing hour before 2026-03-09 12:00 UTC, a window with trades in the stored history.
+VOLATILITY_PANEL_HOUR_SQL = """
+SELECT symbol, max(price) - min(price) AS volatility
+FROM tick_history
 WHERE event_time > TIMESTAMPTZ '2026-03-09 11:00:00+00' AND event_time <= TIMESTAMPTZ '2026-03-09 12:00:00+00'
 GROUP BY symbol
 ORDER BY volatility DESC NULLS FIRST, symbol ASC NULLS LAST
