@@ -84,3 +84,30 @@ def test_status_summary_adds_up(spark, sf001):
     assert sum(f for f, _ in summary.values()) == statuses.count()
     assert summary["valid"][1] == feed.frame_trades(spark, sf001).count()
     assert all(t == 0 for s, (_, t) in summary.items() if s != "valid")
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_frame_trades_and_bars_match_python(spark, request, folder):
+    import duckdb
+    import pandas as pd
+
+    data_dir = request.getfixturevalue(folder)
+    frames = spark.read.parquet(f"{data_dir}/feed_frames.parquet").select("frame_id", "raw").collect()
+    trades = []
+    for r in frames:
+        status, doc = frame_status(r.raw)
+        if status == "valid":
+            for pos, tr in enumerate(doc["data"]):
+                trades.append((r.frame_id, pos, doc["type"], tr["s"], float(tr["p"]), tr["t"], float(tr["v"]), tr.get("c")))
+    epoch = dt.datetime(1970, 1, 1)
+    expected = [(f, p, ty, s, pr, epoch + dt.timedelta(milliseconds=t), v, c) for f, p, ty, s, pr, t, v, c in trades]
+    assert_same([tuple(r) for r in feed.frame_trades(spark, data_dir).collect()], expected)
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.register("t", pd.DataFrame([x[:2] + x[3:7] for x in trades], columns=["f", "pos", "s", "p", "t", "v"]))
+    bars = con.execute(
+        "SELECT s, arg_min(p, (t, f, pos)), max(p), min(p), arg_max(p, (t, f, pos)), sum(v), "
+        "make_timestamptz((t // 60000) * 60000000) AS m FROM t GROUP BY s, m"
+    ).fetchall()
+    assert_same([tuple(r) for r in feed.frames_to_bars_end_to_end(spark, data_dir).collect()], bars, digits=9)

@@ -133,6 +133,11 @@ def volume_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def filter_symbols(ticks: DataFrame, symbols: list[str]) -> DataFrame:
+    """Ticks of the configured symbols, given as a list and compared exactly."""
+    return ticks.where(F.col("symbol").isin(list(dict.fromkeys(symbols))))
+
+
 def watchlist_symbols(watchlist: DataFrame) -> DataFrame:
     """Distinct configured symbols, whatever lists they are on."""
     return watchlist.where(F.col("symbol").isNotNull()).select("symbol").distinct()
