@@ -19,7 +19,9 @@ from __future__ import annotations
 import struct
 import sys
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -207,14 +209,233 @@ def decode_envelope(value: bytes) -> tuple[str, list]:
     return type_, data
 
 
+_WINDOW = np.arange(10, dtype=np.int64)
+# Below this many datums still being read, the rest are read one at a time.
+_HANDOFF = 32
+_SHIFTS = (7 * np.arange(10)).astype(np.uint64)
+
+
+def _gather_strings(buf: np.ndarray, starts: np.ndarray, lens: np.ndarray) -> pa.Array:
+    """A string array of the byte ranges ``[start, start + len)`` of ``buf``, gathered in one copy."""
+    lens = np.asarray(lens, dtype=np.int64)
+    offsets = np.zeros(len(lens) + 1, dtype=np.int64)
+    np.cumsum(lens, out=offsets[1:])
+    total = int(offsets[-1])
+    data = b""
+    if total:
+        idx = np.repeat(np.asarray(starts, dtype=np.int64) - offsets[:-1], lens) + np.arange(total)
+        data = buf[idx].tobytes()
+    arr = pa.LargeStringArray.from_buffers(len(lens), pa.py_buffer(offsets), pa.py_buffer(data))
+    arr.validate(full=True)  # raises on bytes that are not UTF-8
+    return arr.cast(pa.string())
+
+
+def _gather_doubles(buf: np.ndarray, positions: np.ndarray) -> pa.Array:
+    pos = np.asarray(positions, dtype=np.int64)
+    raw = buf[pos[:, None] + np.arange(8)] if len(pos) else np.zeros((0, 8), dtype=np.uint8)
+    return pa.array(np.ascontiguousarray(raw).view("<f8").reshape(-1))
+
+
+class _Cursor:
+    """Read positions of many datums at once; a datum that breaks a rule is marked bad and stops."""
+
+    def __init__(self, buf: np.ndarray, pos: np.ndarray, end: np.ndarray):
+        self.buf, self.pos, self.end = buf, pos, end
+        self.bad = np.zeros(len(pos), dtype=bool)
+
+    def long(self, rows: np.ndarray) -> np.ndarray:
+        """Zigzag varints at the cursors of ``rows``; a varint over 10 bytes or past the end is bad."""
+        p = self.pos[rows]
+        z = self.buf[p].astype(np.int64)
+        length = np.ones(len(rows), dtype=np.int64)
+        value = (z >> 1) ^ -(z & 1)
+        multi = np.flatnonzero(z >= 0x80)
+        broken = np.zeros(len(rows), dtype=bool)
+        if len(multi):
+            pm = p[multi]
+            window = self.buf[pm[:, None] + _WINDOW]
+            last = (window & 0x80) == 0
+            lm = last.argmax(axis=1) + 1
+            broken[multi] = ~last.any(axis=1)
+            used = _WINDOW[None, :] < lm[:, None]
+            zm = np.bitwise_or.reduce(
+                np.where(used, (window & 0x7F).astype(np.uint64) << _SHIFTS[None, :], np.uint64(0)), axis=1
+            )
+            value[multi] = (zm >> np.uint64(1)).astype(np.int64) ^ -((zm & np.uint64(1)).astype(np.int64))
+            length[multi] = lm
+        broken |= p + length > self.end[rows]
+        self.pos[rows] = p + length
+        self.bad[rows[broken]] = True
+        return value
+
+    def skip(self, rows: np.ndarray, n) -> np.ndarray:
+        """Start positions of ``n`` bytes at the cursors of ``rows``; running past the end is bad."""
+        p = self.pos[rows]
+        over = (n < 0) | (p + n > self.end[rows])
+        self.bad[rows[over]] = True
+        self.pos[rows] = p + np.maximum(n, 0)
+        return p
+
+    def count(self, rows: np.ndarray) -> np.ndarray:
+        """Items in the next array block of ``rows`` (0 ends the array)."""
+        n = self.long(rows)
+        neg = n < 0
+        if neg.any():
+            size = self.long(rows[neg])
+            self.bad[rows[neg][size < 0]] = True
+            n = np.abs(n)
+        self.bad[rows[n > self.end[rows] - self.pos[rows]]] = True
+        return n
+
+
 def decode_batch(values: pa.Array) -> pa.Array:
     """Decode a batch of binary values into ``struct<corrupt, type, data>``.
 
     A null value gives a null envelope that is not corrupt; a value that is not
     exactly one datum gives ``corrupt = true`` and a null envelope.
+
+    All datums of the batch are read in lock step: each step reads the same
+    field of every datum still being read, so the per-field work runs as NumPy
+    operations over the batch rather than Python code per trade.
     """
+    vals = values.to_pylist()
+    n = len(vals)
+    present = np.fromiter((v is not None for v in vals), dtype=bool, count=n)
+    lens = np.fromiter((len(v) if v is not None else 0 for v in vals), dtype=np.int64, count=n)
+    ends = np.cumsum(lens)
+    joined = b"".join(v for v in vals if v is not None)
+    buf = np.frombuffer(joined + bytes(16), dtype=np.uint8)
+    cur = _Cursor(buf, ends - lens, ends.copy())
+    cur.bad[~present] = False
+
+    rows = np.flatnonzero(present)
+    type_len = cur.long(rows)
+    type_at = cur.skip(rows, type_len)
+
+    remaining = np.zeros(n, dtype=np.int64)
+    open_ = present.copy()  # still reading the trades array
+    trade_rec, trade_k, s_at, s_len, p_at, t_val, v_at, c_valid = ([] for _ in range(8))
+    code_trade, code_j, code_at, code_len = ([] for _ in range(4))
+    taken = np.zeros(n, dtype=np.int64)
+    next_trade = 0
+    handed = np.zeros(n, dtype=bool)
+    while True:
+        live = np.flatnonzero(open_ & ~cur.bad)
+        if len(live) <= _HANDOFF:
+            # The few long datums left read faster one at a time than in lock step.
+            handed[live] = True
+            break
+        refill = live[remaining[live] == 0]
+        if len(refill):
+            got = cur.count(refill)
+            remaining[refill] = got
+            open_[refill[got == 0]] = False
+            live = np.flatnonzero(open_ & ~cur.bad)
+            if not len(live):
+                break
+        # One trade of every datum still reading: s, p, t, v, c.
+        ln = cur.long(live)
+        s_at.append(cur.skip(live, ln))
+        s_len.append(ln)
+        p_at.append(cur.skip(live, 8))
+        t_val.append(cur.long(live))
+        v_at.append(cur.skip(live, 8))
+        branch = cur.long(live)
+        cur.bad[live[(branch != 0) & (branch != 1)]] = True
+        ids = np.arange(next_trade, next_trade + len(live))
+        next_trade += len(live)
+        trade_rec.append(live)
+        trade_k.append(taken[live])
+        c_valid.append(branch == 1)
+        with_codes = branch == 1
+        c_rows, c_ids = live[with_codes], ids[with_codes]
+        c_left = np.zeros(len(c_rows), dtype=np.int64)
+        c_open = np.ones(len(c_rows), dtype=bool)
+        c_taken = np.zeros(len(c_rows), dtype=np.int64)
+        while True:
+            active = c_open & ~cur.bad[c_rows]
+            if not active.any():
+                break
+            fill = active & (c_left == 0)
+            if fill.any():
+                got = cur.count(c_rows[fill])
+                c_left[fill] = got
+                c_open[np.flatnonzero(fill)[got == 0]] = False
+                active = c_open & ~cur.bad[c_rows]
+                if not active.any():
+                    break
+            sel = np.flatnonzero(active)
+            ln = cur.long(c_rows[sel])
+            code_at.append(cur.skip(c_rows[sel], ln))
+            code_len.append(ln)
+            code_trade.append(c_ids[sel])
+            code_j.append(c_taken[sel])
+            c_taken[sel] += 1
+            c_left[sel] -= 1
+        remaining[live] -= 1
+        taken[live] += 1
+    trailing = present & ~cur.bad & ~handed & (cur.pos != cur.end)
+    cur.bad[trailing] = True
+    good = present & ~cur.bad & ~handed
+
+    def cat(parts, dtype=np.int64):
+        return np.concatenate(parts).astype(dtype) if parts else np.zeros(0, dtype=dtype)
+
+    rec, k = cat(trade_rec), cat(trade_k)
+    order = np.lexsort((k, rec))
+    keep = good[rec[order]]
+    order = order[keep]
+    trade_counts = np.bincount(rec[order], minlength=n)
+    ct, cj = cat(code_trade), cat(code_j)
+    # Codes follow their trades: renumber kept trades in output order, drop the rest.
+    new_id = np.full(next_trade, -1, dtype=np.int64)
+    new_id[order] = np.arange(len(order))
+    mapped = new_id[ct] if len(ct) else ct
+    c_keep = mapped >= 0
+    c_order = np.lexsort((cj[c_keep], mapped[c_keep]))
+    c_sel = np.flatnonzero(c_keep)[c_order]
+    try:
+        types = _gather_strings(buf, type_at[good[rows]], type_len[good[rows]])
+        symbols = _gather_strings(buf, cat(s_at)[order], cat(s_len)[order])
+        codes = _gather_strings(buf, cat(code_at)[c_sel], cat(code_len)[c_sel])
+    except pa.ArrowInvalid:
+        # Some string is not UTF-8: find the datums that hold one, one value at a time.
+        return _decode_one_by_one(vals)
+    valid_c = cat(c_valid, bool)[order]
+    per_trade = np.bincount(mapped[c_sel], minlength=len(order)) if len(order) else np.zeros(0, np.int64)
+    c_offsets = np.zeros(len(order) + 1, dtype=np.int32)
+    np.cumsum(per_trade, out=c_offsets[1:])
+    c_arr = pa.ListArray.from_arrays(pa.array(c_offsets), codes, mask=pa.array(~valid_c))
+    trades = pa.StructArray.from_arrays(
+        [
+            symbols,
+            _gather_doubles(buf, cat(p_at)[order]),
+            pa.array(cat(t_val)[order], pa.int64()),
+            _gather_doubles(buf, cat(v_at)[order]),
+            c_arr,
+        ],
+        fields=list(_TRADE_ARROW),
+    )
+    d_offsets = np.zeros(n + 1, dtype=np.int32)
+    np.cumsum(np.where(good, trade_counts, 0), out=d_offsets[1:])
+    data = pa.ListArray.from_arrays(pa.array(d_offsets), trades, mask=pa.array(~good))
+    type_index = np.zeros(n, dtype=np.int64)
+    type_index[good] = np.arange(int(good.sum()))
+    type_col = types.take(pa.array(type_index)) if len(types) else pa.nulls(n, pa.string())
+    type_col = pc.if_else(pa.array(good), type_col, pa.scalar(None, pa.string()))
+    result = pa.StructArray.from_arrays([pa.array(cur.bad), type_col, data], fields=list(_DECODED_ARROW))
+    if not handed.any():
+        return result
+    rest = np.flatnonzero(handed)
+    tail = _decode_one_by_one([vals[i] for i in rest])
+    pick = np.arange(n, dtype=np.int64)
+    pick[rest] = n + np.arange(len(rest))
+    return pa.concat_arrays([result, tail]).take(pa.array(pick))
+
+
+def _decode_one_by_one(vals: list) -> pa.Array:
     corrupt, types, datas = [], [], []
-    for value in values.to_pylist():
+    for value in vals:
         if value is None:
             corrupt.append(False)
             types.append(None)

@@ -165,12 +165,14 @@ def minute_gaps(bars: DataFrame) -> DataFrame:
 
 
 def last_bar_per_symbol(bars: DataFrame) -> DataFrame:
-    """Each symbol's bar with the greatest timestamp, all columns as stored."""
-    latest = F.max_by(F.struct(*BAR_MEASURES), "timestamp")
-    return (
-        bars.groupBy("symbol")
-        .agg(latest.alias("b"), F.max("timestamp").alias("timestamp"))
-        .select("symbol", *[F.col("b." + m).alias(m) for m in BAR_MEASURES], "timestamp")
+    """Each symbol's bar with the greatest timestamp, all columns as stored.
+
+    Keys are unique per symbol and minute, so each measure taken at the
+    greatest timestamp comes from the same row; with one scalar ``max_by`` per
+    measure the aggregation stays hash-based, combined map-side.
+    """
+    return bars.groupBy("symbol").agg(
+        *[F.max_by(m, "timestamp").alias(m) for m in BAR_MEASURES], F.max("timestamp").alias("timestamp")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.avro import avro_encode
-from tickbars.operators.joins import spread_small_input
+from tickbars.operators.joins import small_side, spread_small_input
 from tickbars.functions.timecols import millis_to_timestamp
 
 
@@ -42,11 +42,18 @@ def duplicate_envelopes(envelopes: DataFrame) -> DataFrame:
     """Groups of envelopes with equal type and data (element by element, nulls equal).
 
     One row per group of two or more: ``first_id`` (smallest id), ``copies`` and
-    ``trades`` (size of data, null when data is null).
+    ``trades`` (size of data, null when data is null). Envelopes landed once
+    are ruled out on a hash before any full envelope crosses the network.
     """
     trades = F.when(F.col("data").isNull(), F.lit(None).cast("int")).otherwise(F.size("data"))
+    # Candidates share an 8-byte hash and the trade count; only they are grouped on full content.
+    sig = [F.xxhash64("type", "data").alias("h"), F.coalesce(F.size("data"), F.lit(-1)).alias("n")]
+    repeated = envelopes.select(*sig).groupBy("h", "n").count().where(F.col("count") > 1).select("h", "n")
+    candidates = envelopes.select("envelope_id", "type", "data", *sig).join(
+        small_side(repeated), on=["h", "n"], how="left_semi"
+    )
     return (
-        envelopes.groupBy("type", "data")
+        candidates.groupBy("type", "data")
         .agg(F.min("envelope_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select("first_id", "copies", trades.alias("trades"))
