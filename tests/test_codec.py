@@ -61,3 +61,70 @@ def test_long_datums_and_edge_values():
         None,
     ] + [encode_envelope("trade", many[:3])] * 40
     assert decode_batch(pa.array(values, pa.binary())).to_pylist() == _expected(values)
+
+
+def _encode_expected(envs):
+    from tests.brute import encode
+
+    out = []
+    for e in envs:
+        ok = (
+            e is not None
+            and e["type"] is not None
+            and e["data"] is not None
+            and all(
+                tr is not None
+                and None not in (tr["s"], tr["p"], tr["t"], tr["v"])
+                and (tr["c"] is None or None not in tr["c"])
+                for tr in e["data"]
+            )
+        )
+        out.append({"value": encode(e["type"], e["data"]) if ok else None, "reject_reason": None if ok else "missing_field"})
+    return out
+
+
+def test_batch_encoder_matches_schema_text():
+    from tickbars.functions.avro import encode_batch
+    from tickbars.functions.avro import _TRADE_ARROW
+
+    tr = lambda s, p, t, v, c: {"s": s, "p": p, "t": t, "v": v, "c": c}
+    # Made-up envelopes covering empty arrays, empty and null codes, wide values and unencodable rows.
+    envs = [
+        {"type": "trade", "data": []},
+        {"type": "trade", "data": [tr("A", 100.0, 1704067210000, 1.0, None)]},
+        {"type": "trade", "data": [tr("A", 100.0, 1704067210000, 1.0, ["1", "12"]), tr("B", 2.5, 1704067211500, 0.0, None)]},
+        {"type": "é", "data": [tr("日経225", -1e300, -(2**63), 5e-324, []), tr("x" * 200, 0.0, 2**63 - 1, -0.0, ["é" * 70])]},
+        {"type": None, "data": []},
+        {"type": "trade", "data": None},
+        {"type": "trade", "data": [tr("A", None, 5, 1.0, None)]},
+        {"type": "trade", "data": [tr("A", 1.0, 5, 1.0, ["a", None])]},
+        {"type": "trade", "data": [None]},
+        None,
+        {"type": "", "data": [tr("", 1.0, 0, 1.0, [""])] * 70},
+    ]
+    arr = pa.array(envs, pa.struct([("type", pa.string()), ("data", pa.list_(_TRADE_ARROW))]))
+    assert encode_batch(arr).to_pylist() == _encode_expected(envs)
+    assert encode_batch(arr.slice(2, 6)).to_pylist() == _encode_expected(envs[2:8])
+
+
+def test_batch_encoder_round_trips_through_the_decoder():
+    from tickbars.functions.avro import _TRADE_ARROW, encode_batch
+
+    rnd = random.Random(5)
+    envs = []
+    for i in range(500):
+        trades = [
+            {
+                "s": "S" * rnd.randrange(5) + str(i),
+                "p": rnd.uniform(-1e6, 1e6),
+                "t": rnd.randrange(-(2**62), 2**62),
+                "v": rnd.random(),
+                "c": None if rnd.random() < 0.5 else [str(rnd.randrange(99)) for _ in range(rnd.randrange(4))],
+            }
+            for _ in range(rnd.randrange(6))
+        ]
+        envs.append({"type": "trade", "data": trades})
+    arr = pa.array(envs, pa.struct([("type", pa.string()), ("data", pa.list_(_TRADE_ARROW))]))
+    encoded = encode_batch(arr).field("value")
+    decoded = decode_batch(encoded).to_pylist()
+    assert [{"type": d["type"], "data": d["data"]} for d in decoded] == envs

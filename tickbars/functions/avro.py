@@ -90,31 +90,161 @@ def encode_envelope(type_: str, data: list) -> bytes:
     return bytes(buf)
 
 
-def _encodable(type_, data) -> bool:
-    if type_ is None or data is None:
-        return False
-    for tr in data:
-        if tr is None or tr["s"] is None or tr["p"] is None or tr["t"] is None or tr["v"] is None:
-            return False
-        if tr["c"] is not None and any(code is None for code in tr["c"]):
-            return False
-    return True
+def _zigzag(values: np.ndarray) -> np.ndarray:
+    v = values.astype(np.int64)
+    return ((v << 1) ^ (v >> 63)).view(np.uint64)
+
+
+def _varint_sizes(z: np.ndarray) -> np.ndarray:
+    """Bytes each zigzag value takes as a varint (1 to 10)."""
+    size = np.ones(len(z), dtype=np.int64)
+    for k in range(1, 10):
+        size += z >= np.uint64(1 << (7 * k))
+    return size
+
+
+def _put_varints(out: np.ndarray, at: np.ndarray, z: np.ndarray, size: np.ndarray) -> None:
+    for j in range(int(size.max()) if len(size) else 0):
+        rows = size > j
+        byte = (z[rows] >> np.uint64(7 * j)) & np.uint64(0x7F)
+        more = (size[rows] > j + 1).astype(np.uint64) << np.uint64(7)
+        out[at[rows] + j] = (byte | more).astype(np.uint8)
+
+
+def _string_parts(arr: pa.Array):
+    """UTF-8 bytes, start offsets and byte lengths of a string array without nulls."""
+    arr = arr.cast(pa.large_string())
+    offsets = np.frombuffer(arr.buffers()[1], dtype=np.int64)[arr.offset : arr.offset + len(arr) + 1]
+    data = np.frombuffer(arr.buffers()[2], dtype=np.uint8) if arr.buffers()[2] is not None else np.zeros(0, np.uint8)
+    return data, offsets[:-1], np.diff(offsets)
+
+
+def _put_strings(out: np.ndarray, at: np.ndarray, data: np.ndarray, starts: np.ndarray, lens: np.ndarray) -> None:
+    total = int(lens.sum())
+    if not total:
+        return
+    first = np.zeros(len(lens), dtype=np.int64)
+    np.cumsum(lens[:-1], out=first[1:])
+    step = np.arange(total) - np.repeat(first, lens)
+    out[np.repeat(at, lens) + step] = data[np.repeat(starts, lens) + step]
+
+
+def _put_doubles(out: np.ndarray, at: np.ndarray, values: np.ndarray) -> None:
+    raw = np.ascontiguousarray(values.astype("<f8")).view(np.uint8).reshape(-1, 8)
+    out[at[:, None] + np.arange(8)] = raw
+
+
+def _encode_columns(types: pa.Array, data: pa.Array) -> pa.Array:
+    """Datums of envelopes that are all encodable; every array is one block then a zero count."""
+    n = len(types)
+    trades = data.flatten()
+    s_arr, p_arr, t_arr, v_arr, c_arr = trades.flatten()
+    n_trades = np.asarray(pc.list_value_length(data).to_numpy(zero_copy_only=False), dtype=np.int64)
+    trade_row = np.repeat(np.arange(n), n_trades)
+
+    t_data, t_start, t_len = _string_parts(types)
+    t_zz = _zigzag(t_len)
+    t_vs = _varint_sizes(t_zz)
+    nt_zz = _zigzag(n_trades)
+    nt_vs = np.where(n_trades > 0, _varint_sizes(nt_zz), 0)
+
+    s_data, s_start, s_len = _string_parts(s_arr)
+    s_zz = _zigzag(s_len)
+    s_vs = _varint_sizes(s_zz)
+    t_vals = _zigzag(np.asarray(t_arr.to_numpy(zero_copy_only=False), dtype=np.int64))
+    t_valsize = _varint_sizes(t_vals)
+    has_c = np.asarray(c_arr.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
+    n_codes = np.where(has_c, np.asarray(pc.list_value_length(c_arr).fill_null(0).to_numpy(zero_copy_only=False)), 0)
+    n_codes = n_codes.astype(np.int64)
+    codes = c_arr.flatten()
+    code_trade = np.repeat(np.arange(len(c_arr)), n_codes)
+    k_data, k_start, k_len = _string_parts(codes)
+    k_zz = _zigzag(k_len)
+    k_vs = _varint_sizes(k_zz)
+    nc_zz = _zigzag(n_codes)
+    nc_vs = np.where(n_codes > 0, _varint_sizes(nc_zz), 0)
+    codes_bytes = np.bincount(code_trade, weights=k_vs + k_len, minlength=len(c_arr)).astype(np.int64)
+    # union branch byte, then for an array: block count, the codes, the closing zero
+    c_size = 1 + np.where(has_c, nc_vs + codes_bytes + 1, 0)
+    trade_size = s_vs + s_len + 8 + t_valsize + 8 + c_size
+    rec_size = t_vs + t_len + nt_vs + np.bincount(trade_row, weights=trade_size, minlength=n).astype(np.int64) + 1
+
+    offsets = np.zeros(n + 1, dtype=np.int64)
+    np.cumsum(rec_size, out=offsets[1:])
+    out = np.zeros(int(offsets[-1]), dtype=np.uint8)
+    rec_at = offsets[:-1]
+    _put_varints(out, rec_at, t_zz, t_vs)
+    _put_strings(out, rec_at + t_vs, t_data, t_start, t_len)
+    nt_at = rec_at + t_vs + t_len
+    _put_varints(out, nt_at[n_trades > 0], nt_zz[n_trades > 0], nt_vs[n_trades > 0])
+    first_trade = nt_at + nt_vs
+    before = np.zeros(len(trade_size), dtype=np.int64)
+    if len(trade_size):
+        cum = np.cumsum(trade_size)
+        row_first = np.zeros(n + 1, dtype=np.int64)
+        np.cumsum(n_trades, out=row_first[1:])
+        before = cum - trade_size - np.repeat(np.concatenate([[0], cum])[row_first[:-1]], n_trades)
+    tr_at = np.repeat(first_trade, n_trades) + before
+    _put_varints(out, tr_at, s_zz, s_vs)
+    _put_strings(out, tr_at + s_vs, s_data, s_start, s_len)
+    p_at = tr_at + s_vs + s_len
+    _put_doubles(out, p_at, np.asarray(p_arr.to_numpy(zero_copy_only=False)))
+    _put_varints(out, p_at + 8, t_vals, t_valsize)
+    v_at = p_at + 8 + t_valsize
+    _put_doubles(out, v_at, np.asarray(v_arr.to_numpy(zero_copy_only=False)))
+    c_at = v_at + 8
+    out[c_at[has_c]] = 2
+    with_codes = n_codes > 0
+    _put_varints(out, c_at[with_codes] + 1, nc_zz[with_codes], nc_vs[with_codes])
+    code_first = c_at + 1 + nc_vs
+    k_before = np.zeros(len(k_len), dtype=np.int64)
+    if len(k_len):
+        kcum = np.cumsum(k_vs + k_len)
+        trade_first = np.zeros(len(n_codes) + 1, dtype=np.int64)
+        np.cumsum(n_codes, out=trade_first[1:])
+        k_before = kcum - (k_vs + k_len) - np.repeat(np.concatenate([[0], kcum])[trade_first[:-1]], n_codes)
+    k_at = np.repeat(code_first, n_codes) + k_before
+    _put_varints(out, k_at, k_zz, k_vs)
+    _put_strings(out, k_at + k_vs, k_data, k_start, k_len)
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(out.tobytes())]
+    ).cast(pa.binary())
 
 
 def encode_batch(envelopes: pa.Array) -> pa.Array:
-    """Encode a batch of ``struct<type, data>``; unencodable rows get a reason and no value."""
-    values, reasons = [], []
-    for env in envelopes.to_pylist():
-        if env is not None and _encodable(env["type"], env["data"]):
-            values.append(encode_envelope(env["type"], env["data"]))
-            reasons.append(None)
-        else:
-            values.append(None)
-            reasons.append("missing_field")
-    return pa.StructArray.from_arrays(
-        [pa.array(values, pa.binary()), pa.array(reasons, pa.string())],
-        names=["value", "reject_reason"],
+    """Encode a batch of ``struct<type, data>``; unencodable rows get a reason and no value.
+
+    An envelope is unencodable when it, its type or data, a trade, or a
+    trade's s, p, t or v is null, or a condition code is null. The encodable
+    ones are laid out with vectorised writes into one buffer.
+    """
+    n = len(envelopes)
+    types, data = envelopes.flatten()
+    trades = data.flatten()
+    s_arr, p_arr, t_arr, v_arr, c_arr = trades.flatten()
+    trade_bad = pc.or_kleene(
+        pc.or_kleene(pc.is_null(trades), pc.is_null(s_arr)),
+        pc.or_kleene(pc.or_kleene(pc.is_null(p_arr), pc.is_null(t_arr)), pc.is_null(v_arr)),
+    ).to_numpy(zero_copy_only=False)
+    code_null = pc.is_null(c_arr.flatten()).to_numpy(zero_copy_only=False)
+    n_codes = np.asarray(pc.list_value_length(c_arr).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    if len(code_null):
+        trade_bad = trade_bad | (np.bincount(np.repeat(np.arange(len(c_arr)), n_codes)[code_null], minlength=len(c_arr)) > 0)
+    n_trades = np.asarray(pc.list_value_length(data).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    row_bad = np.bincount(np.repeat(np.arange(n), n_trades)[trade_bad], minlength=n) > 0 if len(trade_bad) else np.zeros(n, bool)
+    ok = (
+        np.asarray(envelopes.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
+        & np.asarray(types.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
+        & np.asarray(data.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
+        & ~row_bad
     )
+    keep = pa.array(np.flatnonzero(ok))
+    values = _encode_columns(types.take(keep), data.take(keep)) if ok.any() else pa.array([], pa.binary())
+    pick = np.full(n, len(values), dtype=np.int64)
+    pick[ok] = np.arange(int(ok.sum()))
+    values = pa.concat_arrays([values, pa.nulls(1, pa.binary())]).take(pa.array(pick))
+    reasons = pa.array(np.where(ok, None, "missing_field"), pa.string())
+    return pa.StructArray.from_arrays([values, reasons], names=["value", "reject_reason"])
 
 
 # ---------------------------------------------------------------- decoding
