@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.avro import encode_envelope
 from tickbars.schemas import BAR_COLUMNS, RECORD
-from tickbars.sources.tables import read_bars, upsert_bar_table
+from tickbars.sources.tables import compact_bar_log, read_bar_log, read_bars, upsert_bar_table
 from tickbars.sources.topics import Topic, read_topic_stream
 from tickbars.streaming import jobs
 from tickbars.streaming.sinks import read_batches, read_latest_version, write_batch
@@ -80,7 +80,11 @@ def scripted(spark):
             q = start()
             q.awaitTermination()
             assert q.exception() is None
-        bar_states.append({r.timestamp: tuple(r)[1:6] for r in read_bars(spark, root + "/bars").collect()})
+        bar_states.append({r.timestamp: tuple(r)[1:6] for r in read_bar_log(spark, root + "/bars").collect()})
+        if step == 2:
+            # Compaction midway must not change what readers see.
+            compact_bar_log(spark, root + "/bars")
+            assert {r.timestamp: tuple(r)[1:6] for r in read_bar_log(spark, root + "/bars").collect()} == bar_states[-1]
     # A restart with nothing new must change nothing.
     for start in starts.values():
         q = start()

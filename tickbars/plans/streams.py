@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.schemas import BAR_COLUMNS, FRAME, TICK_COLUMNS
 from tickbars.session import run_folder
-from tickbars.sources.tables import read_bars, table_path, write_time_partitioned
+from tickbars.sources.tables import compact_bar_log, init_bar_log, read_bar_log, read_bars, table_path
 from tickbars.sources.topics import Topic, read_topic_stream
 from tickbars.streaming import jobs
 from tickbars.streaming.sinks import latest_revisions, read_batches, read_latest_version
@@ -50,16 +50,19 @@ def topic_to_tick_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_to_bar_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into one-minute bars under a one-minute watermark, upserted into the bar table.
 
-    The bar table starts as a date-partitioned copy of the stored bars.
+    The bar table starts with the stored bars as its base; the stream appends
+    revisions, which are then compacted into the base. The result is the
+    table read back.
     """
     f = run_folder(spark, "topic_to_bar_table_stream")
-    write_time_partitioned(read_bars(spark, table_path(data_dir, "bar_history")), f + "/bars", "timestamp")
+    init_bar_log(read_bars(spark, table_path(data_dir, "bar_history")), f + "/bars")
     _run_twice(
         lambda: jobs.start_bar_job(
             read_topic_stream(spark, _topic(data_dir)), f + "/bars", f + "/report", f + "/checkpoint", trigger=CATCH_UP
         )
     )
-    return read_bars(spark, f + "/bars")
+    compact_bar_log(spark, f + "/bars")
+    return read_bar_log(spark, f + "/bars")
 
 
 def stream_ticks_to_partitioned_files(spark: SparkSession, data_dir: str) -> DataFrame:

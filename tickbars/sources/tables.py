@@ -139,3 +139,82 @@ def upsert_bar_table(spark: SparkSession, path: str, updates: DataFrame) -> int:
 def init_bar_table(spark: SparkSession, bars: DataFrame, path: str) -> None:
     """Create a date-partitioned bar table at ``path`` from ``bars``, one row per key."""
     write_time_partitioned(bars.select(*BAR_COLUMNS), path, "timestamp")
+
+
+# ------------------------------------------------------------------ bar table kept as base + revisions
+#
+# A stream revises bars every micro-batch. Rewriting the touched dates on each
+# trigger costs a day of bars per batch; instead each batch appends its
+# revisions under ``revisions/`` (one folder per batch id, split by date), and
+# readers lay the newest revision of each key over the date-partitioned
+# ``base/``. Compaction folds revisions into the base and records the last
+# batch it folded under ``compacted/``; nothing is deleted.
+
+
+def _bar_parts(path: str) -> tuple[str, str, str]:
+    return f"{path}/base", f"{path}/revisions", f"{path}/compacted"
+
+
+def init_bar_log(bars: DataFrame, path: str) -> None:
+    """Start a bar table kept as base + revisions, with ``bars`` as its base."""
+    write_time_partitioned(bars.select(*BAR_COLUMNS), _bar_parts(path)[0], "timestamp")
+
+
+def append_bar_revisions(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Record one micro-batch's revised bars; a retry of the batch replaces its own folder."""
+    from tickbars.streaming.sinks import write_batch
+
+    dated = batch.select(*BAR_COLUMNS).withColumn(DATE_COLUMN, utc_date("timestamp"))
+    write_batch(dated, _bar_parts(path)[1], batch_id, (DATE_COLUMN,))
+
+
+def _compacted_through(spark: SparkSession, path: str) -> int:
+    from tickbars.streaming.sinks import read_batches
+
+    marks = read_batches(spark, _bar_parts(path)[2])
+    if marks is None:
+        return -1
+    top = marks.agg(F.max("through")).first()[0]
+    return -1 if top is None else int(top)
+
+
+def read_bar_log(spark: SparkSession, path: str, dates: list | None = None) -> DataFrame:
+    """The current bars: the newest revision of each key laid over the base.
+
+    ``dates`` limits both parts to those UTC dates, pruning their folders.
+    """
+    from tickbars.streaming.sinks import BATCH_COLUMN, latest_revisions, read_batches
+
+    base_path, rev_path, _ = _bar_parts(path)
+    base = read_batches(spark, base_path)
+    revisions = read_batches(spark, rev_path)
+    if dates is not None:
+        base = base.where(F.col(DATE_COLUMN).isin(dates)) if base is not None else None
+        revisions = revisions.where(F.col(DATE_COLUMN).isin(dates)) if revisions is not None else None
+    base = base.select(*BAR_COLUMNS) if base is not None else spark.createDataFrame([], _BAR_DDL)
+    if revisions is None:
+        return base
+    revisions = revisions.where(F.col(BATCH_COLUMN) > _compacted_through(spark, path))
+    latest = latest_revisions(revisions, ["timestamp", "symbol"], ["open", "high", "low", "close", "volume"])
+    return upsert_bars(base, latest)
+
+
+def compact_bar_log(spark: SparkSession, path: str) -> None:
+    """Fold the revisions into the base, rewriting only the dates they touch; one writer at a time."""
+    from tickbars.session import ensure_checkpoint_dir
+    from tickbars.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
+
+    revisions = read_batches(spark, _bar_parts(path)[1])
+    if revisions is None:
+        return
+    pending = revisions.where(F.col(BATCH_COLUMN) > _compacted_through(spark, path))
+    summary = pending.agg(F.max(BATCH_COLUMN).alias("through"), F.collect_set(DATE_COLUMN).alias("dates")).first()
+    if summary["through"] is None:
+        return
+    ensure_checkpoint_dir(spark)
+    merged = read_bar_log(spark, path, list(summary["dates"])).checkpoint(eager=True)
+    write_time_partitioned(merged, _bar_parts(path)[0], "timestamp")
+    write_batch(spark.createDataFrame([(int(summary["through"]),)], "through long"), _bar_parts(path)[2], int(summary["through"]))
+
+
+_BAR_DDL = "symbol string, open double, high double, low double, close double, volume double, timestamp timestamp"

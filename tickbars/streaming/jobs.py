@@ -20,9 +20,9 @@ from tickbars.functions.timecols import bucket_start, interval_micros, utc_date
 from tickbars.operators import frames as FR
 from tickbars.operators.topic import corrupt_records, decode_records, ticks_of_decoded, topic_ticks
 from tickbars.schemas import BAR_COLUMNS, TICK_COLUMNS
-from tickbars.sources.tables import DATE_COLUMN, upsert_bar_table
+from tickbars.sources.tables import DATE_COLUMN, append_bar_revisions
 from tickbars.sources.topics import as_records
-from tickbars.streaming.sinks import write_batch, write_version
+from tickbars.streaming.sinks import read_batches, write_batch, write_version
 
 log = logging.getLogger(__name__)
 
@@ -121,22 +121,29 @@ def start_bar_job(
     watermark: str = "1 minute",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Upsert every revised one-minute bar into the date-partitioned bar table.
+    """Upsert every revised one-minute bar into the bar table at ``bar_table``.
 
     Each batch emits the full current bar of every key it touched (update
-    mode); the upsert replaces all five measures of an existing key. Empty
-    batches write nothing. The rows upserted per batch are recorded under
-    ``report``. A failed write raises, so the batch is retried, and a retry
-    leaves the same table because the upsert replaces rather than adds.
+    mode) and appends those revisions to the table's log, so a batch costs
+    what it revised, not the dates it touched; readers see the newest revision
+    of each key over the base (:func:`tickbars.sources.tables.read_bar_log`),
+    all five measures replaced. Empty batches write nothing. The rows upserted
+    per batch are recorded under ``report``. A failed write raises, so the
+    batch is retried, and a retry replaces its own revision folder.
     """
     bars = bar_stream(topic_ticks(records), watermark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        n = upsert_bar_table(spark, bar_table, batch.select(*BAR_COLUMNS))
-        log.info("bar batch %s: %s rows upserted", batch_id, n)
-        if n:
-            write_batch(spark.createDataFrame([(n,)], "rows_upserted long"), report, batch_id)
+        batch = batch.select(*BAR_COLUMNS).persist()
+        try:
+            n = batch.count()
+            log.info("bar batch %s: %s rows upserted", batch_id, n)
+            if n:
+                append_bar_revisions(batch, bar_table, batch_id)
+                write_batch(spark.createDataFrame([(n,)], "rows_upserted long"), report, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = bars.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, trigger, _name("bars", checkpoint))
@@ -260,13 +267,10 @@ def start_late_drop_audit_job(
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            try:
-                earlier = spark.read.parquet(marks).where(F.col("batch_id") < batch_id)
-                newest = earlier.agg(F.max("max_event_us")).first()[0]
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc):
-                    raise
-                newest = None
+            earlier = read_batches(spark, marks)
+            newest = None
+            if earlier is not None:
+                newest = earlier.where(F.col("batch_id") < batch_id).agg(F.max("max_event_us")).first()[0]
             if newest is not None:
                 mark = F.timestamp_micros(F.lit(newest - delay))
                 minute = bucket_start("event_time", "1 minute")

@@ -8,6 +8,7 @@ to it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,22 +26,24 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema_ddl: str | None = None) -> DataFrame:
-    """Every batch written under ``path``; an empty result (with ``schema_ddl``) if none was."""
+def read_batches(spark: SparkSession, path: str, schema_ddl: str | None = None) -> DataFrame | None:
+    """Every batch written under ``path``; if none was, an empty result with ``schema_ddl`` (or None)."""
     try:
         return spark.read.parquet(path)
-    except Exception as exc:  # nothing written yet
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        if schema_ddl is None:
-            raise
-        return spark.createDataFrame([], schema_ddl)
+        return spark.createDataFrame([], schema_ddl) if schema_ddl else None
 
 
 def latest_revisions(revisions: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """For each key, the row of the highest batch id: how an upsert log is read back."""
-    latest = F.max_by(F.struct(*columns), BATCH_COLUMN)
-    return revisions.groupBy(*keys).agg(latest.alias("r")).select(*keys, *[F.col("r." + c).alias(c) for c in columns])
+    """For each key, the row of the highest batch id: how an upsert log is read back.
+
+    A key appears at most once per batch, so every column taken at the highest
+    batch id comes from the same row; scalar ``max_by`` keeps the aggregation
+    hash-based and combined map-side.
+    """
+    return revisions.groupBy(*keys).agg(*[F.max_by(c, BATCH_COLUMN).alias(c) for c in columns])
 
 
 def write_version(df: DataFrame, path: str, batch_id: int) -> None:
