@@ -35,3 +35,10 @@ def test_watchlist_is_broadcast_after_its_size_check(spark, sf001):
     assert "BroadcastHashJoin" in _plan(history.watchlist_ticks(spark, sf001)) or "BroadcastExchange" in _plan(
         history.watchlist_ticks(spark, sf001)
     )
+
+
+def test_slice_across_midnight_matches_a_filter(spark, sf001):
+    got = history.time_partitioned_ticks(spark, sf001, "2026-03-08 23:00:00", "2026-03-09 01:00:00")
+    ticks = history._ticks(spark, sf001)
+    want = ticks.where("event_time >= timestamp'2026-03-08 23:00:00' AND event_time < timestamp'2026-03-09 01:00:00'")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

@@ -13,16 +13,21 @@ from tickbars.operators.joins import small_side, spread_small_input
 ARRIVAL_ORDER = ["timestamp", "partition", "offset", "pos"]
 
 
-def decode_records(records: DataFrame, mode: str = "PERMISSIVE", keep: tuple[str, ...] | None = None) -> DataFrame:
+def decode_records(
+    records: DataFrame, mode: str = "PERMISSIVE", keep: tuple[str, ...] | None = None, spread: bool = True
+) -> DataFrame:
     """Records with the decoded envelope: ``keep`` columns, ``corrupt``, ``type``, ``data``.
 
     ``PERMISSIVE`` marks a value that is not exactly one datum with
     ``corrupt = true`` and a null envelope. ``FAILFAST`` stops the query on the
     first such value, as a streaming job without a decode mode does; it then
     has no ``corrupt`` column. A null value decodes to a null envelope.
+    ``spread`` lets a scan that gives fewer tasks than cores be spread over
+    all of them first; pass False for inputs that come out of a shuffle.
     """
     keep = tuple(records.columns) if keep is None else keep
-    dec = spread_small_input(records).select(*keep, avro_decode("value").alias("_dec"))
+    src = spread_small_input(records) if spread else records
+    dec = src.select(*keep, avro_decode("value").alias("_dec"))
     if mode.upper() == "FAILFAST":
         failure = F.raise_error(
             F.format_string(
@@ -171,7 +176,7 @@ def redelivered_values(records: DataFrame) -> DataFrame:
         .agg(first.alias("first"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
-    dec = decode_records(groups, keep=("first", "copies"))
+    dec = decode_records(groups, keep=("first", "copies"), spread=False)
     trades = F.when(F.col("corrupt") | F.col("data").isNull(), F.lit(None).cast("int")).otherwise(F.size("data"))
     return dec.select(
         F.col("first.partition").alias("first_partition"),

@@ -218,12 +218,13 @@ FROM tick_history WHERE symbol IS NOT NULL GROUP BY symbol
 
 
 def time_partitioned_ticks(
-    spark: SparkSession,
-    data_dir: str,
-    start: str = "2026-03-01 00:00:00",
-    end: str = "2026-03-17 00:00:00",
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
 ) -> DataFrame:
-    """Store the ticks split by UTC trade date, then read ``[start, end)`` back, pruned to its dates."""
+    """Store the ticks split by UTC trade date, then read ``[start, end)`` back, pruned to its dates.
+
+    An open bound (None) reaches the edge of the table, so the defaults read
+    every stored tick back.
+    """
     path = run_folder(spark, "time_partitioned_ticks") + "/ticks"
     write_time_partitioned(_ticks(spark, data_dir), path, "event_time")
     return read_time_slice(spark, path, "event_time", start, end, TICK_COLUMNS)
@@ -231,7 +232,6 @@ def time_partitioned_ticks(
 
 TIME_PARTITIONED_TICKS_SQL = """
 SELECT symbol, price, event_time, volume FROM tick_history
-WHERE event_time >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND event_time < TIMESTAMPTZ '2026-03-17 00:00:00+00'
 """
 
 
