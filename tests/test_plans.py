@@ -19,6 +19,7 @@ def test_bars_shuffle_once_after_partial_aggregation(spark, sf001):
     plan = _plan(history.ohlcv_1m(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_min_by" in plan
+    assert "PushedFilters" in plan
 
 
 def test_time_slice_prunes_dates(spark, sf001):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickbars.operators import bars as B
 from tickbars.operators import ticks as T
+from tickbars.operators.joins import spread_small_input
 from tickbars.schemas import TICK_COLUMNS
 from tickbars.session import run_folder
 from tickbars.sources.tables import (
@@ -29,6 +30,11 @@ def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ticks(spark, table_path(data_dir, "tick_history"))
 
 
+def _ticks_for_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Bars sort within each task before the shuffle; a scan narrower than the cores is spread first.
+    return spread_small_input(_ticks(spark, data_dir))
+
+
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bars(spark, table_path(data_dir, "bar_history"))
 
@@ -52,7 +58,7 @@ GROUP BY 1, 2
 
 def ohlcv_1m(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute OHLCV bars per symbol over the whole tick history (a null symbol is its own group)."""
-    return B.ohlcv(_ticks(spark, data_dir), "1 minute")
+    return B.ohlcv(_ticks_for_bars(spark, data_dir), "1 minute")
 
 
 OHLCV_1M_SQL = _OHLCV_SQL.format(w=60_000_000)
@@ -60,7 +66,7 @@ OHLCV_1M_SQL = _OHLCV_SQL.format(w=60_000_000)
 
 def ohlcv_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hour OHLCV bars per symbol over the tick history."""
-    return B.ohlcv(_ticks(spark, data_dir), "1 hour")
+    return B.ohlcv(_ticks_for_bars(spark, data_dir), "1 hour")
 
 
 OHLCV_1H_SQL = _OHLCV_SQL.format(w=3_600_000_000)
@@ -68,7 +74,7 @@ OHLCV_1H_SQL = _OHLCV_SQL.format(w=3_600_000_000)
 
 def ohlcv_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily OHLCV bars per symbol, days in UTC."""
-    return B.ohlcv(_ticks(spark, data_dir), "1 day")
+    return B.ohlcv(_ticks_for_bars(spark, data_dir), "1 day")
 
 
 OHLCV_1D_SQL = _OHLCV_SQL.format(w=86_400_000_000)
@@ -76,7 +82,7 @@ OHLCV_1D_SQL = _OHLCV_SQL.format(w=86_400_000_000)
 
 def tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute bars of the stored ticks without the null-symbol group, in table column order."""
-    ticks = _ticks(spark, data_dir).where(F.col("symbol").isNotNull())
+    ticks = _ticks_for_bars(spark, data_dir).where(F.col("symbol").isNotNull())
     return B.in_table_order(B.ohlcv(ticks, "1 minute"))
 
 
@@ -136,7 +142,7 @@ FROM tick_history WHERE symbol IS NOT NULL GROUP BY ALL
 
 def bar_tick_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys where the stored bars and bars recomputed from ticks disagree: missing, extra or differs."""
-    return B.reconcile_bars(_bars(spark, data_dir), _ticks(spark, data_dir))
+    return B.reconcile_bars(_bars(spark, data_dir), _ticks_for_bars(spark, data_dir))
 
 
 # ------------------------------------------------------------------ stored bars

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.schemas import BAR_COLUMNS, FRAME, TICK_COLUMNS
 from tickbars.session import run_folder
-from tickbars.sources.tables import compact_bar_log, init_bar_log, read_bar_log, read_bars, table_path
+from tickbars.sources.tables import init_bar_log, read_bar_log, read_bars, table_path
 from tickbars.sources.topics import Topic, read_topic_stream
 from tickbars.streaming import jobs
 from tickbars.streaming.sinks import latest_revisions, read_batches, read_latest_version
@@ -50,9 +50,10 @@ def topic_to_tick_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_to_bar_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into one-minute bars under a one-minute watermark, upserted into the bar table.
 
-    The bar table starts with the stored bars as its base; the stream appends
-    revisions, which are then compacted into the base. The result is the
-    table read back.
+    The bar table starts with the stored bars as its base and the stream
+    appends revisions; the result is the table read back, the newest revision
+    of each key over the base. Folding revisions into the base is a separate
+    maintenance step (``compact_bar_log``) that does not change what readers see.
     """
     f = run_folder(spark, "topic_to_bar_table_stream")
     init_bar_log(read_bars(spark, table_path(data_dir, "bar_history")), f + "/bars")
@@ -61,7 +62,6 @@ def topic_to_bar_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             read_topic_stream(spark, _topic(data_dir)), f + "/bars", f + "/report", f + "/checkpoint", trigger=CATCH_UP
         )
     )
-    compact_bar_log(spark, f + "/bars")
     return read_bar_log(spark, f + "/bars")
 
 
