@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from tickbars.plans import dashboard, history
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_symbol_filter_is_pushed_to_the_scan(spark, sf001):

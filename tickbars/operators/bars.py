@@ -200,29 +200,29 @@ def reconcile_bars(stored: DataFrame, ticks: DataFrame, *, rel_tol: float = 1e-9
     (close) is not the price of a tick at the minute's first (last) event time.
     Ticks with a null symbol are left out.
 
-    The ticks are shuffled once, on ``(symbol, minute)``: the window that finds
-    each minute's first and last time and the aggregation after it share that
-    partitioning.
+    Both aggregations combine map-side: first per symbol, minute and event
+    time (keeping the set of prices at that time), then per symbol and minute,
+    taking the price sets at the first and last priced time. No task ever
+    holds a whole minute of a hot symbol's ticks.
     """
-    t = ticks.where(F.col("symbol").isNotNull()).select(
-        "symbol", "price", "event_time", "volume", bucket_start("event_time", "1 minute").alias("timestamp")
-    )
-    minute = Window.partitionBy("symbol", "timestamp")
-    priced_time = F.when(F.col("price").isNotNull(), F.col("event_time"))
-    t = t.withColumn("first_t", F.min(priced_time).over(minute)).withColumn(
-        "last_t", F.max(priced_time).over(minute)
+    minute = bucket_start("event_time", "1 minute").alias("timestamp")
+    per_time = (
+        ticks.where(F.col("symbol").isNotNull())
+        .groupBy(minute, "symbol", "event_time")
+        .agg(
+            F.max("price").alias("hi"),
+            F.min("price").alias("lo"),
+            F.sum("volume").alias("vol"),
+            F.collect_set("price").alias("prices"),
+        )
     )
-    edge = F.col("price").isNotNull()
-    computed = t.groupBy("timestamp", "symbol").agg(
-        F.max("price").alias("t_high"),
-        F.min("price").alias("t_low"),
-        F.sum("volume").alias("t_volume"),
-        F.collect_set(F.when(edge & (F.col("event_time") == F.col("first_t")), F.col("price"))).alias(
-            "opens"
-        ),
-        F.collect_set(F.when(edge & (F.col("event_time") == F.col("last_t")), F.col("price"))).alias(
-            "closes"
-        ),
+    priced_time = F.when(F.col("hi").isNotNull(), F.col("event_time"))
+    computed = per_time.groupBy("timestamp", "symbol").agg(
+        F.max("hi").alias("t_high"),
+        F.min("lo").alias("t_low"),
+        F.sum("vol").alias("t_volume"),
+        F.coalesce(F.min_by("prices", priced_time), F.array().cast("array<double>")).alias("opens"),
+        F.coalesce(F.max_by("prices", priced_time), F.array().cast("array<double>")).alias("closes"),
     )
     s = stored.select(
         "timestamp",
