@@ -163,3 +163,24 @@ def test_upsert_twice_gives_the_same_table(spark):
     second = sorted(tuple(r) for r in read_bars(spark, root + "/bars").collect())
     assert first == second
     assert ("A", 9.0, 9.0, 9.0, 9.0, 4.0, _minute(1)) in first and len(first) == 3
+
+
+def test_bar_stream_with_rocksdb_state(spark):
+    from tickbars.session import configure
+
+    root = tempfile.mkdtemp(prefix="tickbars-rocks-")
+    topic = Topic(path=root + "/topic")
+    _records(spark, 0, STEPS[0] + STEPS[1], 0).coalesce(1).write.parquet(topic.path)
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    configure(spark, rocksdb_state=True)
+    try:
+        q = jobs.start_bar_job(read_topic_stream(spark, topic), root + "/bars", root + "/report", root + "/ck", trigger=CATCH_UP)
+        q.awaitTermination()
+        assert q.exception() is None
+    finally:
+        if provider:
+            spark.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+        else:
+            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    bars = {r.timestamp: tuple(r)[1:6] for r in read_bar_log(spark, root + "/bars").collect()}
+    assert bars == {_minute(0): (98.0, 103.0, 98.0, 103.0, 5.0), _minute(1): (104.0, 104.0, 104.0, 104.0, 1.0)}

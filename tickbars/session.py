@@ -10,15 +10,23 @@ from pyspark.sql import SparkSession
 _LOCAL_ROOT: dict[int, str] = {}
 
 
-def configure(spark: SparkSession) -> SparkSession:
+def configure(spark: SparkSession, *, rocksdb_state: bool = False) -> SparkSession:
     """Settings every job relies on: UTC display times and adaptive execution.
 
     The computations themselves are time-zone independent; UTC only makes
-    timestamps print as the feed stamps them.
+    timestamps print as the feed stamps them. ``rocksdb_state`` keeps streaming
+    state (open bars, per-symbol last prices) in RocksDB on local disk instead
+    of executor memory, for streams with many open keys; it must be chosen
+    before a checkpoint is first written.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    if rocksdb_state:
+        spark.conf.set(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     return spark
 
 
