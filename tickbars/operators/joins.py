@@ -28,5 +28,9 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:  # a session without RDD access (Spark Connect): leave the input as it is
+        return df
+    return df.repartition(cores) if narrow else df
