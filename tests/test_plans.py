@@ -49,3 +49,12 @@ def test_slice_across_midnight_matches_a_filter(spark, sf001):
     ticks = history._ticks(spark, sf001)
     want = ticks.where("event_time >= timestamp'2026-03-08 23:00:00' AND event_time < timestamp'2026-03-09 01:00:00'")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_codec_and_json_checks_run_once_per_row(spark, sf001):
+    from tickbars.plans import feed, topic
+
+    for job in (topic.ticks_from_topic, topic.ohlcv_1m_from_topic, topic.decode_records_strict, topic.late_trade_report):
+        assert _plan(job(spark, sf001)).count("ArrowEvalPython") == 1
+    for job in (feed.frame_trades, feed.validate_frames):
+        assert _plan(job(spark, sf001)).count("parseJson") == 1

@@ -594,8 +594,11 @@ def _decode_one_by_one(vals: list) -> pa.Array:
 # Executors receive this module by value, so they need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_decode_udf = F.arrow_udf(decode_batch, DECODED)
-_encode_udf = F.arrow_udf(encode_batch, ENCODED)
+# Marked non-deterministic so the optimizer calls each codec exactly once per
+# row: a deterministic UDF may be copied into every filter and projection that
+# uses its result, which would decode or encode the same bytes several times.
+_decode_udf = F.arrow_udf(decode_batch, DECODED).asNondeterministic()
+_encode_udf = F.arrow_udf(encode_batch, ENCODED).asNondeterministic()
 
 
 def avro_decode(value: Column | str) -> Column:

@@ -123,9 +123,17 @@ def validate_frames(frames: DataFrame) -> DataFrame:
 
 
 def frame_trades(frames: DataFrame) -> DataFrame:
-    """One typed row per trade of every valid frame, with the frame id and 0-based position."""
-    valid = parse_frames(frames).where(F.col("status") == "valid")
-    exploded = valid.select("frame_id", "type", F.posexplode("data").alias("pos", "tr"))
+    """One typed row per trade of every valid frame, with the frame id and 0-based position.
+
+    ``data`` is null unless the frame is valid, so exploding it keeps exactly
+    the valid frames' trades. Any filter on the checks' outcome, including the
+    one Spark infers for an inner explode, would be pushed below the
+    projection that computes it and repeat the JSON parsing per use; an outer
+    explode filtered on its own output keeps the checks evaluated once.
+    """
+    parsed = parse_frames(frames)
+    exploded = parsed.select("frame_id", "type", F.posexplode_outer("data").alias("pos", "tr"))
+    exploded = exploded.where(F.col("pos").isNotNull())
     return exploded.select(
         "frame_id",
         "pos",
@@ -148,10 +156,14 @@ def frame_status_summary(frames: DataFrame) -> DataFrame:
 
 
 def encode_frames(parsed: DataFrame, keep: tuple[str, ...] = ("frame_id",)) -> DataFrame:
-    """``keep`` columns and ``value``, one binary datum per valid frame of :func:`parse_frames`."""
-    valid = parsed.where(F.col("status") == "valid")
-    enc = avro_encode(F.struct(F.col("type"), F.col("data")))
-    return valid.select(*keep, enc["value"].alias("value"))
+    """``keep`` columns and ``value``, one binary datum per valid frame of :func:`parse_frames`.
+
+    Only valid frames carry an envelope into the encoder; the rows are kept by
+    the encoder's output, which the optimizer cannot move below the checks.
+    """
+    valid = F.col("status") == "valid"
+    enc = avro_encode(F.when(valid, F.struct(F.col("type"), F.col("data"))))
+    return parsed.select(*keep, enc["value"].alias("value")).where(F.col("value").isNotNull())
 
 
 def rejected_frames(parsed: DataFrame) -> DataFrame:

@@ -61,10 +61,13 @@ def frames_to_bars_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     position in the frame.
     """
     folder = run_folder(spark, "frames_to_bars_end_to_end")
-    parsed = FR.parse_frames(_frames(spark, data_dir))
-    FR.rejected_frames(parsed).write.parquet(folder + "/quarantine")
-    topic = Topic(path=folder + "/topic")
-    write_topic(as_records(FR.encode_frames(parsed), topic.name, extra=("frame_id",)), topic)
+    parsed = FR.parse_frames(_frames(spark, data_dir)).persist()
+    try:
+        FR.rejected_frames(parsed).write.parquet(folder + "/quarantine")
+        topic = Topic(path=folder + "/topic")
+        write_topic(as_records(FR.encode_frames(parsed), topic.name, extra=("frame_id",)), topic)
+    finally:
+        parsed.unpersist()
     records = spark.read.parquet(topic.path)
     decoded = records.select("frame_id", avro_decode("value").alias("env")).select("frame_id", "env.type", "env.data")
     ticks = to_ticks(explode_trades(decoded, keep=("frame_id",)), keep=("frame_id", "pos"))
