@@ -87,7 +87,9 @@ def test_batch_encoder_matches_schema_text():
     from tickbars.functions.avro import encode_batch
     from tickbars.functions.avro import _TRADE_ARROW
 
-    tr = lambda s, p, t, v, c: {"s": s, "p": p, "t": t, "v": v, "c": c}
+    def tr(s, p, t, v, c):
+        return {"s": s, "p": p, "t": t, "v": v, "c": c}
+
     # Made-up envelopes covering empty arrays, empty and null codes, wide values and unencodable rows.
     envs = [
         {"type": "trade", "data": []},

@@ -1,8 +1,9 @@
 """Streaming jobs over a scripted topic: late data, the watermark, restarts and retries.
 
 One symbol; each step appends one file of records to the topic folder and runs
-every job once with ``availableNow`` on its own checkpoint. Ticks are
-``(seconds after 2024-01-01 00:00, price, volume)`` in arrival order.
+every job once with ``availableNow`` on its own checkpoint. Ticks, made up for
+the test, are ``(seconds after 2024-01-01 00:00, price, volume)`` in arrival
+order.
 """
 
 from __future__ import annotations
