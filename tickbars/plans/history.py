@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickbars.operators import bars as B
 from tickbars.operators import ticks as T
 from tickbars.operators.joins import spread_small_input
-from tickbars.schemas import TICK_COLUMNS
+from tickbars.schemas import BAR_JOB_COLUMNS, TICK_COLUMNS
 from tickbars.session import run_folder
 from tickbars.sources.tables import (
     read_bars,
@@ -100,21 +100,21 @@ def bars_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     write_time_partitioned(_bars(spark, data_dir), path, "timestamp")
     n = upsert_bar_table(spark, path, tick_bars(spark, data_dir))
     spark.createDataFrame([(n,)], "rows_upserted long").write.parquet(folder + "/report")
-    return read_bars(spark, path)
+    return read_bars(spark, path).select(*BAR_JOB_COLUMNS)
 
 
 BARS_UPSERT_BATCH_SQL = """
 WITH new AS (
-  SELECT symbol, arg_min(price, (event_time, price)) FILTER (WHERE price IS NOT NULL) AS open,
+  SELECT make_timestamptz((epoch_us(event_time) // 60000000) * 60000000) AS "timestamp", symbol,
+         arg_min(price, (event_time, price)) FILTER (WHERE price IS NOT NULL) AS open,
          max(price) AS high, min(price) AS low,
          arg_max(price, (event_time, price)) FILTER (WHERE price IS NOT NULL) AS close,
-         sum(volume) AS volume,
-         make_timestamptz((epoch_us(event_time) // 60000000) * 60000000) AS "timestamp"
-  FROM tick_history WHERE symbol IS NOT NULL GROUP BY ALL
+         sum(volume) AS volume
+  FROM tick_history WHERE symbol IS NOT NULL GROUP BY 1, 2
 )
 SELECT * FROM new
 UNION ALL
-SELECT b.symbol, b.open, b.high, b.low, b.close, b.volume, b."timestamp"
+SELECT b."timestamp", b.symbol, b.open, b.high, b.low, b.close, b.volume
 FROM bar_history b ANTI JOIN new n ON b."timestamp" = n."timestamp" AND b.symbol = n.symbol
 """
 
@@ -127,16 +127,16 @@ def bars_backfill_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = run_folder(spark, "bars_backfill_partitioned") + "/bars"
     write_time_partitioned(tick_bars(spark, data_dir), path, "timestamp")
-    return read_bars(spark, path)
+    return read_bars(spark, path).select(*BAR_JOB_COLUMNS)
 
 
 BARS_BACKFILL_PARTITIONED_SQL = """
-SELECT symbol, arg_min(price, (event_time, price)) FILTER (WHERE price IS NOT NULL) AS open,
+SELECT make_timestamptz((epoch_us(event_time) // 60000000) * 60000000) AS "timestamp", symbol,
+       arg_min(price, (event_time, price)) FILTER (WHERE price IS NOT NULL) AS open,
        max(price) AS high, min(price) AS low,
        arg_max(price, (event_time, price)) FILTER (WHERE price IS NOT NULL) AS close,
-       sum(volume) AS volume,
-       make_timestamptz((epoch_us(event_time) // 60000000) * 60000000) AS "timestamp"
-FROM tick_history WHERE symbol IS NOT NULL GROUP BY ALL
+       sum(volume) AS volume
+FROM tick_history WHERE symbol IS NOT NULL GROUP BY 1, 2
 """
 
 
