@@ -185,3 +185,16 @@ def test_bar_stream_with_rocksdb_state(spark):
             spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
     bars = {r.timestamp: tuple(r)[1:6] for r in read_bar_log(spark, root + "/bars").collect()}
     assert bars == {_minute(0): (98.0, 103.0, 98.0, 103.0, 5.0), _minute(1): (104.0, 104.0, 104.0, 104.0, 1.0)}
+
+
+def test_latest_version_without_pointer(spark):
+    from tickbars.streaming.sinks import read_latest_version, write_version
+
+    root = tempfile.mkdtemp(prefix="tickbars-versions-")
+    for n in (1, 2, 3):
+        write_version(spark.createDataFrame([(n,)], "n int"), root + "/t", n)
+    assert [r.n for r in read_latest_version(spark, root + "/t").collect()] == [3]
+    # A table whose pointer was never written: the newest version is found from the folders.
+    write_batch(spark.createDataFrame([(7,)], "n int"), root + "/u/versions", 4)
+    write_batch(spark.createDataFrame([(9,)], "n int"), root + "/u/versions", 5)
+    assert [r.n for r in read_latest_version(spark, root + "/u").collect()] == [9]

@@ -47,12 +47,26 @@ def latest_revisions(revisions: DataFrame, keys: list[str], columns: list[str])
 
 
 def write_version(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write the full state of a small table as version ``batch_id`` (complete output mode)."""
-    write_batch(df, path, batch_id)
+    """Write the full state of a small table as version ``batch_id`` (complete output mode).
+
+    The version goes to its own folder first; only then does the one-row
+    ``current`` pointer name it, so a reader sees the previous version or this
+    one, never a part of it. A retried batch rewrites the same version.
+    """
+    write_batch(df, f"{path}/versions", batch_id)
+    pointer = df.sparkSession.createDataFrame([(batch_id,)], f"{BATCH_COLUMN} long")
+    pointer.coalesce(1).write.mode("overwrite").parquet(f"{path}/current")
 
 
 def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version of a table written by :func:`write_version`."""
-    versions = spark.read.parquet(path)
-    newest = versions.agg(F.max(BATCH_COLUMN).alias("v"))
-    return versions.join(F.broadcast(newest), versions[BATCH_COLUMN] == newest["v"]).drop("v", BATCH_COLUMN)
+    """The newest complete version of a table written by :func:`write_version`, read from its folder alone.
+
+    While the pointer is being replaced (or after a crash in between) it is
+    missing; the newest version is then found from the versions themselves.
+    """
+    pointer = read_batches(spark, f"{path}/current")
+    if pointer is None:
+        newest = spark.read.parquet(f"{path}/versions").agg(F.max(BATCH_COLUMN)).first()[0]
+    else:
+        newest = pointer.first()[BATCH_COLUMN]
+    return spark.read.parquet(f"{path}/versions/{BATCH_COLUMN}={newest}")
