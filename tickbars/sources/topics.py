@@ -32,6 +32,20 @@ class Topic:
         return self.bootstrap_servers is not None
 
 
+def _parallelism(spark: SparkSession) -> int | None:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # a session without a SparkContext (Spark Connect)
+        return None
+
+
+def _kafka_split(spark: SparkSession) -> dict:
+    # A topic has far fewer partitions than a cluster has cores; splitting each
+    # partition's offset range lets decoding use every core.
+    cores = _parallelism(spark)
+    return {"minPartitions": str(cores)} if cores else {}
+
+
 def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     """Every retained record, from the earliest offset (a replay or backfill)."""
     if topic.is_kafka:
@@ -40,6 +54,7 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
             .option("kafka.bootstrap.servers", topic.bootstrap_servers)
             .option("subscribe", topic.name)
             .option("startingOffsets", "earliest")
+            .options(**_kafka_split(spark))
             .options(**topic.options)
             .load()
         )
@@ -64,7 +79,7 @@ def read_topic_stream(
         )
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
-        return reader.options(**topic.options).load()
+        return reader.options(**_kafka_split(spark)).options(**topic.options).load()
     reader = spark.readStream.schema(RECORD)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)

@@ -58,19 +58,18 @@ def start_tick_job(
     lateness. Each micro-batch writes its own ``batch_id`` folders, so a
     retried batch replaces its first attempt instead of appending twice.
     """
-    decoded = decode_records(records, keep=("topic", "partition", "offset", "timestamp", "value"))
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Decoded inside the batch, where a narrow source batch is spread over every core first.
+        decoded = decode_records(batch, keep=("topic", "partition", "offset", "timestamp", "value")).persist()
         try:
-            good = batch.where(~F.col("corrupt")).select("partition", "offset", "timestamp", "type", "data")
+            good = decoded.select("partition", "offset", "timestamp", "type", "data")
             ticks = ticks_of_decoded(good).select(*TICK_COLUMNS)
             write_batch(ticks.withColumn(DATE_COLUMN, utc_date("event_time")), tick_table, batch_id, (DATE_COLUMN,))
-            write_batch(corrupt_records(batch), quarantine, batch_id)
+            write_batch(corrupt_records(decoded), quarantine, batch_id)
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
-    return _start(decoded.writeStream.foreachBatch(write), checkpoint, trigger, _name("ticks", checkpoint))
+    return _start(records.writeStream.foreachBatch(write), checkpoint, trigger, _name("ticks", checkpoint))
 
 
 def start_tick_files_job(
@@ -236,18 +235,16 @@ def start_decode_quarantine_job(
     Good envelopes keep their log position so the tick and bar jobs can read
     them; null values are neither passed on nor quarantined.
     """
-    decoded = decode_records(records, keep=("topic", "partition", "offset", "timestamp", "value"))
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        decoded = decode_records(batch, keep=("topic", "partition", "offset", "timestamp", "value")).persist()
         try:
-            good = batch.where(~F.col("corrupt") & F.col("value").isNotNull())
+            good = decoded.where(~F.col("corrupt") & F.col("value").isNotNull())
             write_batch(good.select("topic", "partition", "offset", "timestamp", "type", "data"), envelopes, batch_id)
-            write_batch(corrupt_records(batch), quarantine, batch_id)
+            write_batch(corrupt_records(decoded), quarantine, batch_id)
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
-    return _start(decoded.writeStream.foreachBatch(write), checkpoint, trigger, _name("decode", checkpoint))
+    return _start(records.writeStream.foreachBatch(write), checkpoint, trigger, _name("decode", checkpoint))
 
 
 def start_late_drop_audit_job(
@@ -308,11 +305,9 @@ def start_frames_to_topic_job(
     ``n * 2**40`` so they rise across batches, and each batch writes its own
     folder, so a restart never publishes a frame twice.
     """
-    parsed = FR.parse_frames(frames)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
+    def write(frames_batch: DataFrame, batch_id: int) -> None:
+        spark = frames_batch.sparkSession
+        batch = FR.parse_frames(frames_batch).persist()
         try:
             values = FR.encode_frames(batch)
             recs = as_records(values, topic_name, partitions=None, extra=("frame_id",), offset_base=batch_id << 40)
@@ -323,4 +318,4 @@ def start_frames_to_topic_job(
         finally:
             batch.unpersist()
 
-    return _start(parsed.writeStream.foreachBatch(write), checkpoint, trigger, _name("producer", checkpoint))
+    return _start(frames.writeStream.foreachBatch(write), checkpoint, trigger, _name("producer", checkpoint))
