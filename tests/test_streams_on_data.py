@@ -56,3 +56,50 @@ def test_closed_bars_are_a_subset_of_all_bars(spark, sf001, records):
     every = {tuple(r) for r in B.in_table_order(B.ohlcv(ticks, "1 minute", ["event_time", "partition", "offset", "pos"])).collect()}
     closed = [tuple(r) for r in streams.stream_closed_bars_append(spark, sf001).collect()]
     assert closed and len(closed) == len(set(closed)) and set(closed) <= every
+
+
+def test_decoded_table_feeds_tick_and_bar_streams(spark, sf001, records):
+    import tempfile
+
+    from tickbars.sources.topics import read_topic_stream
+    from tickbars.streaming import jobs
+
+    root = tempfile.mkdtemp(prefix="tickbars-decoded-")
+    q = jobs.start_decode_job(read_topic_stream(spark, Topic(path=table_path(sf001, "topic_records") + "*")),
+                              root + "/decoded", root + "/ck", {"availableNow": True})
+    q.awaitTermination()
+    ticks = jobs.ticks_of_decoded_stream(jobs.read_decoded_stream(spark, root + "/decoded"))
+    q = (
+        ticks.select("symbol", "price", "event_time", "volume")
+        .writeStream.format("parquet").option("path", root + "/ticks").option("checkpointLocation", root + "/ck2")
+        .trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    expected = spark_rows(topic.ticks_from_topic(spark, sf001).select("symbol", "price", "event_time", "volume"))
+    assert_same(spark_rows(spark.read.parquet(root + "/ticks")), expected)
+    bars = jobs.bar_stream(jobs.ticks_of_decoded_stream(jobs.read_decoded_stream(spark, root + "/decoded")))
+    q = (
+        bars.writeStream.format("memory").queryName("decoded_bars").outputMode("complete")
+        .option("checkpointLocation", root + "/ck3").trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    want = B.ohlcv(TP.topic_ticks(records), "1 minute", ["event_time", "partition", "offset", "pos"])
+    assert_same(spark_rows(spark.table("decoded_bars")), spark_rows(want))
+
+
+def test_bar_job_reads_the_decoded_table(spark, sf001, records):
+    import tempfile
+
+    from tickbars.sources.tables import read_bar_log
+    from tickbars.sources.topics import read_topic_stream
+    from tickbars.streaming import jobs
+
+    root = tempfile.mkdtemp(prefix="tickbars-decoded-bars-")
+    q = jobs.start_decode_job(read_topic_stream(spark, Topic(path=table_path(sf001, "topic_records") + "*")),
+                              root + "/decoded", root + "/ck", {"availableNow": True})
+    q.awaitTermination()
+    q = jobs.start_bar_job(jobs.read_decoded_stream(spark, root + "/decoded"), root + "/bars", root + "/report",
+                           root + "/ck2", trigger={"availableNow": True}, from_decoded=True)
+    q.awaitTermination()
+    want = B.in_table_order(B.ohlcv(TP.topic_ticks(records), "1 minute", ["event_time", "partition", "offset", "pos"]))
+    assert_same(spark_rows(read_bar_log(spark, root + "/bars")), spark_rows(want))

@@ -77,17 +77,21 @@ def stream_ticks_to_partitioned_files(spark: SparkSession, data_dir: str) -> Dat
 
 
 def stream_decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic through the tolerant decoder; the result is the quarantine of bad records."""
+    """Decode the topic once into a decoded-records table and divert undecodable records to a quarantine.
+
+    The decoded table is what the tick and bar streams read; the result is the
+    quarantine: the raw bytes of every non-null record that did not decode.
+    """
     f = run_folder(spark, "stream_decode_quarantine")
     _run_twice(
-        lambda: jobs.start_decode_quarantine_job(
-            read_topic_stream(spark, _topic(data_dir)), f + "/envelopes", f + "/quarantine", f + "/checkpoint", CATCH_UP
-        )
+        lambda: jobs.start_decode_job(read_topic_stream(spark, _topic(data_dir)), f + "/decoded", f + "/ck_decode", CATCH_UP)
     )
-    quarantine = read_batches(
-        spark, f + "/quarantine", "topic string, partition int, offset bigint, timestamp timestamp, value binary"
+    _run_twice(
+        lambda: jobs.start_quarantine_job(
+            jobs.read_decoded_stream(spark, f + "/decoded"), f + "/quarantine", f + "/ck_quarantine", CATCH_UP
+        )
     )
-    return quarantine.select("partition", "offset", "timestamp", "value")
+    return spark.read.parquet(f + "/quarantine").select("partition", "offset", "timestamp", "value")
 
 
 def stream_last_price(spark: SparkSession, data_dir: str) -> DataFrame:

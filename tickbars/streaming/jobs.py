@@ -41,6 +41,11 @@ def _name(prefix: str, checkpoint: str) -> str:
     return f"{prefix}_{abs(hash(checkpoint)) % 10**8}"
 
 
+def _ticks(source: DataFrame, from_decoded: bool) -> DataFrame:
+    """Ticks of a stream of raw topic records, or of the decoded-records table when ``from_decoded``."""
+    return ticks_of_decoded(source.where(~F.col("corrupt"))) if from_decoded else topic_ticks(source)
+
+
 # ---------------------------------------------------------------- tick job
 
 
@@ -73,14 +78,15 @@ def start_tick_job(
 
 
 def start_tick_files_job(
-    records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+    records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, from_decoded: bool = False
 ) -> StreamingQuery:
     """Ticks appended to Parquet files split by UTC trade date, through the exactly-once file sink.
 
     The sink's log commits each micro-batch once; readers of ``path`` see only
-    committed files, however often the job stops and restarts.
+    committed files, however often the job stops and restarts. With
+    ``from_decoded`` the source is the decoded-records table, not the topic.
     """
-    ticks = topic_ticks(records).select(*TICK_COLUMNS).withColumn(DATE_COLUMN, utc_date("event_time"))
+    ticks = _ticks(records, from_decoded).select(*TICK_COLUMNS).withColumn(DATE_COLUMN, utc_date("event_time"))
     writer = ticks.writeStream.format("parquet").option("path", path).partitionBy(DATE_COLUMN).outputMode("append")
     return _start(writer, checkpoint, trigger, _name("tick_files", checkpoint))
 
@@ -119,6 +125,7 @@ def start_bar_job(
     checkpoint: str,
     watermark: str = "1 minute",
     trigger: dict | None = None,
+    from_decoded: bool = False,
 ) -> StreamingQuery:
     """Upsert every revised one-minute bar into the bar table at ``bar_table``.
 
@@ -130,7 +137,7 @@ def start_bar_job(
     per batch are recorded under ``report``. A failed write raises, so the
     batch is retried, and a retry replaces its own revision folder.
     """
-    bars = bar_stream(topic_ticks(records), watermark)
+    bars = bar_stream(_ticks(records, from_decoded), watermark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -149,14 +156,15 @@ def start_bar_job(
 
 
 def start_closed_bar_job(
-    records: DataFrame, path: str, checkpoint: str, watermark: str = "1 minute", trigger: dict | None = None
+    records: DataFrame, path: str, checkpoint: str, watermark: str = "1 minute", trigger: dict | None = None,
+    from_decoded: bool = False,
 ) -> StreamingQuery:
     """Bars in append mode: each bar written once, when the watermark closes its minute.
 
     For consumers that cannot take revisions; a bar still open when the stream
     stops is written by a later run.
     """
-    bars = bar_stream(topic_ticks(records), watermark).select(*BAR_COLUMNS)
+    bars = bar_stream(_ticks(records, from_decoded), watermark).select(*BAR_COLUMNS)
     writer = bars.writeStream.format("parquet").option("path", path).outputMode("append")
     return _start(writer, checkpoint, trigger, _name("closed_bars", checkpoint))
 
@@ -164,13 +172,15 @@ def start_closed_bar_job(
 # ---------------------------------------------------------------- live views
 
 
-def start_last_price_job(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_last_price_job(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
+    from_decoded: bool = False,
+) -> StreamingQuery:
     """A live table of each symbol's newest event time and the price of the tick that arrived last at it.
 
     Per-symbol state lives in the checkpoint; every batch writes the complete
     table as a new version, so readers never see a half-written one.
     """
-    ticks = topic_ticks(records)
+    ticks = _ticks(records, from_decoded)
     key = F.struct("event_time", "timestamp", "partition", "offset", "pos")
     latest = ticks.groupBy("symbol").agg(F.max("event_time").alias("event_time"), F.max_by("price", key).alias("price"))
 
@@ -181,9 +191,11 @@ def start_last_price_job(records: DataFrame, table: str, checkpoint: str, trigge
     return _start(writer, checkpoint, trigger, _name("last_price", checkpoint))
 
 
-def start_symbol_list_job(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_symbol_list_job(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
+    from_decoded: bool = False,
+) -> StreamingQuery:
     """The set of symbols seen on the topic with the send time of their first record."""
-    seen = topic_ticks(records).groupBy("symbol").agg(F.min("timestamp").alias("first_seen"))
+    seen = _ticks(records, from_decoded).groupBy("symbol").agg(F.min("timestamp").alias("first_seen"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, table, batch_id)
@@ -199,6 +211,7 @@ def start_live_range_job(
     lookback: str = "1 minute",
     step: str = "10 seconds",
     trigger: dict | None = None,
+    from_decoded: bool = False,
 ) -> StreamingQuery:
     """Trailing price range per symbol over sliding ``lookback`` windows ending every ``step``.
 
@@ -206,7 +219,7 @@ def start_live_range_job(
     every batch writes the revised windows as one revision, and the newest
     revision of the window ending at the current step is the live value.
     """
-    ticks = topic_ticks(records).withWatermark("event_time", lookback)
+    ticks = _ticks(records, from_decoded).withWatermark("event_time", lookback)
     ranges = ticks.groupBy(F.window("event_time", lookback, step), "symbol").agg(
         (F.max("price") - F.min("price")).alias("volatility")
     )
@@ -227,28 +240,51 @@ def start_live_range_job(
 # ---------------------------------------------------------------- audits and quarantine
 
 
-def start_decode_quarantine_job(
-    records: DataFrame, envelopes: str, quarantine: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Pass decoded envelopes on and divert records that do not decode to a quarantine table.
+DECODED_RECORD = (
+    "topic string, partition int, offset bigint, timestamp timestamp, corrupt boolean, type string, "
+    "data array<struct<s:string,p:double,t:bigint,v:double,c:array<string>>>, value binary"
+)
 
-    Good envelopes keep their log position so the tick and bar jobs can read
-    them; null values are neither passed on nor quarantined.
+
+def start_decode_job(records: DataFrame, decoded: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Decode every record once into the decoded-records table, through the exactly-once file sink.
+
+    Each row keeps the record's position and send time, ``corrupt``, and the
+    envelope; the raw bytes are kept only for records that did not decode.
+    Downstream streams read the table with :func:`read_decoded_stream`, which
+    sees only committed batches, so the envelopes are passed on exactly once.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(batch, keep=("topic", "partition", "offset", "timestamp", "value")).persist()
-        try:
-            good = decoded.where(~F.col("corrupt") & F.col("value").isNotNull())
-            write_batch(good.select("topic", "partition", "offset", "timestamp", "type", "data"), envelopes, batch_id)
-            write_batch(corrupt_records(decoded), quarantine, batch_id)
-        finally:
-            decoded.unpersist()
+    dec = decode_records(records, keep=("topic", "partition", "offset", "timestamp", "value"))
+    out = dec.select(
+        "topic", "partition", "offset", "timestamp", "corrupt", "type", "data",
+        F.when(F.col("corrupt"), F.col("value")).alias("value"),
+    )
+    writer = out.writeStream.format("parquet").option("path", decoded).outputMode("append")
+    return _start(writer, checkpoint, trigger, _name("decode", checkpoint))
+
 
-    return _start(records.writeStream.foreachBatch(write), checkpoint, trigger, _name("decode", checkpoint))
+def read_decoded_stream(spark, decoded: str) -> DataFrame:
+    """The decoded-records table as a stream (committed batches only)."""
+    return spark.readStream.schema(DECODED_RECORD).parquet(decoded)
+
+
+def ticks_of_decoded_stream(decoded_stream: DataFrame) -> DataFrame:
+    """Ticks of the decoded records that held a datum, with the arrival key."""
+    return ticks_of_decoded(decoded_stream.where(~F.col("corrupt")))
+
+
+def start_quarantine_job(
+    decoded_stream: DataFrame, quarantine: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Divert the records that did not decode, with their raw bytes, to the quarantine table (exactly once)."""
+    bad = decoded_stream.where(F.col("corrupt")).select("topic", "partition", "offset", "timestamp", "value")
+    writer = bad.writeStream.format("parquet").option("path", quarantine).outputMode("append")
+    return _start(writer, checkpoint, trigger, _name("quarantine", checkpoint))
 
 
 def start_late_drop_audit_job(
-    records: DataFrame, audit: str, marks: str, checkpoint: str, watermark: str = "1 minute", trigger: dict | None = None
+    records: DataFrame, audit: str, marks: str, checkpoint: str, watermark: str = "1 minute", trigger: dict | None = None,
+    from_decoded: bool = False,
 ) -> StreamingQuery:
     """Count, per symbol and minute, the ticks a one-minute watermark drops from the bar stream.
 
@@ -258,7 +294,7 @@ def start_late_drop_audit_job(
     survives restarts and a retried batch computes the same counts.
     """
     delay = interval_micros(watermark)
-    ticks = topic_ticks(records)
+    ticks = _ticks(records, from_decoded)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
