@@ -198,3 +198,19 @@ def test_latest_version_without_pointer(spark):
     write_batch(spark.createDataFrame([(7,)], "n int"), root + "/u/versions", 4)
     write_batch(spark.createDataFrame([(9,)], "n int"), root + "/u/versions", 5)
     assert [r.n for r in read_latest_version(spark, root + "/u").collect()] == [9]
+
+
+def test_live_range_at_a_moment(spark):
+    from tickbars.streaming.jobs import live_range_at, start_live_range_job
+    from tickbars.streaming.sinks import latest_revisions
+
+    root = tempfile.mkdtemp(prefix="tickbars-live-")
+    topic = Topic(path=root + "/topic")
+    _records(spark, 0, STEPS[0], 0).coalesce(1).write.parquet(topic.path)
+    q = start_live_range_job(read_topic_stream(spark, topic), root + "/ranges", root + "/ck", trigger=CATCH_UP)
+    q.awaitTermination()
+    ranges = latest_revisions(spark.read.parquet(root + "/ranges"), ["symbol", "window_start"], ["window_end", "volatility"])
+    # At 00:00:55 the window [00:00:00, 00:01:00) holds the ticks at 10 s, 30 s and 50 s: 103 - 99.
+    assert [tuple(r) for r in live_range_at(ranges, T0 + dt.timedelta(seconds=55)).collect()] == [("A", 4.0)]
+    # At 00:00:15 the window ending 00:00:20 holds only the tick at 10 s.
+    assert [tuple(r) for r in live_range_at(ranges, T0 + dt.timedelta(seconds=15)).collect()] == [("A", 0.0)]

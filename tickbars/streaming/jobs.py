@@ -237,6 +237,21 @@ def start_live_range_job(
     return _start(writer, checkpoint, trigger, _name("live_range", checkpoint))
 
 
+def live_range_at(ranges: DataFrame, as_of=None, step: str = "10 seconds") -> DataFrame:
+    """The trailing range per symbol as a dashboard shows it at ``as_of`` (default: now).
+
+    ``ranges`` holds the newest revision of each window; the live value is the
+    window ending at the first step boundary after ``as_of``.
+    """
+    from tickbars.functions.timecols import as_timestamp
+
+    now = F.current_timestamp() if as_of is None else as_timestamp(as_of)
+    w = interval_micros(step)
+    us = F.unix_micros(now)
+    end = F.timestamp_micros(us - F.pmod(us, F.lit(w)) + F.lit(w))
+    return ranges.where(F.col("window_end") == end).select("symbol", "volatility")
+
+
 # ---------------------------------------------------------------- audits and quarantine
 
 
