@@ -143,3 +143,26 @@ def test_one_hour_rollup_matches_bars_of_hours(spark):
     )
     got = sorted((r.timestamp, r.volume) for r in B.rollup_bars(bars, "1 hour").collect())
     assert got == [(at(0, 0), 3.0), (at(60, 0), 1.0)]
+
+
+def test_any_tie_bars_agree_where_times_are_distinct(spark, ticks):
+    exact = {(b[0], b[1]): b for b in _bars(B.ohlcv(ticks, "1 minute"))}
+    loose = {(b[0], b[1]): b for b in _bars(B.ohlcv(ticks, "1 minute", any_tie=True))}
+    assert exact.keys() == loose.keys()
+    for key, b in loose.items():
+        assert b[3:5] == exact[key][3:5] and b[6] == exact[key][6]  # high, low, volume
+        assert b[4] <= b[2] <= b[3] and b[4] <= b[5] <= b[3]
+    # Minute 00:01 of A has one tick, so open and close are fixed.
+    assert loose[(at(1, 0), "A")][2:6] == (102.0, 102.0, 102.0, 102.0)
+    # Minute 00:03 of A has three ticks at one time: open and close are any of their prices.
+    assert {loose[(at(3, 0), "A")][2], loose[(at(3, 0), "A")][5]} <= {104.0, 105.0}
+
+
+def test_any_tie_bars_aggregate_by_hashing(spark, ticks):
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        B.ohlcv(ticks, "1 minute", any_tie=True).explain()
+    assert "HashAggregate" in out.getvalue() and "SortAggregate" not in out.getvalue()
