@@ -18,16 +18,26 @@ def records(spark, sf001):
     return read_topic(spark, Topic(path=table_path(sf001, "topic_records")))
 
 
-def test_tick_streams_store_every_tick(spark, sf001):
-    expected = spark_rows(topic.ticks_from_topic(spark, sf001).select("symbol", "price", "event_time", "volume"))
-    assert_same(spark_rows(streams.topic_to_tick_table_stream(spark, sf001)), expected)
-    assert_same(spark_rows(streams.stream_ticks_to_partitioned_files(spark, sf001)), expected)
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_tick_streams_store_every_tick(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    expected = spark_rows(topic.ticks_from_topic(spark, data_dir).select("symbol", "price", "event_time", "volume"))
+    assert_same(spark_rows(streams.topic_to_tick_table_stream(spark, data_dir)), expected)
+    assert_same(spark_rows(streams.stream_ticks_to_partitioned_files(spark, data_dir)), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_quarantine_holds_the_corrupt_records(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    tolerant = topic.decode_records_tolerant(spark, data_dir).where("corrupt").select("partition", "offset")
+    got = streams.stream_decode_quarantine(spark, data_dir).select("partition", "offset")
+    assert_same(spark_rows(got), spark_rows(tolerant))
 
 
-def test_quarantine_holds_the_corrupt_records(spark, sf001):
-    tolerant = topic.decode_records_tolerant(spark, sf001).where("corrupt").select("partition", "offset")
-    got = streams.stream_decode_quarantine(spark, sf001).select("partition", "offset")
-    assert_same(spark_rows(got), spark_rows(tolerant))
+def test_producer_stream_on_odd_frames(spark, odd_dir):
+    assert_same(
+        spark_rows(streams.stream_frames_to_topic(spark, odd_dir)), spark_rows(feed.feed_to_topic(spark, odd_dir))
+    )
 
 
 def test_last_price_and_symbols(spark, sf001, records):
