@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.avro import encode_envelope
 from tickbars.schemas import BAR_COLUMNS, RECORD
-from tickbars.sources.tables import compact_bar_log, read_bar_log, read_bars, upsert_bar_table
+from tickbars.sources.tables import compact_bar_log, compact_tick_table, read_bar_log, read_bars, read_tick_table, upsert_bar_table
 from tickbars.sources.topics import Topic, read_topic_stream
 from tickbars.streaming import jobs
 from tickbars.streaming.sinks import read_batches, read_latest_version, write_batch
@@ -109,7 +109,7 @@ def test_bar_revisions_follow_the_watermark(spark, scripted):
 
 def test_tick_table_keeps_every_tick_once(spark, scripted):
     root, _ = scripted
-    ticks = read_batches(spark, root + "/ticks")
+    ticks = read_tick_table(spark, root + "/ticks")
     assert ticks.count() == 10
     assert ticks.agg(F.sum("volume")).first()[0] == 28.0
     files = spark.read.parquet(root + "/tick_files")
@@ -214,3 +214,26 @@ def test_live_range_at_a_moment(spark):
     assert [tuple(r) for r in live_range_at(ranges, T0 + dt.timedelta(seconds=55)).collect()] == [("A", 4.0)]
     # At 00:00:15 the window ending 00:00:20 holds only the tick at 10 s.
     assert [tuple(r) for r in live_range_at(ranges, T0 + dt.timedelta(seconds=15)).collect()] == [("A", 0.0)]
+
+
+
+def test_tick_compaction_keeps_every_tick(spark):
+    root = tempfile.mkdtemp(prefix="tickbars-tickcompact-")
+    topic = Topic(path=root + "/topic")
+    spark.createDataFrame([], RECORD).write.parquet(topic.path)
+    offset = 0
+    seen = []
+    for step, ticks in enumerate(STEPS + [[(86_400 + 5, 7.0, 1.0)], [(30, 2.0, 4.0)]]):
+        _records(spark, step, ticks, offset).coalesce(1).write.mode("append").parquet(topic.path)
+        offset += len(ticks)
+        q = jobs.start_tick_job(read_topic_stream(spark, topic), root + "/ticks", root + "/q", root + "/ck", CATCH_UP)
+        q.awaitTermination()
+        seen += ticks
+        if step in (3, 6):
+            compact_tick_table(spark, root + "/ticks", dt.date(2024, 1, 2))
+        got = sorted((r.price, r.volume) for r in read_tick_table(spark, root + "/ticks").collect())
+        assert got == sorted((float(p), float(v)) for _, p, v in seen)
+    # The last batch (a late tick for the compacted first day) stays unfolded until a later compaction.
+    assert compact_tick_table(spark, root + "/ticks", dt.date(2024, 1, 3)) >= 1
+    got = sorted((r.price, r.volume) for r in read_tick_table(spark, root + "/ticks").collect())
+    assert got == sorted((float(p), float(v)) for _, p, v in seen)

@@ -92,9 +92,11 @@ def as_timestamp(value) -> Column:
 
 
 def as_utc_date(value) -> dt.date:
-    """The UTC date of a datetime or ISO text."""
+    """The UTC date of a date, a datetime or ISO text."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
+    if not isinstance(value, dt.datetime):
+        return value
     if value.tzinfo is not None:
         value = value.astimezone(dt.timezone.utc)
     return value.date()

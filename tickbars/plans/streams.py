@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.schemas import BAR_COLUMNS, FRAME, TICK_COLUMNS
 from tickbars.session import run_folder
-from tickbars.sources.tables import init_bar_log, read_bar_log, read_bars, table_path
+from tickbars.sources.tables import init_bar_log, read_bar_log, read_bars, read_tick_table, table_path
 from tickbars.sources.topics import Topic, read_topic_stream
 from tickbars.streaming import jobs
 from tickbars.streaming.sinks import latest_revisions, read_batches, read_latest_version
@@ -42,9 +42,7 @@ def topic_to_tick_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             read_topic_stream(spark, _topic(data_dir)), f + "/ticks", f + "/quarantine", f + "/checkpoint", CATCH_UP
         )
     )
-    return read_batches(spark, f + "/ticks", "symbol string, price double, event_time timestamp, volume double").select(
-        *TICK_COLUMNS
-    )
+    return read_tick_table(spark, f + "/ticks")
 
 
 def topic_to_bar_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:

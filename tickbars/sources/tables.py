@@ -218,3 +218,94 @@ def compact_bar_log(spark: SparkSession, path: str) -> None:
 
 
 _BAR_DDL = "symbol string, open double, high double, low double, close double, volume double, timestamp timestamp"
+
+
+# ------------------------------------------------------------------ tick table kept as base + batches
+#
+# The tick job appends each micro-batch under ``batches/`` (split by date and
+# batch id). Compaction rewrites closed dates into the date-partitioned
+# ``base/``, sorted by symbol and time, and records per date the last batch it
+# folded under ``compacted/``; readers take the base plus the batches not yet
+# folded. Nothing is deleted.
+
+
+def tick_batches_path(path: str) -> str:
+    """Where the tick job appends its micro-batches inside a tick table."""
+    return f"{path}/batches"
+
+
+def _folded(spark: SparkSession, path: str) -> DataFrame | None:
+    from tickbars.streaming.sinks import read_batches
+
+    marks = read_batches(spark, f"{path}/compacted")
+    if marks is None:
+        return None
+    return marks.groupBy(DATE_COLUMN).agg(F.max("through").alias("through"))
+
+
+def read_tick_table(spark: SparkSession, path: str, dates: list | None = None) -> DataFrame:
+    """All ticks of a tick table: the compacted base plus every batch not yet folded into it."""
+    from tickbars.operators.joins import small_side
+    from tickbars.streaming.sinks import BATCH_COLUMN, read_batches
+
+    cols = [*TICK_COLUMNS, DATE_COLUMN]
+    batches = read_batches(spark, tick_batches_path(path))
+    base = read_batches(spark, f"{path}/base")
+    parts = []
+    if batches is not None:
+        folded = _folded(spark, path)
+        if folded is not None:
+            batches = batches.join(small_side(folded), DATE_COLUMN, "left").where(
+                F.col("through").isNull() | (F.col(BATCH_COLUMN) > F.col("through"))
+            )
+        parts.append(batches.select(*cols))
+    if base is not None:
+        parts.append(base.select(*cols))
+    if not parts:
+        return spark.createDataFrame([], "symbol string, price double, event_time timestamp, volume double")
+    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if dates is not None:
+        out = out.where(F.col(DATE_COLUMN).isin(dates))
+    return out.select(*TICK_COLUMNS)
+
+
+def compact_tick_table(spark: SparkSession, path: str, before) -> int:
+    """Fold the batches of dates before ``before`` into the base; returns the number of dates rewritten.
+
+    The newest batch is never folded, since the tick job may still be writing
+    it; ticks that arrive later for a compacted date land in new batches and
+    are folded by the next compaction. One compaction at a time.
+    """
+    from tickbars.session import ensure_checkpoint_dir
+    from tickbars.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
+
+    batches = read_batches(spark, tick_batches_path(path))
+    if batches is None:
+        return 0
+    newest = batches.agg(F.max(BATCH_COLUMN)).first()[0]
+    pending = batches.where((F.col(DATE_COLUMN) < F.lit(as_utc_date(before))) & (F.col(BATCH_COLUMN) < newest))
+    folded = _folded(spark, path)
+    if folded is not None:
+        pending = pending.join(folded, DATE_COLUMN, "left").where(
+            F.col("through").isNull() | (F.col(BATCH_COLUMN) > F.col("through"))
+        )
+    todo = pending.groupBy(DATE_COLUMN).agg(F.max(BATCH_COLUMN).alias("through")).collect()
+    if not todo:
+        return 0
+    dates = [r[DATE_COLUMN] for r in todo]
+    ensure_checkpoint_dir(spark)
+    keep = batches.where(F.col(BATCH_COLUMN) < newest)
+    merged_batches = keep.where(F.col(DATE_COLUMN).isin(dates))
+    if folded is not None:
+        merged_batches = merged_batches.join(folded, DATE_COLUMN, "left").where(
+            F.col("through").isNull() | (F.col(BATCH_COLUMN) > F.col("through"))
+        )
+    base = read_batches(spark, f"{path}/base")
+    merged = merged_batches.select(*TICK_COLUMNS)
+    if base is not None:
+        merged = merged.unionByName(base.where(F.col(DATE_COLUMN).isin(dates)).select(*TICK_COLUMNS))
+    merged = merged.checkpoint(eager=True)
+    write_time_partitioned(merged, f"{path}/base", "event_time")
+    marks = spark.createDataFrame([(r[DATE_COLUMN], int(r["through"])) for r in todo], f"{DATE_COLUMN} date, through long")
+    write_batch(marks, f"{path}/compacted", int(newest))
+    return len(dates)

@@ -20,7 +20,7 @@ from tickbars.functions.timecols import bucket_start, interval_micros, utc_date
 from tickbars.operators import frames as FR
 from tickbars.operators.topic import corrupt_records, decode_records, ticks_of_decoded, topic_ticks
 from tickbars.schemas import BAR_COLUMNS, TICK_COLUMNS
-from tickbars.sources.tables import DATE_COLUMN, append_bar_revisions
+from tickbars.sources.tables import DATE_COLUMN, append_bar_revisions, tick_batches_path
 from tickbars.sources.topics import as_records
 from tickbars.streaming.sinks import read_batches, write_batch, write_version
 
@@ -58,6 +58,10 @@ def start_tick_job(
 ) -> StreamingQuery:
     """Decode records, flatten their trades and append them to a tick table split by event date.
 
+    Read the table with :func:`tickbars.sources.tables.read_tick_table`;
+    :func:`tickbars.sources.tables.compact_tick_table` merges closed dates'
+    micro-batch files into one sorted base.
+
     Records that do not decode go, with their bytes, to ``quarantine``; null
     values give no ticks. Nothing is filtered, deduplicated or dropped for
     lateness. Each micro-batch writes its own ``batch_id`` folders, so a
@@ -69,7 +73,8 @@ def start_tick_job(
         try:
             good = decoded.select("partition", "offset", "timestamp", "type", "data")
             ticks = ticks_of_decoded(good).select(*TICK_COLUMNS)
-            write_batch(ticks.withColumn(DATE_COLUMN, utc_date("event_time")), tick_table, batch_id, (DATE_COLUMN,))
+            dated = ticks.withColumn(DATE_COLUMN, utc_date("event_time"))
+            write_batch(dated, tick_batches_path(tick_table), batch_id, (DATE_COLUMN,))
             write_batch(corrupt_records(decoded), quarantine, batch_id)
         finally:
             decoded.unpersist()
