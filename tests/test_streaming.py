@@ -74,13 +74,18 @@ def scripted(spark):
         ),
     }
     bar_states = []
+    dropped_by_spark = 0
     for step, ticks in enumerate(STEPS):
         _records(spark, step, ticks, offset).coalesce(1).write.mode("append").parquet(topic.path)
         offset += len(ticks)
-        for start in starts.values():
+        for name, start in starts.items():
             q = start()
             q.awaitTermination()
             assert q.exception() is None
+            if name == "bars":
+                for progress in q.recentProgress:
+                    for op in progress.get("stateOperators", []):
+                        dropped_by_spark += op.get("numRowsDroppedByWatermark", 0)
         bar_states.append({r.timestamp: tuple(r)[1:6] for r in read_bar_log(spark, root + "/bars").collect()})
         if step == 2:
             # Compaction midway must not change what readers see.
@@ -90,9 +95,13 @@ def scripted(spark):
     for start in starts.values():
         q = start()
         q.awaitTermination()
+    scripted_drops.append(dropped_by_spark)
     return root, bar_states
 
 
+scripted_drops: list[int] = []
+
+
 def test_bar_revisions_follow_the_watermark(spark, scripted):
     _, states = scripted
     assert states[0] == {_minute(0): (100.0, 103.0, 99.0, 103.0, 4.0)}
@@ -138,6 +147,8 @@ def test_late_drop_audit_counts_what_the_watermark_drops(spark, scripted):
         ("A", _minute(0), 1),
         ("A", _minute(1), 1),
     ]
+    # The bar stream itself reports the same number of rows dropped by its watermark.
+    assert scripted_drops == [2]
 
 
 def test_retried_batch_writes_once(spark):
