@@ -22,6 +22,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table of a data folder, all columns; callers select what they need so scans prune."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
