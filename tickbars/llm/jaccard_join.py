@@ -254,7 +254,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = classes.filter("members > 1").drop("members")
     copies = sets.join(shared, ["n_shingles", "signature"]).filter("doc_id != head").select("doc_id", "head")
     copies = written(copies, "jaccard-copies")
-    heads = without_ids(docs.filter("doc_id IS NOT NULL AND text IS NOT NULL"), copies)
+    heads = without_ids(docs.filter("doc_id IS NOT NULL AND text IS NOT NULL"), copies.select("doc_id"))
 
     buckets = bucket_count(total * (100 - PERCENT) // 100)
     listed = heads.mapInArrow(_list_rarest(frequent, buckets), _LISTED)

@@ -60,7 +60,8 @@ def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") ->
 
     Whole rows are shuffled only where the bounded filter cannot clear them.
     """
-    flagged = flag_possible(docs, F.col(id_col), key_filter(dropped.select(id_col)), "_maybe")
+    dropped = written(dropped.select(id_col), "dropped-ids")
+    flagged = flag_possible(docs, F.col(id_col), key_filter(dropped), "_maybe")
     clear = flagged.filter(~F.col("_maybe")).drop("_maybe")
-    rest = flagged.filter("_maybe").drop("_maybe").join(dropped.select(id_col), id_col, "left_anti")
+    rest = flagged.filter("_maybe").drop("_maybe").join(dropped, id_col, "left_anti")
     return clear.unionByName(rest.select(clear.columns))
