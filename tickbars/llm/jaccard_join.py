@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.llm import words as w
@@ -33,7 +33,6 @@ PERCENT = 75
 FREQUENT = 32  # shingles in at least so many documents count as long lists
 MOST_FREQUENT = 1 << 22  # there are never more long lists than this
 _COUNT_AT_ONCE = 4_000_000
-_SKETCH_BITS = 1024
 
 _SETS = "doc_id bigint, n_shingles bigint, signature bigint, sketch array<bigint>, shingle bigint, docs bigint"
 _LISTED = "bucket int, settled boolean, shingles array<bigint>, docs array<bigint>, sizes array<int>, places array<int>"
@@ -70,10 +69,13 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = np.bincount(owner, minlength=rows)
             total = np.concatenate([[0], np.cumsum(w.mix(values + np.uint64(1)), dtype=np.uint64)])
             ends = np.cumsum(sizes)
-            cell = owner * _SKETCH_BITS + (values % np.uint64(_SKETCH_BITS)).astype(np.int64)
-            bits = np.bincount(cell, minlength=rows * _SKETCH_BITS)
+            # two to four bits for each shingle, in whole 64-bit words
+            width = 64 << np.ceil(np.log2(np.maximum(sizes, 1) / 32)).clip(0).astype(np.int64)
+            begin = np.concatenate([[0], np.cumsum(width)])
+            cell = begin[owner] + (values & (width[owner] - 1).astype(np.uint64)).astype(np.int64)
+            bits = np.bincount(cell, minlength=begin[-1])
             sketch = np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
-            offsets = np.arange(rows + 1, dtype=np.int32) * (_SKETCH_BITS // 64)
+            offsets = (begin // 64).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),
@@ -194,16 +196,27 @@ def _fits(size_a: str, size_b: str) -> str:
     return f"100 * least({size_a}, {size_b}) >= {PERCENT} * greatest({size_a}, {size_b})"
 
 
+def _folded(sketch: str, other: str) -> Column:
+    """The sketch, at half its width if it is wider than the other one."""
+    half = (F.size(sketch) / 2).cast("int")
+    halves = F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half)
+    folded = F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(sketch) > F.size(other), folded).otherwise(F.col(sketch))
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose similarity reaches the threshold.
 
     Sketches hold the parity of the shingles that fall on each of their bits, so
-    two sets differ in at least as many shingles as their sketches do in bits.
+    two sets differ in at least as many shingles as their sketches do in bits. The
+    sizes of a pair are so near that one sketch is at most twice as wide.
     """
     sketches = sets.select("doc_id", "n_shingles", "sketch")
     near = (
         pairs.join(sketches.toDF("a", "n_a", "sketch_a"), "a")
         .join(sketches.toDF("b", "n_b", "sketch_b"), "b")
+        .withColumn("sketch_a", _folded("sketch_a", "sketch_b"))
+        .withColumn("sketch_b", _folded("sketch_b", "sketch_a"))
         .withColumn("differing", F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))))
         .withColumn("apart", F.aggregate("differing", F.lit(0), lambda total, bits: total + bits))
         .filter(f"{100 + PERCENT} * apart <= {100 - PERCENT} * (n_a + n_b)")
