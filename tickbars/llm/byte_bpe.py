@@ -15,6 +15,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -27,6 +28,8 @@ from tickbars.llm.chunks import ChunkEncoder
 # how the vocabularies of this kind cut a text before merging
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_MERGED_AT_ONCE = 4096
+
 
 def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
     """Merge ranks from a vocabulary file: lines of a base64 token and its rank."""
@@ -56,24 +59,24 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         tree[node] = left if left < right else right
     after = list(range(1, length + 2))  # where the part that starts here ends
     before = list(range(-1, length))
-    while tree[1] != none:
-        at = tree[1] % size
+    while (best := tree[1]) != none:
+        at = best % size
         gone = after[at]
-        end = after[gone]
-        after[at] = end
+        end = after[at] = after[gone]
+        value = none
         if end < length:
             before[end] = at
             rank = get(piece[at : after[end]])
-            value = none if rank is None else rank * size + at
-        else:
-            value = none
-        changed = [(at, value), (gone, none)]
+            if rank is not None:
+                value = rank * size + at
+        changed = [(size + gone, none), (size + at, value)]
         if at:
             start = before[at]
             rank = get(piece[start:end])
-            changed.append((start, none if rank is None else rank * size + start))
-        for leaf, value in changed:
-            node = size + leaf
+            changed.append((size + start, none if rank is None else rank * size + start))
+        for node, value in changed:
+            if tree[node] == value:
+                continue
             tree[node] = value
             while node > 1:
                 other = tree[node ^ 1]
@@ -90,6 +93,74 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class PieceMerger:
+    """Merges many short pieces in step: their segment trees are the rows of one matrix."""
+
+    longest = 32
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._ranks = ranks
+        self._bytes = np.array([ranks[bytes([value])] for value in range(256)], dtype=np.int64)
+        pairs = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    pairs[left << 32 | right] = rank
+        self._pairs = np.array(sorted(pairs), dtype=np.int64)
+        self._merged = np.array([pairs[pair] for pair in sorted(pairs)], dtype=np.int64)
+        self._none = len(ranks)
+        single = np.arange(256)
+        self._first = self._rank(self._bytes[single[:, None]], self._bytes[single])
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == pair, self._merged[at], self._none)
+
+    def __call__(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of every piece as bytes; pieces have 2 to ``longest`` bytes."""
+        lengths = np.array([len(piece) for piece in pieces])
+        size, count = 1 << int(lengths.max() - 1).bit_length(), len(pieces)
+        data = np.frombuffer(b"".join(piece.ljust(size, b"\0") for piece in pieces), dtype=np.uint8)
+        data = data.reshape(count, size)
+        part = self._bytes[data]
+        tree = np.full((count, 2 * size), self._none * size, dtype=np.int64)
+        places = np.arange(size - 1)
+        rank = np.where(places < lengths[:, None] - 1, self._first[data[:, :-1], data[:, 1:]], self._none)
+        tree[:, size:-1] = np.where(rank < self._none, rank * size + places, self._none * size)
+        width = size
+        while width > 1:
+            tree[:, width // 2 : width] = np.minimum(tree[:, width : 2 * width : 2], tree[:, width + 1 : 2 * width : 2])
+            width //= 2
+        after = np.tile(np.arange(1, size + 2), (count, 1))
+        before = np.tile(np.arange(-1, size), (count, 1))
+        live = np.ones((count, size), dtype=bool)
+        row = np.flatnonzero(tree[:, 1] < self._none * size)
+        while len(row):
+            rank, at = np.divmod(tree[row, 1], size)
+            gone = after[row, at]
+            end = after[row, gone]
+            part[row, at], after[row, at], before[row, end] = rank, end, at
+            live[row, gone] = False
+            start = np.maximum(before[row, at], 0)
+            following = self._rank(rank, part[row, np.minimum(end, size - 1)])
+            following[end >= lengths[row]] = self._none
+            preceding = np.where(at > 0, self._rank(part[row, start], rank), following)
+            start = np.where(at > 0, start, at)
+            for leaf, value in ((gone, self._none), (at, following), (start, preceding)):
+                node = leaf + size
+                tree[row, node] = np.where(value < self._none, value * size + leaf, self._none * size)
+                while node[0] > 1:
+                    node = node >> 1
+                    tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
+            row = row[tree[row, 1] < self._none * size]
+        live &= np.arange(size) < lengths[:, None]
+        ids = part[live].astype(np.uint32).tobytes()
+        ends = (4 * np.cumsum(live.sum(axis=1))).tolist()
+        return [ids[begin:end] for begin, end in zip([0, *ends], ends, strict=False)]
+
+
 class BytePairCodec:
     """Encodes and decodes whole texts with one vocabulary."""
 
@@ -97,16 +168,27 @@ class BytePairCodec:
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(pattern).findall
+        self._merge = PieceMerger(ranks)
         self.encode = ChunkEncoder(self._encode_chunks)
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        encoded = []
+        cut = []
         for chunk in chunks:
-            ids = array("I")
-            for piece in self._split(chunk):
-                ids.extend(merge_piece(piece.encode(), self._ranks))
-            encoded.append(ids.tobytes())
-        return encoded
+            word = chunk[1:] if chunk.startswith(" ") else chunk
+            # a word without anything around it is one piece
+            cut.append([chunk.encode()] if word.isalpha() else [piece.encode() for piece in self._split(chunk)])
+        ids: dict[bytes, bytes] = {}
+        short: list[bytes] = []
+        for piece in {piece for pieces in cut for piece in pieces}:
+            if piece in self._ranks or len(piece) > self._merge.longest:
+                ids[piece] = array("I", merge_piece(piece, self._ranks)).tobytes()
+            else:
+                short.append(piece)
+        short.sort(key=len)
+        for begin in range(0, len(short), _MERGED_AT_ONCE):
+            some = short[begin : begin + _MERGED_AT_ONCE]
+            ids.update(zip(some, self._merge(some), strict=True))
+        return [b"".join([ids[piece] for piece in pieces]) for pieces in cut]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self._tokens.__getitem__, array("I", ids)))
