@@ -33,7 +33,7 @@ ANCHOR = WINDOW - PERIOD + 1
 _BYTES_PER_ANCHOR = 20
 
 _LISTED = "bucket int, settled boolean, runs array<bigint>, docs array<bigint>, places array<int>"
-_PLACES = "doc_id bigint, places array<int>"
+_PLACES = "doc_id bigint, place int"
 
 
 def _runs(words: w.Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,15 +102,6 @@ def _windows(buckets: int):
     return task
 
 
-def _by_document(docs: np.ndarray, places: np.ndarray) -> pa.Table:
-    order = np.argsort(docs, kind="stable")
-    docs, places = docs[order], places[order]
-    begin = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.empty(0, np.int64)
-    offsets = pa.array(np.append(begin, len(docs)).astype(np.int32))
-    lists = pa.ListArray.from_arrays(offsets, pa.array(places.astype(np.int32)))
-    return pa.table({"doc_id": pa.array(docs[begin].astype(np.int64)), "places": lists})
-
-
 def _shared(*, later_only: bool):
     """Places of runs that several documents hold, or only those after the first document."""
 
@@ -125,10 +116,9 @@ def _shared(*, later_only: bool):
         found[1:] |= same
         if not later_only:
             found[:-1] |= same
-        return _by_document(
-            np.concatenate([docs[found], gathered(known, "docs")]),
-            np.concatenate([places[found], gathered(known, "places")]),
-        )
+        docs = np.concatenate([docs[found], gathered(known, "docs")]).astype(np.int64)
+        places = np.concatenate([places[found], gathered(known, "places")]).astype(np.int32)
+        return pa.table({"doc_id": docs, "place": places})
 
     return bucket
 
@@ -173,12 +163,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """``(doc_id, places)``: starts of windows that a document with a smaller id also has."""
+    """``(doc_id, place)``: starts of windows that a document with a smaller id also has."""
     docs = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
     buckets = bucket_count(text_bytes(docs, "text") // _BYTES_PER_ANCHOR)
     anchors = docs.mapInArrow(_anchors(buckets), _LISTED).groupBy("bucket").applyInArrow(_shared(later_only=False), _PLACES)
     anchors = written(anchors, "shared-anchors")
-    held = anchors.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    held = anchors.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     possible = flag_possible(docs, F.col("doc_id"), key_filter(anchors.select("doc_id")), "_maybe").filter("_maybe")
     windows = possible.select("doc_id", "text").join(held, "doc_id").mapInArrow(_windows(buckets), _LISTED)
     return windows.groupBy("bucket").applyInArrow(_shared(later_only=True), _PLACES)
@@ -194,7 +184,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     repeats = written(repeated_windows(docs), "repeated-windows")
-    held = repeats.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    held = repeats.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     flagged = flag_possible(docs, F.col("doc_id"), key_filter(repeats.select("doc_id")), "_maybe")
     clear = flagged.filter(~F.col("_maybe")).select("doc_id", "text", F.lit(None).cast("array<int>").alias("places"))
     rest = flagged.filter("_maybe").select("doc_id", "text").join(held, "doc_id", "left")
