@@ -138,7 +138,7 @@ def _list_rarest(frequent: np.ndarray, buckets: int):
 
 
 def _merge_lists(rows: pa.Table) -> pa.Table:
-    """Postings of the shingles that several documents of this bucket list."""
+    """Postings of the shingles that several documents of similar size list."""
     settled = rows.column("settled").to_numpy()
     out = []
     for known in (False, True):
@@ -146,13 +146,16 @@ def _merge_lists(rows: pa.Table) -> pa.Table:
         shingles, docs, sizes, places = (gathered(part, c) for c in ("shingles", "docs", "sizes", "places"))
         pivot = pivot_size = pa.nulls(len(docs), pa.int64())
         if not known and len(docs):
-            order = np.lexsort((docs, shingles))
-            shingles, docs, sizes, places = (x[order] for x in (shingles, docs, sizes, places))
-            begin = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
-            length = np.diff(np.append(begin, len(docs)))
-            company = np.repeat(length > 1, length)
-            pivot, pivot_size = (np.repeat(x[begin], length)[company] for x in (docs, sizes))
-            shingles, docs, sizes, places = (x[company] for x in (shingles, docs, sizes, places))
+            # in order of size, a document that fits any other of the list fits a neighbour
+            order = np.lexsort((sizes, shingles))
+            size = sizes[order].astype(np.int64)
+            fits = (shingles[order][1:] == shingles[order][:-1]) & (100 * size[:-1] >= PERCENT * size[1:])
+            keep = order[np.append(fits, False) | np.insert(fits, 0, False)]
+            keep = keep[np.lexsort((docs[keep], shingles[keep]))]
+            shingles, docs, sizes, places = (x[keep] for x in (shingles, docs, sizes, places))
+            begin = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]])) if len(keep) else keep
+            length = np.diff(np.append(begin, len(keep)))
+            pivot, pivot_size = np.repeat(docs[begin], length), np.repeat(sizes[begin], length)
         out.append(
             pa.table(
                 {
