@@ -130,3 +130,24 @@ def test_batch_encoder_round_trips_through_the_decoder():
     encoded = encode_batch(arr).field("value")
     decoded = decode_batch(encoded).to_pylist()
     assert [{"type": d["type"], "data": d["data"]} for d in decoded] == envs
+
+
+@pytest.mark.parametrize("size", [1, 32, 33, 500])
+def test_damage_is_judged_alike_in_batches_of_any_size(topic_values, size):
+    # Made-up damage: oversized and negative string lengths, cut-off and flipped bytes.
+    rnd = random.Random(size)
+    good = [v for v in topic_values if v][:600]
+    broken = [
+        b"\xfe\xff\xff\xff\xff\xff\xff\xff\xff\x01" + good[0],
+        good[1][:6] + b"\x02" + b"\xfe\xff\xff\xff\xff\xff\xff\xff\x7f" + good[1][7:],
+        b"\x01" + good[2],
+        good[3][:-3],
+        b"",
+    ]
+    for value in good[:40]:
+        at = rnd.randrange(len(value))
+        broken.append(value[:at] + bytes([rnd.randrange(256)]) + value[at + 1 :])
+    for value in broken:
+        batch = rnd.sample(good, size - 1) + [value]
+        rnd.shuffle(batch)
+        assert decode_batch(pa.array(batch, pa.binary())).to_pylist() == _expected(batch)

@@ -32,6 +32,11 @@ CASES = [
     ('{"type":7,"data":[]}', "wrong_type", None),
     ('{"type":"trade","data":{"s":"A"}}', "wrong_type", None),
     ('{"type":"trade","data":[5]}', "wrong_type", None),
+    ('{"type":"trade","data":[]} xyz', "malformed_json", None),
+    ('{"type":"trade","data":[]}}', "malformed_json", None),
+    ('{"type":"trade","data":[]}{"type":"trade","data":[]}', "malformed_json", None),
+    ('{"type":"trade","data":[]},{"type":"trade","data":[]}', "malformed_json", None),
+    ('{"type":"trade","data":[],"seq":1,"seq":2}', "valid", 0),
     ('{ "data" : [ {"v":2, "t":5, "p":1.5, "s":"\\u00e9", "x":1} ], "type":"trade", "seq":3 }', "valid", 1),
 ]
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import contextlib
 import io
 
+from tickbars.sources.tables import DATE_COLUMN, time_slice
+from tickbars.sources.topics import as_records
 from tickbars.plans import dashboard, history
 
 
@@ -58,3 +62,16 @@ def test_codec_and_json_checks_run_once_per_row(spark, sf001):
         assert _plan(job(spark, sf001)).count("ArrowEvalPython") == 1
     for job in (feed.frame_trades, feed.validate_frames):
         assert _plan(job(spark, sf001)).count("parseJson") == 1
+
+
+def test_slice_that_ends_at_midnight_reads_no_further_date(spark):
+    days = [(dt.date(2026, 3, day), dt.datetime(2026, 3, day, 1)) for day in (1, 2, 3)]
+    table = spark.createDataFrame(days, f"{DATE_COLUMN} date, event_time timestamp")
+    plan = time_slice(table, "event_time", "2026-03-01 00:00:00", "2026-03-02 00:00:00")._jdf.queryExecution().toString()
+    assert "2026-03-01" in plan and f"{DATE_COLUMN}" in plan
+    assert "<= 2026-03-01" in plan
+
+
+def test_frames_are_published_from_every_task(spark):
+    values = spark.range(100, numPartitions=4).selectExpr("cast(cast(id as string) as binary) AS value")
+    assert as_records(values, "trades", partitions=None).rdd.getNumPartitions() == 4

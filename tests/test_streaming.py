@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.avro import encode_envelope
 from tickbars.schemas import BAR_COLUMNS, RECORD
-from tickbars.sources.tables import compact_bar_log, compact_tick_table, read_bar_log, read_bars, read_tick_table, upsert_bar_table
+from tickbars.sources.tables import compact_bar_log, compact_tick_table, read_bar_log, read_bars, read_tick_table, upsert_bar_table, write_time_partitioned
 from tickbars.sources.topics import Topic, read_topic_stream
 from tickbars.streaming import jobs
 from tickbars.streaming.sinks import read_batches, read_latest_version, write_batch
@@ -248,3 +248,10 @@ def test_tick_compaction_keeps_every_tick(spark):
     assert compact_tick_table(spark, root + "/ticks", dt.date(2024, 1, 3)) >= 1
     got = sorted((r.price, r.volume) for r in read_tick_table(spark, root + "/ticks").collect())
     assert got == sorted((float(p), float(v)) for _, p, v in seen)
+    # Compacting again, and a stop before the marks are written, change nothing.
+    for _ in range(2):
+        compact_tick_table(spark, root + "/ticks", dt.date(2024, 1, 3))
+    stray = spark.createDataFrame([("A", 1.0, T0, 1.0)], "symbol string, price double, event_time timestamp, volume double")
+    write_time_partitioned(stray, root + "/ticks/base/generation=99", "event_time")
+    got = sorted((r.price, r.volume) for r in read_tick_table(spark, root + "/ticks").collect())
+    assert got == sorted((float(p), float(v)) for _, p, v in seen)

@@ -399,11 +399,14 @@ class _Cursor:
         return value
 
     def skip(self, rows: np.ndarray, n) -> np.ndarray:
-        """Start positions of ``n`` bytes at the cursors of ``rows``; running past the end is bad."""
-        p = self.pos[rows]
-        over = (n < 0) | (p + n > self.end[rows])
+        """Start positions of ``n`` bytes at the cursors of ``rows``; running past the end is bad.
+
+        A bad cursor stays at its datum's end, so that later reads stay inside the buffer.
+        """
+        p, end = self.pos[rows], self.end[rows]
+        over = (n < 0) | (n > end - p)
         self.bad[rows[over]] = True
-        self.pos[rows] = p + np.maximum(n, 0)
+        self.pos[rows] = np.where(over, end, p + np.where(over, 0, n))
         return p
 
     def count(self, rows: np.ndarray) -> np.ndarray:

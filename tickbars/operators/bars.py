@@ -110,13 +110,6 @@ def upsert_bars(existing: DataFrame, updates: DataFrame, *, broadcast_updates: b
 
 
 # Integrity rules for stored bars, in the order they are checked.
-BAR_RULES = [
-    "null_measure",
-    "low_above_high",
-    "open_or_close_outside",
-    "negative_volume",
-    "unaligned_start",
-]
 
 
 def bar_violations(bars: DataFrame) -> DataFrame:
@@ -194,11 +187,6 @@ def symbols(bars: DataFrame) -> DataFrame:
     return bars.select("symbol").distinct().orderBy(F.col("symbol").asc_nulls_last())
 
 
-def bar_date(bars: DataFrame) -> DataFrame:
-    """Bars with ``bar_date``, the UTC date of the bar start, for date-partitioned tables."""
-    return bars.withColumn("bar_date", utc_date("timestamp"))
-
-
 def reconcile_bars(stored: DataFrame, ticks: DataFrame, *, rel_tol: float = 1e-9) -> DataFrame:
     """Keys where stored bars and bars recomputed from ticks disagree.
 

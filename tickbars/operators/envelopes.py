@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.avro import avro_encode
-from tickbars.operators.joins import small_side, spread_small_input
+from tickbars.operators.joins import spread_small_input
 from tickbars.functions.timecols import millis_to_timestamp
 
 
@@ -50,7 +50,7 @@ def duplicate_envelopes(envelopes: DataFrame) -> DataFrame:
     sig = [F.xxhash64("type", "data").alias("h"), F.coalesce(F.size("data"), F.lit(-1)).alias("n")]
     repeated = envelopes.select(*sig).groupBy("h", "n").count().where(F.col("count") > 1).select("h", "n")
     candidates = envelopes.select("envelope_id", "type", "data", *sig).join(
-        small_side(repeated), on=["h", "n"], how="left_semi"
+        repeated, on=["h", "n"], how="left_semi"
     )
     return (
         candidates.groupBy("type", "data")

@@ -21,6 +21,8 @@ schema, which is exact once the types are known to be right.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,6 @@ from tickbars.operators.joins import spread_small_input
 from tickbars.functions.timecols import millis_to_timestamp
 from tickbars.schemas import ENVELOPE
 
-STATUSES = ["valid", "skipped", "malformed_json", "missing_field", "wrong_type"]
 
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
@@ -77,8 +78,13 @@ def _trade_wrong(x: Column) -> Column:
 
 def parse_frames(frames: DataFrame, raw: str = "raw") -> DataFrame:
     """Frames with ``status``, ``trade_count`` and the typed ``type`` and ``data`` (null unless valid)."""
-    doc = F.try_parse_json(F.col(raw))
-    parsed = spread_small_input(frames).withColumn("_doc", doc).withColumns(
+    # The parser stops after the first value, so text after it would pass. Read as the
+    # first item of an array, the frame is whole only if the closing item follows it.
+    closing = uuid.uuid4().hex
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f',"{closing}"]'))), "$", "array<variant>")
+    parsed = spread_small_input(frames).withColumn("_items", items)
+    whole = (F.size("_items") == 2) & (F.try_variant_get(F.get("_items", F.lit(1)), "$", "string") == closing)
+    parsed = parsed.withColumn("_doc", F.when(whole, F.get("_items", F.lit(0)))).withColumns(
         {
             "_type": F.try_variant_get(F.col("_doc"), "$.type", "variant"),
             "_data": F.try_variant_get(F.col("_doc"), "$.data", "variant"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.avro import avro_decode
 from tickbars.functions.timecols import bucket_start, millis_between, millis_to_timestamp
-from tickbars.operators.joins import small_side, spread_small_input
+from tickbars.operators.joins import spread_small_input
 
 # Arrival order of ticks on the topic: send time, then the log position.
 ARRIVAL_ORDER = ["timestamp", "partition", "offset", "pos"]
@@ -169,7 +169,7 @@ def redelivered_values(records: DataFrame) -> DataFrame:
     repeated_sigs = (
         present.select(*sig).groupBy("h", "n").count().where(F.col("count") > 1).select("h", "n")
     )
-    candidates = present.select("*", *sig).join(small_side(repeated_sigs), on=["h", "n"], how="left_semi")
+    candidates = present.select("*", *sig).join(repeated_sigs, on=["h", "n"], how="left_semi")
     first = F.min(F.struct("timestamp", "partition", "offset"))
     groups = (
         candidates.groupBy("value")

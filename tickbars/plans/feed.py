@@ -47,7 +47,7 @@ def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
         skipped = parsed.where(F.col("status") == "skipped").count()
         spark.createDataFrame([(skipped,)], "skipped_frames long").write.parquet(folder + "/report")
         topic = Topic(path=folder + "/topic")
-        write_topic(as_records(FR.encode_frames(parsed), topic.name, extra=("frame_id",)), topic)
+        write_topic(as_records(FR.encode_frames(parsed), topic.name, partitions=None, extra=("frame_id",)), topic)
     finally:
         parsed.unpersist()
     return spark.read.parquet(topic.path).select("frame_id", "value")
@@ -65,7 +65,7 @@ def frames_to_bars_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         FR.rejected_frames(parsed).write.parquet(folder + "/quarantine")
         topic = Topic(path=folder + "/topic")
-        write_topic(as_records(FR.encode_frames(parsed), topic.name, extra=("frame_id",)), topic)
+        write_topic(as_records(FR.encode_frames(parsed), topic.name, partitions=None, extra=("frame_id",)), topic)
     finally:
         parsed.unpersist()
     records = spark.read.parquet(topic.path)

@@ -37,23 +37,6 @@ TRADES = ArrayType(TRADE)
 # The message wrapper: a message type and an array of trades.
 ENVELOPE = StructType([StructField("type", StringType()), StructField("data", TRADES)])
 
-# The Avro schema of the envelope, as the producer and consumers share it.
-ENVELOPE_AVRO_SCHEMA = """{
-  "type": "record",
-  "name": "TradeMessage",
-  "fields": [
-    {"name": "type", "type": "string"},
-    {"name": "data", "type": {"type": "array", "items": {
-      "type": "record", "name": "Trade", "fields": [
-        {"name": "s", "type": "string"},
-        {"name": "p", "type": "double"},
-        {"name": "t", "type": "long"},
-        {"name": "v", "type": "double"},
-        {"name": "c", "type": ["null", {"type": "array", "items": "string"}], "default": null}
-      ]}}}
-  ]
-}"""
-
 # Topic records in the column layout of Spark's Kafka source.
 RECORD = StructType(
     [
@@ -119,11 +102,3 @@ DECODED = StructType(
 ENCODED = StructType(
     [StructField("value", BinaryType()), StructField("reject_reason", StringType())]
 )
-
-WATCHLIST = StructType(
-    [
-        StructField("symbol", StringType()),
-        StructField("list_name", StringType()),
-        StructField("added_at", TimestampType()),
-    ]
-)

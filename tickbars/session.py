@@ -22,6 +22,8 @@ def configure(spark: SparkSession, *, rocksdb_state: bool = False) -> SparkSessi
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # a frame that repeats a key is still valid JSON; the last value counts
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if rocksdb_state:
         spark.conf.set(
             "spark.sql.streaming.stateStore.providerClass",

@@ -21,11 +21,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table of a data folder, all columns; callers select what they need so scans prune."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def read_ticks(spark: SparkSession, path: str) -> DataFrame:
     """The tick table ``symbol, price, event_time, volume`` at ``path``."""
     return spark.read.parquet(path).select(*TICK_COLUMNS)
@@ -70,6 +65,15 @@ def write_time_partitioned(df: DataFrame, path: str, time_col: str, mode: str =
     )
 
 
+def _last_date_before(end: dt.datetime | dt.date | str) -> dt.date:
+    """The date of the last moment before ``end``, so that midnight does not touch the next date."""
+    if isinstance(end, str):
+        end = dt.datetime.fromisoformat(end)
+    if not isinstance(end, dt.datetime):
+        end = dt.datetime(end.year, end.month, end.day)
+    return as_utc_date(end - dt.timedelta(microseconds=1))
+
+
 def time_slice(
     df: DataFrame,
     time_col: str,
@@ -79,9 +83,11 @@ def time_slice(
 ) -> DataFrame:
     """Rows with ``start <= time_col < end``; either bound may be open.
 
-    With ``date_col`` the matching date range is added as a second predicate so
-    a date-partitioned scan reads only the dates the slice touches.
+    If the table has a date column, its matching range is added as a second
+    predicate so a date-partitioned scan reads only the dates the slice touches.
     """
+    if date_col is None and DATE_COLUMN in df.columns:
+        date_col = DATE_COLUMN
     cond = F.lit(True)
     if start is not None:
         cond = cond & (F.col(time_col) >= as_timestamp(start))
@@ -90,7 +96,7 @@ def time_slice(
     if end is not None:
         cond = cond & (F.col(time_col) < as_timestamp(end))
         if date_col:
-            cond = cond & (F.col(date_col) <= F.lit(as_utc_date(end)))
+            cond = cond & (F.col(date_col) <= F.lit(_last_date_before(end)))
     return df.where(cond)
 
 
@@ -137,11 +143,6 @@ def upsert_bar_table(spark: SparkSession, path: str, updates: DataFrame) -> int:
         updates.unpersist()
 
 
-def init_bar_table(spark: SparkSession, bars: DataFrame, path: str) -> None:
-    """Create a date-partitioned bar table at ``path`` from ``bars``, one row per key."""
-    write_time_partitioned(bars.select(*BAR_COLUMNS), path, "timestamp")
-
-
 # ------------------------------------------------------------------ bar table kept as base + revisions
 #
 # A stream revises bars every micro-batch. Rewriting the touched dates on each
@@ -225,9 +226,14 @@ _BAR_DDL = "symbol string, open double, high double, low double, close double, v
 #
 # The tick job appends each micro-batch under ``batches/`` (split by date and
 # batch id). Compaction rewrites closed dates into the date-partitioned
-# ``base/``, sorted by symbol and time, and records per date the last batch it
-# folded under ``compacted/``; readers take the base plus the batches not yet
-# folded. Nothing is deleted.
+# ``base/``, sorted by symbol and time, each time as a new generation. Only then
+# does one write under ``compacted/`` name, per date, the generation to read and
+# the last batch it holds; readers take those plus the batches not yet folded.
+# An interrupted compaction leaves a generation that nothing names. Nothing is
+# deleted.
+
+
+_GENERATION = "generation"
 
 
 def tick_batches_path(path: str) -> str:
@@ -236,12 +242,22 @@ def tick_batches_path(path: str) -> str:
 
 
 def _folded(spark: SparkSession, path: str) -> DataFrame | None:
-    from tickbars.streaming.sinks import read_batches
+    from tickbars.streaming.sinks import BATCH_COLUMN, read_batches
 
     marks = read_batches(spark, f"{path}/compacted")
     if marks is None:
         return None
-    return marks.groupBy(DATE_COLUMN).agg(F.max("through").alias("through"))
+    return marks.groupBy(DATE_COLUMN).agg(
+        F.max_by("through", BATCH_COLUMN).alias("through"), F.max(BATCH_COLUMN).alias(_GENERATION)
+    )
+
+
+def _current_base(spark: SparkSession, path: str, folded: DataFrame | None) -> DataFrame | None:
+    """The base rows of each date's named generation."""
+    from tickbars.streaming.sinks import read_batches
+
+    base = read_batches(spark, f"{path}/base") if folded is not None else None
+    return None if base is None else base.join(folded, [DATE_COLUMN, _GENERATION], "left_semi")
 
 
 def read_tick_table(spark: SparkSession, path: str, dates: list | None = None) -> DataFrame:
@@ -251,12 +267,12 @@ def read_tick_table(spark: SparkSession, path: str, dates: list | None = None) -
 
     cols = [*TICK_COLUMNS, DATE_COLUMN]
     batches = read_batches(spark, tick_batches_path(path))
-    base = read_batches(spark, f"{path}/base")
+    folded = _folded(spark, path)
+    base = _current_base(spark, path, folded)
     parts = []
     if batches is not None:
-        folded = _folded(spark, path)
         if folded is not None:
-            batches = batches.join(small_side(folded), DATE_COLUMN, "left").where(
+            batches = batches.join(small_side(folded.drop(_GENERATION)), DATE_COLUMN, "left").where(
                 F.col("through").isNull() | (F.col(BATCH_COLUMN) > F.col("through"))
             )
         parts.append(batches.select(*cols))
@@ -301,12 +317,13 @@ def compact_tick_table(spark: SparkSession, path: str, before) -> int:
         merged_batches = merged_batches.join(folded, DATE_COLUMN, "left").where(
             F.col("through").isNull() | (F.col(BATCH_COLUMN) > F.col("through"))
         )
-    base = read_batches(spark, f"{path}/base")
+    base = _current_base(spark, path, folded)
     merged = merged_batches.select(*TICK_COLUMNS)
     if base is not None:
         merged = merged.unionByName(base.where(F.col(DATE_COLUMN).isin(dates)).select(*TICK_COLUMNS))
     merged = merged.checkpoint(eager=True)
-    write_time_partitioned(merged, f"{path}/base", "event_time")
+    generation = 0 if folded is None else folded.agg(F.max(_GENERATION)).first()[0] + 1
+    write_time_partitioned(merged, f"{path}/base/{_GENERATION}={generation}", "event_time")
     marks = spark.createDataFrame([(r[DATE_COLUMN], int(r["through"])) for r in todo], f"{DATE_COLUMN} date, through long")
-    write_batch(marks, f"{path}/compacted", int(newest))
+    write_batch(marks.coalesce(1), f"{path}/compacted", generation)
     return len(dates)
