@@ -27,7 +27,7 @@ def _shared(keys: DataFrame, *by: str) -> DataFrame:
 
 def hashed_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, text_sha256)`` of the rows that share length and prefix hash with another row."""
-    text = normalised(F.col(text_col))
+    docs, text = docs.select(id_col, text_col), normalised(F.col(text_col))
     length, prefix = F.length(text), F.xxhash64(F.substring(text, 1, PREFIX_CHARS))
     keys = written(docs.select(length.alias("length"), prefix.alias("prefix")), "exact-keys")
     same_length = keys.join(_shared(keys, "length"), "length", "left_semi")

@@ -110,12 +110,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn(labelled: DataFrame) -> LanguageModel:
-    """Fit the model to ``(doc_id, text, lang)``, at most about ``ROWS_PER_LANGUAGE`` rows of each language."""
+    """Fit the model to ``(doc_id, text, lang)``, at most about ``ROWS_PER_LANGUAGE`` rows of each language.
+
+    The model has a column for each language, so their number must be moderate;
+    the table of their row counts is as small and is broadcast.
+    """
     labelled = labelled.filter("text IS NOT NULL AND lang IS NOT NULL")
     sizes = labelled.groupBy("lang").count()
     share = F.least(F.lit(1.0), F.lit(ROWS_PER_LANGUAGE) / F.col("count"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    sample = labelled.join(sizes.select("lang", share.alias("share")), "lang").filter(draw < F.col("share"))
+    sample = labelled.join(F.broadcast(sizes.select("lang", share.alias("share"))), "lang").filter(draw < F.col("share"))
     counted = sample.select("text", "lang").mapInArrow(_count, "lang string, feature bigint, total bigint")
     counts = counted.groupBy("lang", "feature").agg(F.sum("total").alias("total")).toPandas()
     languages = sorted(set(counts["lang"]))

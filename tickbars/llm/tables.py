@@ -22,6 +22,14 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as keep it apart from the columns of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def _bit(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
 
@@ -43,15 +51,16 @@ def flag_possible(df: DataFrame, key: Column, bitmap: DataFrame, name: str) -> D
     The more keys the filter holds, the more rows are flagged needlessly; callers
     must check flagged rows exactly.
     """
-    bit = F.col("_bit") % _CHUNK_BITS
-    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    mask = F.pow(F.lit(2), bit % 8).cast("int")
+    bit, chunk, bits = (unused(df, helper) for helper in ("_bit", "_chunk", "_bits"))
+    place = F.col(bit) % _CHUNK_BITS
+    byte = F.conv(F.hex(F.substring(bits, (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    mask = F.pow(F.lit(2), place % 8).cast("int")
     return (
-        df.withColumn("_bit", _bit(key))
-        .withColumn("_chunk", (F.col("_bit") / _CHUNK_BITS).cast("int"))
-        .join(F.broadcast(bitmap), "_chunk", "left")
+        df.withColumn(bit, _bit(key))
+        .withColumn(chunk, (F.col(bit) / _CHUNK_BITS).cast("int"))
+        .join(F.broadcast(bitmap.toDF(chunk, bits)), chunk, "left")
         .withColumn(name, F.coalesce(byte, F.lit(0)).bitwiseAND(mask) != 0)
-        .drop("_bit", "_chunk", "_bits")
+        .drop(bit, chunk, bits)
     )
 
 
@@ -61,7 +70,8 @@ def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") ->
     Whole rows are shuffled only where the bounded filter cannot clear them.
     """
     dropped = written(dropped.select(id_col), "dropped-ids")
-    flagged = flag_possible(docs, F.col(id_col), key_filter(dropped), "_maybe")
-    clear = flagged.filter(~F.col("_maybe")).drop("_maybe")
-    rest = flagged.filter("_maybe").drop("_maybe").join(dropped, id_col, "left_anti")
-    return clear.unionByName(rest.select(clear.columns))
+    maybe = unused(docs, "_maybe")
+    flagged = flag_possible(docs, F.col(id_col), key_filter(dropped), maybe)
+    clear = flagged.filter(~F.col(maybe)).drop(maybe)
+    rest = flagged.filter(maybe).drop(maybe).join(dropped, id_col, "left_anti")
+    return clear.select(docs.columns).unionByName(rest.select(docs.columns))
