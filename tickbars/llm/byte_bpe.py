@@ -210,9 +210,10 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", tex
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for batch in batches:
-            for part in w.slices(batch, "text"):
+            for part in w.slices(batch, "text", w.SLICE_BYTES // 4):
                 ids = codec.encode(part.column("text").fill_null("").to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
+        codec.encode.forget()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(task, "doc_id bigint, token_ids binary")

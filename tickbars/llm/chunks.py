@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-_MOST_CACHED = 700_000
+_MOST_CACHED = 400_000
 _LONGEST_CACHED = 64
 _BEFORE_WORD = re.compile(r"(?= \S)")
 _MARKS = ",.;:!?"
@@ -29,6 +29,10 @@ class ChunkEncoder:
         self._marks = dict(zip(_MARKS, encode(list(_MARKS)), strict=True))
         self._words: dict[str, bytes] = {}  # chunks that follow a space, without it
 
+    def forget(self) -> None:
+        """Free the cache, so that an idle worker does not hold it."""
+        self._words.clear()
+
     def parts(self, texts: list[str]) -> list[list[bytes]]:
         """The encoded chunks of every text, in order."""
         if len(self._words) > _MOST_CACHED:

@@ -167,6 +167,7 @@ def write_token_files(
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(texts), strict=True):
                     writer.add(doc_id, ids + end)
                     count, total = count + 1, total + len(ids) // 4 + 1
+        encode.forget()
         if writer is not None:
             writer.close()
             out.close()
