@@ -59,3 +59,18 @@ def assert_same(actual_rows, expected_rows, digits: int = 12) -> None:
             f"{sum(a.values())} rows vs {sum(e.values())} expected\n"
             f"unexpected: {extra}\nmissing: {missing}"
         )
+
+
+def assert_same_choices(actual_rows, expected_rows, columns: tuple[int, ...], digits: int = 12) -> None:
+    """Rows are the same, where ``columns`` of the expected rows list the values that are right (null: none)."""
+
+    def rest(row):
+        return tuple(_norm(v, digits) for at, v in enumerate(row) if at not in columns)
+
+    expected = {rest(row): row for row in expected_rows}
+    assert len(expected) == len(expected_rows)
+    assert Counter(map(rest, actual_rows)) == Counter(expected.keys())
+    for row in actual_rows:
+        for at in columns:
+            right = expected[rest(row)][at]
+            assert _norm(row[at], digits) in ([None] if right is None else _norm(right, digits)), row

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.compare import assert_same, duck, spark_rows
+from tests.compare import assert_same, assert_same_choices, duck, spark_rows
 from tickbars.plans import dashboard, envelopes, history
 
 CASES = {
@@ -26,6 +26,9 @@ CASES = {
     "top_symbols_by_volume_daily": (history.top_symbols_by_volume_daily, history.TOP_SYMBOLS_BY_VOLUME_DAILY_SQL),
     "tick_duplicate_audit": (history.tick_duplicate_audit, history.TICK_DUPLICATE_AUDIT_SQL),
     "tick_null_quarantine": (history.tick_null_quarantine, history.TICK_NULL_QUARANTINE_SQL),
+    "realized_volatility_daily": (history.realized_volatility_daily, history.REALIZED_VOLATILITY_DAILY_SQL),
+    "rolling_24h_ticker": (history.rolling_24h_ticker, history.ROLLING_24H_TICKER_SQL),
+    "tick_move_from_last_bar": (history.tick_move_from_last_bar, history.TICK_MOVE_FROM_LAST_BAR_SQL),
     "last_price_panel": (dashboard.last_price_panel, dashboard.LAST_PRICE_PANEL_SQL),
     "volatility_panel": (dashboard.volatility_panel, dashboard.VOLATILITY_PANEL_SQL),
     "volatility_panel_hour": (
@@ -46,6 +49,11 @@ CASES = {
 
 ORDERED = {"symbol_list_panel", "volatility_panel", "volatility_panel_hour"}
 
+# columns of which the SQL lists every right value
+CHOICES = {
+    "ohlcv_1m": (2, 5), "ohlcv_1h": (2, 5), "ohlcv_1d": (2, 5), "last_price_panel": (1,), "last_price_all_symbols": (2,),
+}
+
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
@@ -54,6 +62,9 @@ def test_matches_sql(spark, request, folder, name):
     job, sql = CASES[name]
     actual = spark_rows(job(spark, data_dir))
     expected = duck(data_dir).execute(sql).fetchall()
+    if name in CHOICES:
+        assert_same_choices(actual, expected, CHOICES[name])
+        return
     assert_same(actual, expected)
     if name in ORDERED:
         assert [r[0] for r in actual] == [r[0] for r in expected]

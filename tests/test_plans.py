@@ -7,7 +7,8 @@ import datetime as dt
 import contextlib
 import io
 
-from tickbars.sources.tables import DATE_COLUMN, time_slice
+from tickbars.operators.ticks import price_range
+from tickbars.sources.tables import DATE_COLUMN, read_ticks, time_slice, write_time_partitioned
 from tickbars.sources.topics import as_records
 from tickbars.plans import dashboard, history
 
@@ -75,3 +76,21 @@ def test_slice_that_ends_at_midnight_reads_no_further_date(spark):
 def test_frames_are_published_from_every_task(spark):
     values = spark.range(100, numPartitions=4).selectExpr("cast(cast(id as string) as binary) AS value")
     assert as_records(values, "trades", partitions=None).rdd.getNumPartitions() == 4
+
+
+def test_any_tied_price_keeps_aggregation_hash_based(spark, sf001):
+    jobs = (
+        history.ohlcv_1m, history.ohlcv_1h, history.ohlcv_1d, history.last_price_all_symbols, dashboard.last_price_panel
+    )
+    for job in jobs:
+        plan = _plan(job(spark, sf001))
+        assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_trailing_range_reads_only_its_dates(spark, sf001, tmp_path):
+    ticks = history._ticks(spark, sf001)
+    write_time_partitioned(ticks, str(tmp_path / "ticks"), "event_time")
+    got = price_range(read_ticks(spark, str(tmp_path / "ticks")), "2026-03-09 00:10:00", "1 hour")
+    filters = _plan(got).split("PartitionFilters: [")[1].split("]")[0]
+    assert ">= 2026-03-08" in filters and "<= 2026-03-09" in filters
+    assert got.collect() == price_range(ticks, "2026-03-09 00:10:00", "1 hour").collect()

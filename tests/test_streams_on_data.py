@@ -113,3 +113,11 @@ def test_bar_job_reads_the_decoded_table(spark, sf001, records):
     q.awaitTermination()
     want = B.in_table_order(B.ohlcv(TP.topic_ticks(records), "1 minute", ["event_time", "partition", "offset", "pos"]))
     assert_same(spark_rows(read_bar_log(spark, root + "/bars")), spark_rows(want))
+
+
+def test_one_decoding_feeds_ticks_and_bars(spark, sf001, records):
+    got = streams.single_decode_ingest_stream(spark, sf001)
+    ticks = TP.topic_ticks(records)
+    bars = B.in_table_order(B.ohlcv(ticks, "1 minute", ["event_time", "partition", "offset", "pos"]))
+    assert_same(spark_rows(got.drop("ticks")), spark_rows(bars), digits=9)
+    assert got.agg({"ticks": "sum"}).first()[0] == ticks.count()

@@ -253,3 +253,43 @@ def reconcile_bars(stored: DataFrame, ticks: DataFrame, *, rel_tol: float = 1e-9
         .when(differs, "differs")
     )
     return j.select("timestamp", "symbol", status.alias("status")).where(F.col("status").isNotNull())
+
+
+def realized_volatility(bars: DataFrame) -> DataFrame:
+    """Per symbol and UTC day: the number of returns between successive closes, and their root sum of squares.
+
+    Returns are logarithmic and never span two days. Bars without a positive
+    close are left out, and so is a day with fewer than two others.
+    """
+    day = Window.partitionBy("symbol", "day").orderBy("timestamp")
+    closes = bars.where(F.col("close") > 0).select("symbol", utc_date("timestamp").alias("day"), "timestamp", "close")
+    moves = closes.withColumn("move", F.log(F.col("close") / F.lag("close").over(day)))
+    return (
+        moves.where(F.col("move").isNotNull())
+        .groupBy("symbol", "day")
+        .agg(F.count("move").alias("returns"), F.sqrt(F.sum(F.col("move") * F.col("move"))).alias("realized_vol"))
+    )
+
+
+def day_ticker(bars: DataFrame) -> DataFrame:
+    """Each symbol's last price, change, high, low and volume over the 24 hours up to the newest bar's end.
+
+    The change is in percent of the last close before those hours, however old.
+    Symbols without a bar in them give no row; a value that no bar provides is null.
+    """
+    newest = bars.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    start = F.timestamp_micros(F.lit(newest).cast("long") + F.lit(interval_micros("1 minute") - interval_micros("1 day")))
+    recent = F.col("timestamp") >= start
+    closed = F.col("close").isNotNull()
+    totals = bars.groupBy("symbol").agg(
+        F.max_by("close", F.when(closed & recent, F.col("timestamp"))).alias("last_price"),
+        F.max_by("close", F.when(closed & ~recent, F.col("timestamp"))).alias("prior_price"),
+        F.max(F.when(recent, F.col("high"))).alias("high"),
+        F.min(F.when(recent, F.col("low"))).alias("low"),
+        F.sum(F.when(recent, F.col("volume"))).alias("volume"),
+        F.max("timestamp").alias("timestamp"),
+    )
+    change = 100 * (F.col("last_price") - F.col("prior_price")) / F.nullif(F.col("prior_price"), F.lit(0.0))
+    return totals.where(recent).select(
+        "symbol", "last_price", "prior_price", change.alias("change_pct"), "high", "low", "volume"
+    )

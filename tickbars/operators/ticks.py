@@ -4,18 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.functions.timecols import as_timestamp, interval_micros, utc_date
+from tickbars.functions.timecols import as_timestamp, bucket_start, interval_micros, utc_date
 from tickbars.operators.joins import small_side
-from tickbars.schemas import TICK_COLUMNS
-
-
-def _latest_key() -> Column:
-    # Newest event time; among equal times a non-null price before a null one, then the
-    # highest price, so ties resolve the same way on every run and partitioning.
-    return F.struct("event_time", F.col("price").isNotNull(), "price")
+from tickbars.schemas import DATE_COLUMN, TICK_COLUMNS
 
 
 def last_price(ticks: DataFrame, symbol: str | None = None) -> DataFrame:
@@ -29,12 +23,16 @@ def last_price(ticks: DataFrame, symbol: str | None = None) -> DataFrame:
 
 
 def last_price_with_time(ticks: DataFrame, symbol: str | None = None) -> DataFrame:
-    """``(symbol, event_time, price)`` of each symbol's newest tick by event time."""
+    """``(symbol, event_time, price)`` of each symbol's newest tick by event time.
+
+    Among ticks that share the newest time, any one gives the price: ordering by
+    the time alone keeps the aggregation hash-based.
+    """
     src = ticks.where(F.col("symbol") == F.lit(symbol)) if symbol is not None else ticks
     return (
         src.where(F.col("symbol").isNotNull())
         .groupBy("symbol")
-        .agg(F.max("event_time").alias("event_time"), F.max_by("price", _latest_key()).alias("price"))
+        .agg(F.max("event_time").alias("event_time"), F.max_by("price", "event_time").alias("price"))
     )
 
 
@@ -48,9 +46,12 @@ def price_range(
     ``as_of=None`` uses the current time, as a live dashboard does. A single
     price gives 0 and all-null prices give null; a null symbol is its own row.
     Rows are ordered by the range descending with nulls first, then by symbol.
+    Of a date-partitioned table only the dates of the interval are read.
     """
     end = F.current_timestamp() if as_of is None else as_timestamp(as_of)
     start = F.timestamp_micros(F.unix_micros(end) - F.lit(interval_micros(lookback)))
+    if DATE_COLUMN in ticks.columns:
+        ticks = ticks.where(F.col(DATE_COLUMN).between(utc_date(start), utc_date(end)))
     return (
         ticks.where((F.col("event_time") > start) & (F.col("event_time") <= end))
         .groupBy("symbol")
@@ -194,3 +195,44 @@ def tag_unusable_ticks(ticks: DataFrame) -> DataFrame:
         .when(F.col("volume").isNull(), "null_volume")
     )
     return ticks.select(*TICK_COLUMNS, reason.alias("reason"))
+
+
+def move_from_last_bar(ticks: DataFrame, bars: DataFrame) -> DataFrame:
+    """Every tick beside its symbol's last finished one-minute bar, and the move since that bar's close.
+
+    A bar counts from the end of its minute and only with a close. Ticks and bars
+    meet per symbol and hour, so a busy symbol is spread over many tasks; each
+    hour also gets the last bar of the hours before it, however old. Without
+    such a bar, ``bar_time``, ``last_close`` and ``move`` are null.
+    """
+    bar = ["bar_time", "last_close"]
+    finished = bars.where(F.col("close").isNotNull() & F.col("symbol").isNotNull()).select(
+        "symbol",
+        F.timestamp_micros(F.unix_micros("timestamp") + F.lit(interval_micros("1 minute"))).alias("at"),
+        F.col("timestamp").alias("bar_time"),
+        F.col("close").alias("last_close"),
+    )
+    finished = finished.withColumn("hour", bucket_start("at", "1 hour"))
+    placed = ticks.select(*TICK_COLUMNS, bucket_start("event_time", "1 hour").alias("hour"))
+
+    hour_end = finished.groupBy("symbol", "hour").agg(
+        F.max("bar_time").alias("bar_time"), F.max_by("last_close", "bar_time").alias("last_close")
+    )
+    hours = placed.where(F.col("symbol").isNotNull()).select("symbol", "hour").distinct().join(
+        hour_end, ["symbol", "hour"], "full"
+    )
+    before = Window.partitionBy("symbol").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select(
+        "symbol", "hour", F.col("hour").alias("at"), *[F.last(c, ignorenulls=True).over(before).alias(c) for c in bar]
+    ).where(F.col("bar_time").isNotNull())
+
+    # at one moment the carried bar comes first, then a bar that ends there, then the ticks
+    rows = (
+        placed.withColumns({"at": F.col("event_time"), "step": F.lit(2)})
+        .unionByName(finished.withColumn("step", F.lit(1)), allowMissingColumns=True)
+        .unionByName(carried.withColumn("step", F.lit(0)), allowMissingColumns=True)
+    )
+    so_far = Window.partitionBy("symbol", "hour").orderBy("at", "step").rowsBetween(Window.unboundedPreceding, 0)
+    beside = rows.select(*TICK_COLUMNS, "step", *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in bar])
+    move = F.col("price") / F.nullif(F.col("last_close"), F.lit(0.0)) - 1
+    return beside.where(F.col("step") == 2).select(*TICK_COLUMNS, *bar, move.alias("move"))

@@ -29,11 +29,11 @@ def last_price_panel(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_S
     return T.last_price(_ticks(spark, data_dir), symbol)
 
 
+# price lists every price at the newest time
 LAST_PRICE_PANEL_SQL = """
-SELECT symbol, arg_max_null(price, (event_time, price IS NOT NULL, price)) AS price
-FROM tick_history
-WHERE symbol = 'KESTREL:BTXUSD'
-GROUP BY symbol
+SELECT symbol, list(price) AS price
+FROM (SELECT *, max(event_time) OVER () AS newest FROM tick_history WHERE symbol = 'KESTREL:BTXUSD')
+WHERE event_time = newest GROUP BY symbol
 """
 
 

@@ -1,9 +1,8 @@
 """Batch jobs over the stored tick and bar tables.
 
-Bars recomputed from stored ticks break ties between equal event times by
-price (lowest first), since stored rows carry no arrival order; any price at
-the first or last time is a correct open or close, and the tie-break makes the
-choice the same on every run and partitioning.
+Stored rows carry no arrival order, so any price at a bar's first or last time
+is a correct open or close. Bars that are written to a table break such ties by
+price, so that writing them again leaves the same table.
 """
 
 from __future__ import annotations
@@ -45,20 +44,29 @@ def _watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ bars from ticks
 
+# open and close list every price that is right: those at the window's first and last time
 _OHLCV_SQL = """
-SELECT make_timestamptz((epoch_us(event_time) // {w}) * {w}) AS "timestamp", symbol,
-       arg_min(price, (event_time, price)) FILTER (WHERE price IS NOT NULL) AS open,
+WITH placed AS (
+  SELECT make_timestamptz((epoch_us(event_time) // {w}) * {w}) AS "timestamp", symbol, price, volume, event_time
+  FROM tick_history
+), timed AS (
+  SELECT *, min(event_time) FILTER (WHERE price IS NOT NULL) OVER bar AS first_time,
+         max(event_time) FILTER (WHERE price IS NOT NULL) OVER bar AS last_time
+  FROM placed WINDOW bar AS (PARTITION BY "timestamp", symbol)
+)
+SELECT "timestamp", symbol,
+       list(price) FILTER (WHERE price IS NOT NULL AND event_time = first_time) AS open,
        max(price) AS high, min(price) AS low,
-       arg_max(price, (event_time, price)) FILTER (WHERE price IS NOT NULL) AS close,
+       list(price) FILTER (WHERE price IS NOT NULL AND event_time = last_time) AS close,
        sum(volume) AS volume
-FROM tick_history
+FROM timed
 GROUP BY 1, 2
 """
 
 
 def ohlcv_1m(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute OHLCV bars per symbol over the whole tick history (a null symbol is its own group)."""
-    return B.ohlcv(_ticks_for_bars(spark, data_dir), "1 minute")
+    return B.ohlcv(_ticks(spark, data_dir), "1 minute", any_tie=True)
 
 
 OHLCV_1M_SQL = _OHLCV_SQL.format(w=60_000_000)
@@ -66,7 +74,7 @@ OHLCV_1M_SQL = _OHLCV_SQL.format(w=60_000_000)
 
 def ohlcv_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hour OHLCV bars per symbol over the tick history."""
-    return B.ohlcv(_ticks_for_bars(spark, data_dir), "1 hour")
+    return B.ohlcv(_ticks(spark, data_dir), "1 hour", any_tie=True)
 
 
 OHLCV_1H_SQL = _OHLCV_SQL.format(w=3_600_000_000)
@@ -74,7 +82,7 @@ OHLCV_1H_SQL = _OHLCV_SQL.format(w=3_600_000_000)
 
 def ohlcv_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily OHLCV bars per symbol, days in UTC."""
-    return B.ohlcv(_ticks_for_bars(spark, data_dir), "1 day")
+    return B.ohlcv(_ticks(spark, data_dir), "1 day", any_tie=True)
 
 
 OHLCV_1D_SQL = _OHLCV_SQL.format(w=86_400_000_000)
@@ -209,6 +217,43 @@ QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY "timestamp" DESC) = 1
 """
 
 
+def realized_volatility_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each symbol's price moved along the way on each UTC day, which a high-low range hides."""
+    return B.realized_volatility(_bars(spark, data_dir))
+
+
+REALIZED_VOLATILITY_DAILY_SQL = """
+WITH moves AS (
+  SELECT symbol, ("timestamp" AT TIME ZONE 'UTC')::DATE AS day,
+         ln(close / lag(close) OVER (PARTITION BY symbol, ("timestamp" AT TIME ZONE 'UTC')::DATE ORDER BY "timestamp")) AS move
+  FROM bar_history WHERE close > 0
+)
+SELECT symbol, day, count(*) AS returns, sqrt(sum(move * move)) AS realized_vol
+FROM moves WHERE move IS NOT NULL GROUP BY symbol, day
+"""
+
+
+def rolling_24h_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market overview: last price, change against 24 hours earlier, and 24-hour high, low and volume."""
+    return B.day_ticker(_bars(spark, data_dir))
+
+
+ROLLING_24H_TICKER_SQL = """
+WITH b AS (
+  SELECT *, "timestamp" >= (SELECT max("timestamp") FROM bar_history) + INTERVAL 1 MINUTE - INTERVAL 24 HOUR AS recent
+  FROM bar_history
+), t AS (
+  SELECT symbol, arg_max(close, "timestamp") FILTER (WHERE recent AND close IS NOT NULL) AS last_price,
+         arg_max(close, "timestamp") FILTER (WHERE NOT recent AND close IS NOT NULL) AS prior_price,
+         max(high) FILTER (WHERE recent) AS high, min(low) FILTER (WHERE recent) AS low,
+         sum(volume) FILTER (WHERE recent) AS volume
+  FROM b GROUP BY symbol HAVING bool_or(recent)
+)
+SELECT symbol, last_price, prior_price, 100 * (last_price - prior_price) / nullif(prior_price, 0) AS change_pct,
+       high, low, volume FROM t
+"""
+
+
 # ------------------------------------------------------------------ stored ticks
 
 
@@ -217,9 +262,26 @@ def last_price_all_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.last_price_with_time(_ticks(spark, data_dir))
 
 
+# price lists every price at the newest time
 LAST_PRICE_ALL_SYMBOLS_SQL = """
-SELECT symbol, max(event_time) AS event_time, arg_max_null(price, (event_time, price IS NOT NULL, price)) AS price
-FROM tick_history WHERE symbol IS NOT NULL GROUP BY symbol
+SELECT symbol, event_time, list(price) AS price
+FROM (SELECT *, max(event_time) OVER (PARTITION BY symbol) AS newest FROM tick_history WHERE symbol IS NOT NULL)
+WHERE event_time = newest GROUP BY symbol, event_time
+"""
+
+
+def tick_move_from_last_bar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored tick against its symbol's last finished bar, to spot bad prints and sudden jumps."""
+    return T.move_from_last_bar(_ticks(spark, data_dir), _bars(spark, data_dir))
+
+
+TICK_MOVE_FROM_LAST_BAR_SQL = """
+SELECT t.symbol, t.price, t.event_time, t.volume, b.bar_time, b.last_close,
+       t.price / nullif(b.last_close, 0) - 1 AS move
+FROM tick_history t ASOF LEFT JOIN (
+  SELECT symbol, "timestamp" AS bar_time, "timestamp" + INTERVAL 1 MINUTE AS finished, close AS last_close
+  FROM bar_history WHERE close IS NOT NULL
+) b ON t.symbol = b.symbol AND t.event_time >= b.finished
 """
 
 

@@ -9,7 +9,9 @@ repeating anything. The result is the job's output table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickbars.functions.timecols import bucket_start
 from tickbars.schemas import BAR_COLUMNS, FRAME, TICK_COLUMNS
 from tickbars.session import run_folder
 from tickbars.sources.tables import init_bar_log, read_bar_log, read_bars, read_tick_table, table_path
@@ -42,7 +44,7 @@ def topic_to_tick_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             read_topic_stream(spark, _topic(data_dir)), f + "/ticks", f + "/quarantine", f + "/checkpoint", CATCH_UP
         )
     )
-    return read_tick_table(spark, f + "/ticks")
+    return read_tick_table(spark, f + "/ticks").select(*TICK_COLUMNS)
 
 
 def topic_to_bar_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +94,32 @@ def stream_decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f + "/quarantine").select("partition", "offset", "timestamp", "value")
 
 
+def single_decode_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the tick table and the bar table from one pass over the topic, each record decoded once.
+
+    One stream decodes the topic into the decoded-records table; the tick, bar
+    and quarantine streams read that. The result sets every bar beside the
+    number of its stored ticks; a key that only one of the tables has shows nulls.
+    """
+    f = run_folder(spark, "single_decode_ingest_stream")
+    _run_twice(
+        lambda: jobs.start_decode_job(read_topic_stream(spark, _topic(data_dir)), f + "/decoded", f + "/ck_decode", CATCH_UP)
+    )
+    decoded = jobs.read_decoded_stream(spark, f + "/decoded")
+    _run_twice(lambda: jobs.start_quarantine_job(decoded, f + "/quarantine", f + "/ck_quarantine", CATCH_UP))
+    _run_twice(
+        lambda: jobs.start_tick_job(decoded, f + "/ticks", None, f + "/ck_ticks", CATCH_UP, from_decoded=True)
+    )
+    _run_twice(
+        lambda: jobs.start_bar_job(
+            decoded, f + "/bars", f + "/report", f + "/ck_bars", trigger=CATCH_UP, from_decoded=True
+        )
+    )
+    ticks = read_tick_table(spark, f + "/ticks").groupBy("symbol", bucket_start("event_time", "1 minute").alias("timestamp"))
+    counts = ticks.agg(F.count(F.lit(1)).alias("ticks"))
+    return read_bar_log(spark, f + "/bars").join(counts, ["timestamp", "symbol"], "full").select(*BAR_COLUMNS, "ticks")
+
+
 def stream_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of each symbol's latest price by event time, kept as the topic streams in."""
     f = run_folder(spark, "stream_last_price")

@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.timecols import as_timestamp, as_utc_date, utc_date
 from tickbars.operators.bars import upsert_bars
-from tickbars.schemas import BAR_COLUMNS, TICK_COLUMNS
-
-# Partition column of the date-partitioned tables: the UTC date of their time column.
-DATE_COLUMN = "utc_date"
+from tickbars.schemas import BAR_COLUMNS, DATE_COLUMN, TICK_COLUMNS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,8 +19,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_ticks(spark: SparkSession, path: str) -> DataFrame:
-    """The tick table ``symbol, price, event_time, volume`` at ``path``."""
-    return spark.read.parquet(path).select(*TICK_COLUMNS)
+    """The tick table ``symbol, price, event_time, volume`` at ``path``.
+
+    A date-partitioned table keeps its date column, on which time filters prune.
+    """
+    ticks = spark.read.parquet(path)
+    return ticks.select(*TICK_COLUMNS, *[c for c in (DATE_COLUMN,) if c in ticks.columns])
 
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
@@ -261,7 +262,10 @@ def _current_base(spark: SparkSession, path: str, folded: DataFrame | None) -> D
 
 
 def read_tick_table(spark: SparkSession, path: str, dates: list | None = None) -> DataFrame:
-    """All ticks of a tick table: the compacted base plus every batch not yet folded into it."""
+    """All ticks of a tick table: the compacted base plus every batch not yet folded into it.
+
+    The ticks carry their date column, so a time filter on it prunes both parts.
+    """
     from tickbars.operators.joins import small_side
     from tickbars.streaming.sinks import BATCH_COLUMN, read_batches
 
@@ -279,11 +283,11 @@ def read_tick_table(spark: SparkSession, path: str, dates: list | None = None) -
     if base is not None:
         parts.append(base.select(*cols))
     if not parts:
-        return spark.createDataFrame([], "symbol string, price double, event_time timestamp, volume double")
+        return spark.createDataFrame([], f"symbol string, price double, event_time timestamp, volume double, {DATE_COLUMN} date")
     out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     if dates is not None:
         out = out.where(F.col(DATE_COLUMN).isin(dates))
-    return out.select(*TICK_COLUMNS)
+    return out
 
 
 def compact_tick_table(spark: SparkSession, path: str, before) -> int:

@@ -21,7 +21,7 @@ from tickbars.operators import frames as FR
 from tickbars.operators.topic import corrupt_records, decode_records, ticks_of_decoded, topic_ticks
 from tickbars.schemas import BAR_COLUMNS, TICK_COLUMNS
 from tickbars.sources.tables import DATE_COLUMN, append_bar_revisions, tick_batches_path
-from tickbars.sources.topics import as_records
+from tickbars.sources.topics import Topic, as_records, write_topic
 from tickbars.streaming.sinks import read_batches, write_batch, write_version
 
 log = logging.getLogger(__name__)
@@ -52,9 +52,10 @@ def _ticks(source: DataFrame, from_decoded: bool) -> DataFrame:
 def start_tick_job(
     records: DataFrame,
     tick_table: str,
-    quarantine: str,
+    quarantine: str | None,
     checkpoint: str,
     trigger: dict | None = None,
+    from_decoded: bool = False,
 ) -> StreamingQuery:
     """Decode records, flatten their trades and append them to a tick table split by event date.
 
@@ -65,21 +66,30 @@ def start_tick_job(
     Records that do not decode go, with their bytes, to ``quarantine``; null
     values give no ticks. Nothing is filtered, deduplicated or dropped for
     lateness. Each micro-batch writes its own ``batch_id`` folders, so a
-    retried batch replaces its first attempt instead of appending twice.
+    retried batch replaces its first attempt instead of appending twice. With
+    ``from_decoded`` the source is the decoded-records table, whose own
+    quarantine job diverts what did not decode, and ``quarantine`` is not used.
     """
+
+    def append(ticks: DataFrame, batch_id: int) -> None:
+        dated = ticks.select(*TICK_COLUMNS).withColumn(DATE_COLUMN, utc_date("event_time"))
+        write_batch(dated, tick_batches_path(tick_table), batch_id, (DATE_COLUMN,))
+
+    def write_decoded(batch: DataFrame, batch_id: int) -> None:
+        append(ticks_of_decoded_stream(batch), batch_id)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         # Decoded inside the batch, where a narrow source batch is spread over every core first.
         decoded = decode_records(batch, keep=("topic", "partition", "offset", "timestamp", "value")).persist()
         try:
             good = decoded.select("partition", "offset", "timestamp", "type", "data")
-            ticks = ticks_of_decoded(good).select(*TICK_COLUMNS)
-            dated = ticks.withColumn(DATE_COLUMN, utc_date("event_time"))
-            write_batch(dated, tick_batches_path(tick_table), batch_id, (DATE_COLUMN,))
+            append(ticks_of_decoded(good), batch_id)
             write_batch(corrupt_records(decoded), quarantine, batch_id)
         finally:
             decoded.unpersist()
 
-    return _start(records.writeStream.foreachBatch(write), checkpoint, trigger, _name("ticks", checkpoint))
+    writer = records.writeStream.foreachBatch(write_decoded if from_decoded else write)
+    return _start(writer, checkpoint, trigger, _name("ticks", checkpoint))
 
 
 def start_tick_files_job(
@@ -347,27 +357,36 @@ def start_late_drop_audit_job(
 
 def start_frames_to_topic_job(
     frames: DataFrame,
-    topic_path: str,
+    topic_path: str | None,
     quarantine: str,
     report: str,
     checkpoint: str,
     topic_name: str = "trades",
     trigger: dict | None = None,
+    topic: Topic | None = None,
 ) -> StreamingQuery:
     """The producer as a stream: validate arriving frames and publish each valid one as a record.
 
     Rejected frames go to ``quarantine`` with their reason and skipped frames
     are counted under ``report``. Records of batch ``n`` get offsets above
     ``n * 2**40`` so they rise across batches, and each batch writes its own
-    folder, so a restart never publishes a frame twice.
+    folder, so a restart never publishes a frame twice. Within a partition,
+    offsets follow ``received_at``.
+
+    With a Kafka ``topic`` the batch is published there instead of to
+    ``topic_path``; the broker assigns offsets, and a retried batch can send
+    frames again, as any Kafka sink of Spark can.
     """
     def write(frames_batch: DataFrame, batch_id: int) -> None:
         spark = frames_batch.sparkSession
         batch = FR.parse_frames(frames_batch).persist()
         try:
-            values = FR.encode_frames(batch)
+            values = FR.encode_frames(batch, keep=("frame_id", "received_at")).orderBy("received_at", "frame_id")
             recs = as_records(values, topic_name, partitions=None, extra=("frame_id",), offset_base=batch_id << 40)
-            write_batch(recs, topic_path, batch_id)
+            if topic is not None and topic.is_kafka:
+                write_topic(recs, topic)
+            else:
+                write_batch(recs, topic_path, batch_id)
             write_batch(FR.rejected_frames(batch), quarantine, batch_id)
             skipped = batch.where(F.col("status") == "skipped").count()
             write_batch(spark.createDataFrame([(skipped,)], "skipped_frames long"), report, batch_id)
