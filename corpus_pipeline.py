@@ -39,7 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
     vocabulary = vocabulary_file("byte_bpe_multi_50k.tiktoken").read_bytes()
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, vocabulary), vocabulary)
+    decoded = byte_bpe.encode_texts(docs, vocabulary, decode=True)
     return decoded.withColumn("decoded", decoded.decoded.cast("string"))
 
 

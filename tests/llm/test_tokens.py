@@ -49,6 +49,7 @@ def test_encoding_and_decoding_a_table(spark, ranks_file, encoding):
     assert {row.doc_id: bytes(row.decoded).decode() for row in rows} == texts
     for row in rows:
         assert array("I", bytes(row.token_ids)).tolist() == encoding.encode_ordinary(texts[row.doc_id])
+    assert sorted(byte_bpe.encode_texts(docs, ranks_file, decode=True).collect()) == sorted(rows)
 
 
 def test_token_files_round_trip(spark):

@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -168,8 +168,15 @@ class BytePairCodec:
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(pattern).findall
-        self._merge = PieceMerger(ranks)
-        self.encode = ChunkEncoder(self._encode_chunks)
+
+    @cached_property
+    def _merge(self) -> PieceMerger:
+        return PieceMerger(self._ranks)
+
+    @cached_property
+    def encode(self) -> ChunkEncoder:
+        """Encodes a list of texts; its tables are built on first use, as decoding does without them."""
+        return ChunkEncoder(self._encode_chunks)
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         cut = []
@@ -199,11 +206,15 @@ def _codec(vocabulary: bytes) -> BytePairCodec:
     return BytePairCodec(read_ranks(vocabulary))
 
 
-def encode_texts(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: str = "text", *, decode: bool = False
+) -> DataFrame:
     """``doc_id, token_ids`` of every document; ids are little-endian unsigned 32-bit integers.
 
     ``vocabulary`` is the content of a rank file. A null or empty text has no
-    tokens. Ids of documents, repeated or null, pass through unchanged.
+    tokens. Ids of documents, repeated or null, pass through unchanged. ``decode``
+    adds the column of ``decode_ids`` at once: a chain of the two calls keeps two
+    Python workers busy for each task, and their memory adds up.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -212,11 +223,14 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", tex
         for batch in batches:
             for part in w.slices(batch, "text", w.SLICE_BYTES // 4):
                 ids = codec.encode(part.column("text").fill_null("").to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
+                columns = {"doc_id": part.column("doc_id"), "token_ids": pa.array(ids, pa.binary())}
+                if decode:
+                    columns["decoded"] = pa.array(map(codec.decode, ids), pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
         codec.encode.forget()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(task, "doc_id bigint, token_ids binary")
+    return rows.mapInArrow(task, "doc_id bigint, token_ids binary" + (", decoded binary" if decode else ""))
 
 
 def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:

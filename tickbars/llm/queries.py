@@ -91,8 +91,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes they decode to."""
     vocabulary = vocabulary_file("byte_bpe_multi_50k.tiktoken").read_bytes()
-    encoded = byte_bpe.encode_texts(read_corpus(spark, data_dir), vocabulary)
-    return byte_bpe.decode_ids(encoded, vocabulary).select(
+    return byte_bpe.encode_texts(read_corpus(spark, data_dir), vocabulary, decode=True).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
