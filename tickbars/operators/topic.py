@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,18 @@ def corrupt_records(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("corrupt")).select("topic", "partition", "offset", "timestamp", "value")
 
 
+def first_full_date(records: DataFrame) -> dt.date | None:
+    """The first UTC date that every partition of the retained topic holds from its midnight on.
+
+    A partition's log starts at its earliest send time. None if the topic is empty.
+    """
+    starts = records.groupBy("partition").agg(F.min("timestamp").alias("start"))
+    latest = starts.agg(F.max(F.unix_micros("start"))).first()[0]
+    if latest is None:
+        return None
+    return dt.date(1970, 1, 1) + dt.timedelta(days=-(-latest // 86_400_000_000))
+
+
 def ticks_of_decoded(decoded: DataFrame) -> DataFrame:
     """Ticks of decoded, good records with the arrival key ``timestamp, partition, offset, pos``."""
     exploded = decoded.select("partition", "offset", "timestamp", F.posexplode("data").alias("pos", "tr"))

@@ -290,6 +290,31 @@ def read_tick_table(spark: SparkSession, path: str, dates: list | None = None) -
     return out
 
 
+def replace_ticks_since(ticks: DataFrame, path: str, since: dt.date | None = None) -> None:
+    """Replace all ticks from the UTC date ``since`` on by those of ``ticks``; earlier dates are not touched.
+
+    Without ``since`` the whole table is replaced, or started. Dates for which
+    ``ticks`` has nothing end up empty. All dates switch at once, when the new generation is named, so
+    a stop leaves either the old or the new ticks. Stop the tick job first.
+    """
+    from tickbars.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
+
+    spark = ticks.sparkSession
+    batches, folded = read_batches(spark, tick_batches_path(path)), _folded(spark, path)
+    newest = None if batches is None else batches.agg(F.max(BATCH_COLUMN)).first()[0]
+    generation = 0 if folded is None else folded.agg(F.max(_GENERATION)).first()[0] + 1
+    new = f"{path}/base/{_GENERATION}={generation}"
+    start = None if since is None else str(since)
+    write_time_partitioned(time_slice(ticks.select(*TICK_COLUMNS), "event_time", start, None), new, "event_time")
+    written = spark.read.schema(f"event_time timestamp, {DATE_COLUMN} date").parquet(new).select(DATE_COLUMN)
+    stored = read_tick_table(spark, path).select(DATE_COLUMN)
+    if since is not None:
+        stored = stored.where(F.col(DATE_COLUMN) >= F.lit(since))
+    through = F.lit(-1 if newest is None else newest).cast("long").alias("through")
+    marks = written.unionByName(stored).distinct().select(DATE_COLUMN, through)
+    write_batch(marks.coalesce(1), f"{path}/compacted", generation)
+
+
 def compact_tick_table(spark: SparkSession, path: str, before) -> int:
     """Fold the batches of dates before ``before`` into the base; returns the number of dates rewritten.
 
