@@ -8,7 +8,7 @@ import contextlib
 import io
 
 from tickbars.operators.ticks import price_range
-from tickbars.sources.tables import DATE_COLUMN, read_ticks, time_slice, write_time_partitioned
+from tickbars.sources.tables import DATE_COLUMN, read_ticks, table_path, time_slice, write_time_partitioned
 from tickbars.sources.topics import as_records
 from tickbars.plans import dashboard, history
 
@@ -94,3 +94,12 @@ def test_trailing_range_reads_only_its_dates(spark, sf001, tmp_path):
     filters = _plan(got).split("PartitionFilters: [")[1].split("]")[0]
     assert ">= 2026-03-08" in filters and "<= 2026-03-09" in filters
     assert got.collect() == price_range(ticks, "2026-03-09 00:10:00", "1 hour").collect()
+
+
+def test_candles_of_a_range_read_only_its_dates(spark, sf001, tmp_path):
+    bars = spark.read.parquet(table_path(sf001, "bar_history"))
+    write_time_partitioned(bars, table_path(str(tmp_path), "bar_history"), "timestamp")
+    got = dashboard.candles_time_range(spark, str(tmp_path))
+    filters = _plan(got).split("PartitionFilters: [")[1].split("]")[0]
+    assert ">= 2026-03-05" in filters and "<= 2026-03-05" in filters
+    assert sorted(got.collect()) == sorted(dashboard.candles_time_range(spark, sf001).collect())

@@ -114,8 +114,12 @@ def candles_time_range(
     start: str = "2026-03-05 00:00:00",
     end: str = "2026-03-06 00:00:00",
 ) -> DataFrame:
-    """Candles of one symbol cropped to ``[start, end)``, as a user zooming into a day requests."""
-    return time_slice(B.candles(_bars(spark, data_dir), symbol), "timestamp", start, end)
+    """Candles of one symbol cropped to ``[start, end)``, as a user zooming into a day requests.
+
+    A bar table split by date is read only for the dates of the range.
+    """
+    bars = spark.read.parquet(table_path(data_dir, "bar_history"))
+    return B.candles(time_slice(bars, "timestamp", start, end), symbol)
 
 
 CANDLES_TIME_RANGE_SQL = """
