@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from tickbars.llm import (
     byte_bpe,
+    centroids,
+    collocations,
     decontaminate,
     exact_dedup,
     jaccard_join,
     language_id,
+    line_dedup,
     sharding,
     substring_dedup,
     token_counts,
@@ -115,3 +118,19 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return jaccard_join.near_duplicates(read_corpus(spark, data_dir))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, its distance from the centroid, and how tight the clusters are."""
+    return centroids.cluster_vectors(read_corpus(spark, data_dir, "embeddings"))
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words occur together most above chance."""
+    return collocations.collocations(read_corpus(spark, data_dir))
+
+
+def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document earlier documents also hold, and a digest of what stays."""
+    kept = line_dedup.remove_repeated_lines(read_corpus(spark, data_dir))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -83,15 +83,15 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         begin = end
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find the words of each text; null texts have none."""
+def split_words(texts: pa.Array, is_word: np.ndarray = _IS_WORD) -> Words:
+    """Find the words of each text; null texts have none. ``is_word`` says of each byte whether words hold it."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     buffer = texts.buffers()[2]
     data = np.frombuffer(buffer, dtype=np.uint8)[offsets[0] : offsets[-1]] if buffer else np.empty(0, np.uint8)
     offsets = offsets - offsets[0]
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = _IS_WORD[data]
+    inside[1:-1] = is_word[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
