@@ -52,8 +52,8 @@ class Suffixes:
         return np.where(inside, self.keys[np.where(inside, starts + offset, 0)], np.uint64(0))
 
 
-def _suffixes(part: pa.RecordBatch, frequent: BloomFilter | None = None) -> Suffixes:
-    """The suffixes of a batch; with ``frequent``, they end before the first word not in it.
+def _suffixes(part: pa.RecordBatch, words: BloomFilter | None = None, pairs: BloomFilter | None = None) -> Suffixes:
+    """The suffixes of a batch, which end before the first word or pair of neighbours that the filters do not hold.
 
     Words of different languages have different keys.
     """
@@ -63,14 +63,18 @@ def _suffixes(part: pa.RecordBatch, frequent: BloomFilter | None = None) -> Suff
     keys = w.mix(w.hash_words(found, lower=True) ^ salt[found.owner()]) | np.uint64(1)
     count = len(keys)
     breaks = np.concatenate([[0], np.cumsum(_BREAKS[found.data], dtype=np.int64)])
-    last = np.ones(count, dtype=bool)  # whether a piece ends after the word
+    last = np.ones(count, dtype=bool)  # whether the suffixes that hold a word end after it
     last[:-1] = breaks[found.start[1:]] > breaks[found.end[:-1]]
     last[found.first[1:][found.counts() > 0] - 1] = True
-    usable = np.ones(count, dtype=bool) if frequent is None else frequent.holds(keys)
-    last[:-1] |= ~usable[1:]
+    if words is not None:
+        usable = words.holds(keys)
+        last |= ~usable
+        last[:-1] |= ~usable[1:]
+    if pairs is not None:
+        last[:-1] |= ~pairs.holds(_longer(keys[:-1], keys[1:]))
     ends = np.flatnonzero(last)
     room = ends[np.searchsorted(ends, np.arange(count))] + 1 - np.arange(count) if count else np.empty(0, np.int64)
-    return Suffixes(found, keys, np.where(usable, np.minimum(room, LONGEST), 0))
+    return Suffixes(found, keys, np.minimum(room, LONGEST))
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,50 +112,68 @@ def _is_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def _heavy_prefixes(frequent: BloomFilter, heavy: list[np.ndarray]):
-    """Counts of phrases one word longer than the longest heavy ones, which they extend."""
+def _leading(found: Suffixes, heavy: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Starts and hashes of the first two words, then of one word more wherever the words so far are heavy."""
+    starts = np.flatnonzero(found.room > 1)
+    prefix = _longer(found.keys[starts], found.at(1, starts))
+    yield starts, prefix
+    for length, known in enumerate(heavy, 2):
+        open_ = _is_in(prefix, known) & (found.room[starts] > length)
+        starts = starts[open_]
+        prefix = _longer(prefix[open_], found.at(length, starts))
+        yield starts, prefix
+
+
+def _count_leading(words: BloomFilter, heavy: list[np.ndarray]):
+    """Counts of phrases, by hash, that are one word longer than the longest heavy ones and begin with one."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in w.slices(batch, "text"):
+                *_, (_, prefix) = _leading(_suffixes(part, words), heavy)
+                hashes, counts = np.unique(prefix, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "f"])
+
+    return task
+
+
+def _count_heavy(pairs: BloomFilter, heavy: list[np.ndarray]):
+    """Counts of the heavy phrases themselves."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in w.slices(batch, "text"):
-                found = _suffixes(part, frequent)
-                starts = np.flatnonzero(found.room > len(heavy))
-                prefix = found.keys[starts]
-                for length, known in enumerate(heavy, 1):
-                    open_ = _is_in(prefix, known)
-                    starts, prefix = starts[open_], prefix[open_]
-                    prefix = _longer(prefix, found.at(length, starts))
-                _, first, counts = np.unique(prefix, return_index=True, return_counts=True)
-                phrases = np.stack([found.at(offset, starts[first]) for offset in range(len(heavy) + 1)], axis=1)
-                offsets = pa.array(np.arange(len(first) + 1, dtype=np.int32) * (len(heavy) + 1))
-                lists = pa.ListArray.from_arrays(offsets, pa.array(phrases.ravel().view(np.int64)))
-                yield pa.RecordBatch.from_arrays([lists, pa.array(counts)], ["words", "f"])
+                found = _suffixes(part, pairs=pairs)
+                phrases, totals = [], []
+                for length, ((starts, prefix), known) in enumerate(zip(_leading(found, heavy), heavy, strict=False), 2):
+                    mine = _is_in(prefix, known)
+                    _, first, counts = np.unique(prefix[mine], return_index=True, return_counts=True)
+                    columns = [found.at(offset, starts[mine][first]).view(np.int64) for offset in range(length)]
+                    phrases += np.stack(columns, axis=1).tolist()
+                    totals += counts.tolist()
+                yield pa.RecordBatch.from_arrays([pa.array(phrases, pa.list_(pa.int64())), pa.array(totals, pa.int64())], ["words", "f"])
 
     return task
 
 
-def _deal(frequent: BloomFilter, heavy: list[np.ndarray], buckets: int):
-    """Send each suffix of two or more words to the bucket of its shortest leading phrase that is not heavy."""
+def _deal(pairs: BloomFilter, heavy: list[np.ndarray], buckets: int):
+    """Send each suffix to the bucket of its shortest leading phrase of two or more words that is not heavy."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in w.slices(batch, "text"):
-                found = _suffixes(part, frequent)
-                starts = np.flatnonzero(found.room > 1)
-                starts = starts[np.argsort(found.keys[starts], kind="stable")]  # equal neighbours compress well
-                route = found.keys[starts]
-                routed = np.ones(len(starts), dtype=np.int8)
-                going = np.arange(len(starts))
-                for length, known in enumerate(heavy, 1):
-                    going = going[_is_in(route[going], known)]
-                    route[going] = _longer(route[going], found.at(length, starts[going]))
-                    routed[going] += 1
-                # a suffix that ends where its heavy leading phrase does is counted already
-                take = routed < found.room[starts]
-                starts, route, routed = starts[take], route[take], routed[take]
-                columns = {"routed": routed}
+                found = _suffixes(part, pairs=pairs)
+                route = np.zeros(len(found.keys), dtype=np.uint64)
+                routed = np.zeros(len(found.keys), dtype=np.int8)
+                for length, (starts, prefix) in enumerate(_leading(found, heavy), 2):
+                    route[starts], routed[starts] = prefix, length
+                    if length - 2 < len(heavy):
+                        routed[starts[_is_in(prefix, heavy[length - 2])]] = 0  # counted already, unless it goes on
+                starts = np.flatnonzero(routed)
+                starts = starts[np.argsort(route[starts], kind="stable")]  # equal neighbours compress well
+                columns = {"routed": routed[starts]}
                 columns |= {f"w{at}": found.at(at, starts).view(np.int64) for at in range(LONGEST)}
-                yield dealt((w.mix(route) % np.uint64(buckets)).astype(np.int64), False, columns)
+                yield dealt((w.mix(route[starts]) % np.uint64(buckets)).astype(np.int64), False, columns)
 
     return task
 
@@ -174,7 +196,7 @@ def _sort(least: int):
             equal = pointers[words == pivot]
             if pivot == 0 or len(equal) < least:
                 continue  # suffixes that have ended, or too few
-            if depth >= routed[equal[0]]:  # shorter phrases are counted already
+            if depth + 1 >= routed[equal[0]]:  # shorter phrases are heavy, and only part of them is here
                 phrases.append([int(column[equal[0]]) for column in columns[: depth + 1]])
                 counts.append(len(equal))
             if depth + 1 < LONGEST:
@@ -184,31 +206,23 @@ def _sort(least: int):
     return bucket
 
 
-def _hashes(phrases: list[list[int]]) -> np.ndarray:
-    """Sorted hashes of phrases of one length, as the tasks compute them."""
-    columns = np.array(phrases, dtype=np.int64).view(np.uint64).T
-    prefix = columns[0] if len(columns) else np.empty(0, np.uint64)
-    for words in columns[1:]:
-        prefix = _longer(prefix, words)
-    return np.sort(prefix)
-
-
 def count_phrases(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """``(words, f)``: all phrases of 2 to ``LONGEST`` words found ``least`` times or more, as arrays of word keys."""
     frequent = bloom_filter(words.select("key"))
-    large = f"f > {_LARGEST_GROUP}"  # there can be no more such phrases than the corpus has words / _LARGEST_GROUP
-    heavy = [_hashes([[row.key] for row in words.filter(large).select("key").collect()])]
-    counted = []
-    while len(heavy[-1]) and len(heavy) < LONGEST:
-        longer = docs.mapInArrow(_heavy_prefixes(frequent, heavy), _COUNTED)
-        longer = written(longer.groupBy("words").agg(F.sum("f").alias("f")).filter(F.col("f") >= least), "heavy-phrases")
-        counted.append(longer)
-        heavy.append(_hashes([row.words for row in longer.filter(large).select("words").collect()]))
+    heavy: list[np.ndarray] = []  # by length, phrases of which one task could not hold all suffixes
+    while len(heavy) < LONGEST - 1 and (not heavy or len(heavy[-1])):
+        counts = docs.mapInArrow(_count_leading(frequent, heavy), "hash bigint, f bigint").groupBy("hash").agg(F.sum("f").alias("f"))
+        counts = written(counts.filter(F.col("f") >= least), "leading-words")
+        if not heavy:
+            pairs = bloom_filter(counts.select("hash"))
+        # there can be no more of these than the corpus has words / _LARGEST_GROUP
+        large = counts.filter(F.col("f") > _LARGEST_GROUP).select("hash").collect()
+        heavy.append(np.sort(np.array([row.hash for row in large], dtype=np.int64).view(np.uint64)))
     total = words.agg(F.coalesce(F.sum("f"), F.lit(0))).first()[0]
-    suffixes = docs.mapInArrow(_deal(frequent, heavy[: LONGEST - 1], bucket_count(total)), _SUFFIXES)
-    phrases = suffixes.groupBy("bucket").applyInArrow(_sort(least), _COUNTED)
-    for longer in counted:
-        phrases = phrases.unionByName(longer)
+    phrases = docs.mapInArrow(_deal(pairs, heavy, bucket_count(total)), _SUFFIXES).groupBy("bucket").applyInArrow(_sort(least), _COUNTED)
+    if len(heavy[0]):
+        counted = docs.mapInArrow(_count_heavy(pairs, heavy), _COUNTED).groupBy("words").agg(F.sum("f").alias("f"))
+        phrases = phrases.unionByName(counted)
     return written(phrases, "phrases")
 
 
