@@ -91,3 +91,9 @@ def test_pipeline_keeps_clean_documents(spark, request, folder):
     kept = corpus_pipeline.run(spark, data_dir)
     assert kept.count() > 0.6 * docs.count()
     assert kept.join(docs, "doc_id").filter("decoded != text").count() == 0
+
+
+def test_languages_without_anything_to_learn_from(spark):
+    rows = spark.createDataFrame([(1, "abc def", None), (None, None, None)], "doc_id long, text string, lang string")
+    found = language_id.identify(rows, language_id.learn(rows)).collect()
+    assert {(row.doc_id, row.lang_pred, row.score, tuple(row.spans)) for row in found} == {(1, "und", 0.0, ()), (None, "und", 0.0, ())}

@@ -201,7 +201,7 @@ class BytePairCodec:
         return b"".join(map(self._tokens.__getitem__, array("I", ids)))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _codec(vocabulary: bytes) -> BytePairCodec:
     return BytePairCodec(read_ranks(vocabulary))
 
@@ -228,9 +228,11 @@ def encode_texts(
                     columns["decoded"] = pa.array(map(codec.decode, ids), pa.binary())
                 yield pa.RecordBatch.from_pydict(columns)
         codec.encode.forget()
+        del codec
+        _codec.cache_clear()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(task, "doc_id bigint, token_ids binary" + (", decoded binary" if decode else ""))
+    return rows.mapInArrow(w.frugal(task), "doc_id bigint, token_ids binary" + (", decoded binary" if decode else ""))
 
 
 def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:

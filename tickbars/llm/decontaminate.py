@@ -188,6 +188,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                     columns += [pa.array(leaks[:, i].astype(np.int32)) for i in (2, 3)]
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "first_word", "edits"])
 
-        leaks = rows.mapInArrow(task, schema)
+        leaks = rows.mapInArrow(w.frugal(task), schema)
         found = leaks if found is None else found.unionByName(leaks)
     return found

@@ -228,12 +228,12 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     near = written(near, "jaccard-candidates")
     ids = near.select(F.col("a").alias("doc_id")).union(near.select("b"))
     possible = flag_possible(docs, F.col("doc_id"), key_filter(ids), "_maybe").filter("_maybe")
-    full = possible.select("doc_id", "text").mapInArrow(_sorted_sets, "doc_id bigint, shingles array<bigint>")
+    full = possible.select("doc_id", "text").mapInArrow(w.frugal(_sorted_sets), "doc_id bigint, shingles array<bigint>")
     full = written(full, "jaccard-sets")
     return (
         near.join(full.toDF("a", "set_a"), "a")
         .join(full.toDF("b", "set_b"), "b")
-        .mapInArrow(_probe, "a bigint, b bigint")
+        .mapInArrow(w.frugal(_probe), "a bigint, b bigint")
     )
 
 
@@ -248,7 +248,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    described = written(docs.mapInArrow(_describe, _SETS), "jaccard-described")
+    described = written(docs.mapInArrow(w.frugal(_describe), _SETS), "jaccard-described")
     sets = described.filter("n_shingles IS NOT NULL").drop("shingle", "docs")
     total = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     frequent = (
@@ -273,7 +273,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     heads = without_ids(docs.filter("doc_id IS NOT NULL AND text IS NOT NULL"), copies.select("doc_id"))
 
     buckets = bucket_count(total * (100 - PERCENT) // 100)
-    listed = heads.mapInArrow(_list_rarest(frequent, buckets), _LISTED)
+    listed = heads.mapInArrow(w.frugal(_list_rarest(frequent, buckets)), _LISTED)
     lists = written(listed.groupBy("bucket").applyInArrow(_merge_lists, _LISTS), "jaccard-lists")
 
     long_pivots = (

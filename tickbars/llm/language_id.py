@@ -120,7 +120,7 @@ def learn(labelled: DataFrame) -> LanguageModel:
     share = F.least(F.lit(1.0), F.lit(ROWS_PER_LANGUAGE) / F.col("count"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
     sample = labelled.join(F.broadcast(sizes.select("lang", share.alias("share"))), "lang").filter(draw < F.col("share"))
-    counted = sample.select("text", "lang").mapInArrow(_count, "lang string, feature bigint, total bigint")
+    counted = sample.select("text", "lang").mapInArrow(w.frugal(_count), "lang string, feature bigint, total bigint")
     counts = counted.groupBy("lang", "feature").agg(F.sum("total").alias("total")).toPandas()
     languages = sorted(set(counts["lang"]))
     table = np.zeros((GRAMS + len(SCRIPTS), len(languages)))
@@ -201,7 +201,7 @@ def _identify(model: LanguageModel):
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in w.slices(batch, "text"):
+            for part in w.slices(batch, "text", w.SLICE_BYTES // 4):
                 words = w.split_words(part.column("text"))
                 rows = part.num_rows
                 scores, lettered = _word_scores(words, model)
@@ -245,7 +245,11 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     null or have no letter are ``und`` with score 0 and no spans, as is every text
     if the model knows no language. Repeated rows give repeated results.
     """
+    schema = "doc_id bigint, lang_pred string, score double, spans array<struct<lang string, first_word int>>"
+    if not model.languages:
+        spans = F.array().cast("array<struct<lang string, first_word int>>")
+        unknown = [F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), spans.alias("spans")]
+        return docs.select(F.col(id_col).cast("long").alias("doc_id"), *unknown)
     has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), has_letter.alias("has_letter"))
-    schema = "doc_id bigint, lang_pred string, score double, spans array<struct<lang string, first_word int>>"
-    return rows.mapInArrow(_identify(model), schema)
+    return rows.mapInArrow(w.frugal(_identify(model)), schema)
