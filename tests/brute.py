@@ -154,3 +154,11 @@ def decode(value: bytes):
     if pos != len(value):
         raise Bad
     return type_, data
+
+
+def trades_of(value: bytes | None) -> list:
+    """The trades of one topic record; null and undecodable values have none."""
+    try:
+        return [] if value is None else decode(bytes(value))[1]
+    except Bad:
+        return []

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.avro import encode_envelope
 from tickbars.schemas import BAR_COLUMNS, RECORD
-from tickbars.sources.tables import compact_bar_log, compact_tick_table, read_bar_log, read_bars, read_tick_table, upsert_bar_table, write_time_partitioned
+from tickbars.sources.snapshots import new_files
+from tickbars.sources.tables import compact_bar_log, compact_tick_table, read_bar_log, read_tick_table, upsert_bar_table, write_time_partitioned
 from tickbars.sources.topics import Topic, read_topic_stream
 from tickbars.streaming import jobs
 from tickbars.streaming.sinks import read_batches, read_latest_version, write_batch
@@ -170,9 +171,9 @@ def test_upsert_twice_gives_the_same_table(spark):
     )
     upsert_bar_table(spark, root + "/bars", old)
     assert upsert_bar_table(spark, root + "/bars", new) == 2
-    first = sorted(tuple(r) for r in read_bars(spark, root + "/bars").collect())
+    first = sorted(tuple(r) for r in read_bar_log(spark, root + "/bars").collect())
     upsert_bar_table(spark, root + "/bars", new)
-    second = sorted(tuple(r) for r in read_bars(spark, root + "/bars").collect())
+    second = sorted(tuple(r) for r in read_bar_log(spark, root + "/bars").collect())
     assert first == second
     assert ("A", 9.0, 9.0, 9.0, 9.0, 4.0, _minute(1)) in first and len(first) == 3
 
@@ -241,17 +242,14 @@ def test_tick_compaction_keeps_every_tick(spark):
         q.awaitTermination()
         seen += ticks
         if step in (3, 6):
-            compact_tick_table(spark, root + "/ticks", dt.date(2024, 1, 2))
+            compact_tick_table(spark, root + "/ticks")
         got = sorted((r.price, r.volume) for r in read_tick_table(spark, root + "/ticks").collect())
         assert got == sorted((float(p), float(v)) for _, p, v in seen)
-    # The last batch (a late tick for the compacted first day) stays unfolded until a later compaction.
-    assert compact_tick_table(spark, root + "/ticks", dt.date(2024, 1, 3)) >= 1
-    got = sorted((r.price, r.volume) for r in read_tick_table(spark, root + "/ticks").collect())
-    assert got == sorted((float(p), float(v)) for _, p, v in seen)
-    # Compacting again, and a stop before the marks are written, change nothing.
-    for _ in range(2):
-        compact_tick_table(spark, root + "/ticks", dt.date(2024, 1, 3))
+    # The last batch, a late tick for the first day, is still apart.
+    assert compact_tick_table(spark, root + "/ticks") == 1
+    assert compact_tick_table(spark, root + "/ticks") == 0
+    # Files that a stopped compaction left behind are never read.
     stray = spark.createDataFrame([("A", 1.0, T0, 1.0)], "symbol string, price double, event_time timestamp, volume double")
-    write_time_partitioned(stray, root + "/ticks/base/generation=99", "event_time")
+    write_time_partitioned(stray, new_files(root + "/ticks")[1], "event_time")
     got = sorted((r.price, r.volume) for r in read_tick_table(spark, root + "/ticks").collect())
     assert got == sorted((float(p), float(v)) for _, p, v in seen)

@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.operators import bars as B
+from tickbars.operators import indicators
 from tickbars.operators import ticks as T
 from tickbars.operators.joins import spread_small_input
 from tickbars.schemas import BAR_JOB_COLUMNS, TICK_COLUMNS
 from tickbars.session import run_folder
 from tickbars.sources.tables import (
+    init_bar_log,
+    read_bar_log,
     read_bars,
     read_ticks,
     read_time_slice,
@@ -97,7 +100,7 @@ def tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def bars_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute one-minute bars from the ticks and upsert them into a copy of the bar table.
 
-    The stored bars are first copied into a date-partitioned table of this run;
+    The stored bars are first copied into a bar table of this run;
     the recomputed bars then replace the measures of the keys they carry and
     add the rest, rewriting only the dates they touch, and the number of rows
     upserted is written to a report table. Upserting the same bars again
@@ -105,10 +108,10 @@ def bars_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = run_folder(spark, "bars_upsert_batch")
     path = folder + "/bars"
-    write_time_partitioned(_bars(spark, data_dir), path, "timestamp")
+    init_bar_log(_bars(spark, data_dir), path)
     n = upsert_bar_table(spark, path, tick_bars(spark, data_dir))
     spark.createDataFrame([(n,)], "rows_upserted long").write.parquet(folder + "/report")
-    return read_bars(spark, path).select(*BAR_JOB_COLUMNS)
+    return read_bar_log(spark, path).select(*BAR_JOB_COLUMNS)
 
 
 BARS_UPSERT_BATCH_SQL = """
@@ -217,6 +220,30 @@ QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY "timestamp" DESC) = 1
 """
 
 
+def candle_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines traders lay over the candle chart, for every stored bar with a close."""
+    return indicators.candle_indicators(_bars(spark, data_dir))
+
+
+def daily_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely every two symbols move together from day to day."""
+    return indicators.return_correlation(_bars(spark, data_dir))
+
+
+DAILY_RETURN_CORRELATION_SQL = """
+WITH c AS (
+  SELECT symbol, epoch_us("timestamp") // 86400000000 AS day, arg_max(close, "timestamp") AS close
+  FROM bar_history WHERE close > 0 GROUP BY 1, 2
+), r AS (
+  SELECT c.symbol, c.day, ln(c.close / p.close) AS r FROM c JOIN c AS p ON p.symbol = c.symbol AND p.day = c.day - 1
+)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS days,
+       CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS correlation
+FROM r AS a JOIN r AS b ON a.day = b.day AND a.symbol < b.symbol
+GROUP BY 1, 2 HAVING count(*) >= 3
+"""
+
+
 def realized_volatility_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each symbol's price moved along the way on each UTC day, which a high-low range hides."""
     return B.realized_volatility(_bars(spark, data_dir))

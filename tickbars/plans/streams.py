@@ -14,9 +14,18 @@ from pyspark.sql import functions as F
 from tickbars.functions.timecols import bucket_start
 from tickbars.schemas import BAR_COLUMNS, FRAME, TICK_COLUMNS
 from tickbars.session import run_folder
-from tickbars.sources.tables import init_bar_log, read_bar_log, read_bars, read_tick_table, table_path
+from tickbars.sources.tables import (
+    compact_bar_log,
+    compact_tick_table,
+    init_bar_log,
+    read_bar_log,
+    read_bars,
+    read_tick_table,
+    table_path,
+)
 from tickbars.sources.topics import Topic, read_topic_stream
 from tickbars.streaming import jobs
+from tickbars.streaming.replay import caught_up, replay
 from tickbars.streaming.sinks import latest_revisions, read_batches, read_latest_version
 
 CATCH_UP = {"availableNow": True}
@@ -30,10 +39,7 @@ def _topic(data_dir: str) -> Topic:
 def _run_twice(start) -> None:
     """Run a job until caught up, then restart it on the same checkpoint."""
     for _ in range(2):
-        q = start()
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+        caught_up(start())
 
 
 def topic_to_tick_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +58,7 @@ def topic_to_bar_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The bar table starts with the stored bars as its base and the stream
     appends revisions; the result is the table read back, the newest revision
-    of each key over the base. Folding revisions into the base is a separate
-    maintenance step (``compact_bar_log``) that does not change what readers see.
+    of each key over the base.
     """
     f = run_folder(spark, "topic_to_bar_table_stream")
     init_bar_log(read_bars(spark, table_path(data_dir, "bar_history")), f + "/bars")
@@ -154,17 +159,58 @@ def stream_closed_bars_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticks per symbol and minute that the bar stream's one-minute watermark discards."""
+    """Ticks per symbol and minute that the bar stream's one-minute watermark discards.
+
+    A busy session is replayed segment by segment, as a live stream would have met it.
+    """
     f = run_folder(spark, "stream_late_drop_audit")
-    _run_twice(
-        lambda: jobs.start_late_drop_audit_job(
-            read_topic_stream(spark, _topic(data_dir)), f + "/audit", f + "/marks", f + "/checkpoint", trigger=CATCH_UP
+    topic = Topic(path=f + "/topic")
+
+    def start():
+        return jobs.start_late_drop_audit_job(
+            read_topic_stream(spark, topic), f + "/audit", f + "/marks", f + "/checkpoint", trigger=CATCH_UP
         )
-    )
+
+    replay(spark.read.parquet(table_path(data_dir, "topic_segments")), topic, start)
     audit = read_batches(spark, f + "/audit", "symbol string, minute timestamp, dropped_ticks bigint, batch_id bigint")
     return audit.select("symbol", "minute", "dropped_ticks", "batch_id")
 
 
+def tick_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick table after the topic was streamed into it day by day and compacted after each day.
+
+    A last compaction without new data leaves it as it is.
+    """
+    f = run_folder(spark, "tick_table_compaction")
+    topic = Topic(path=f + "/topic")
+
+    def start():
+        return jobs.start_tick_job(
+            read_topic_stream(spark, topic), f + "/ticks", f + "/quarantine", f + "/checkpoint", CATCH_UP
+        )
+
+    records = spark.read.parquet(table_path(data_dir, "topic_records"))
+    replay(records, topic, start, lambda: compact_tick_table(spark, f + "/ticks"))
+    compact_tick_table(spark, f + "/ticks")
+    return read_tick_table(spark, f + "/ticks").select(*TICK_COLUMNS)
+
+
+def bar_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bar table after a busy session was streamed into it segment by segment and compacted after each."""
+    f = run_folder(spark, "bar_table_compaction")
+    topic = Topic(path=f + "/topic")
+    init_bar_log(read_bars(spark, table_path(data_dir, "bar_history")), f + "/bars")
+
+    def start():
+        return jobs.start_bar_job(
+            read_topic_stream(spark, topic), f + "/bars", f + "/report", f + "/checkpoint", trigger=CATCH_UP
+        )
+
+    records = spark.read.parquet(table_path(data_dir, "topic_segments"))
+    replay(records, topic, start, lambda: compact_bar_log(spark, f + "/bars"))
+    return read_bar_log(spark, f + "/bars")
+
+
 def live_volatility_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing one-minute price range per symbol, one value per ten-second step, kept live."""
     f = run_folder(spark, "live_volatility_stream")

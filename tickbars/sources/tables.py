@@ -3,14 +3,25 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions.timecols import as_timestamp, as_utc_date, utc_date
 from tickbars.operators.bars import upsert_bars
 from tickbars.schemas import BAR_COLUMNS, DATE_COLUMN, TICK_COLUMNS
+from tickbars.sources.snapshots import (
+    Snapshot,
+    append_batch,
+    batches_after,
+    commit,
+    current_snapshot,
+    dates_in,
+    new_files,
+    read_batch_rows,
+    read_files,
+)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -109,250 +120,188 @@ def read_time_slice(
     return df.select(*(columns or [c for c in df.columns if c != DATE_COLUMN]))
 
 
-def upsert_bar_table(spark: SparkSession, path: str, updates: DataFrame) -> int:
-    """Upsert ``updates`` into the date-partitioned bar table at ``path``; returns the rows upserted.
-
-    Only the dates the updates touch are read and rewritten. The merged dates
-    are checkpointed before they overwrite their own source, so a failure
-    leaves either the old or the new version of each date. One writer at a
-    time: concurrent upserts of the same date would lose one another's rows.
-    Keys present in ``updates`` replace all five measures; others stay. The
-    update keys are broadcast when their count, taken anyway for the report,
-    is within the broadcast bound.
-    """
-    from tickbars.operators.joins import BROADCAST_MAX_ROWS
-    from tickbars.session import ensure_checkpoint_dir
-
-    updates = updates.select(*BAR_COLUMNS).persist()
-    try:
-        n = updates.count()
-        if n == 0:
-            return 0
-        dates = [r[0] for r in updates.select(utc_date("timestamp")).distinct().collect()]
-        try:
-            existing = spark.read.parquet(path).where(F.col(DATE_COLUMN).isin(dates)).select(*BAR_COLUMNS)
-        except AnalysisException as exc:
-            if exc.getCondition() != "PATH_NOT_FOUND":
-                raise
-            existing = None
-        merged = updates if existing is None else upsert_bars(existing, updates, broadcast_updates=n <= BROADCAST_MAX_ROWS)
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-        write_time_partitioned(merged, path, "timestamp")
-        return n
-    finally:
-        updates.unpersist()
-
-
-# ------------------------------------------------------------------ bar table kept as base + revisions
+# ------------------------------------------------------------------ bar table
 #
-# A stream revises bars every micro-batch. Rewriting the touched dates on each
-# trigger costs a day of bars per batch; instead each batch appends its
-# revisions under ``revisions/`` (one folder per batch id, split by date), and
-# readers lay the newest revision of each key over the date-partitioned
-# ``base/``. Compaction folds revisions into the base and records the last
-# batch it folded under ``compacted/``; nothing is deleted.
+# A stream revises bars in every micro-batch. Each batch appends its revisions, and
+# readers lay the newest revision of each key over the files of the current snapshot.
+# Compaction folds the revisions into new files for the dates they touch.
 
 
-def _bar_parts(path: str) -> tuple[str, str, str]:
-    return f"{path}/base", f"{path}/revisions", f"{path}/compacted"
+_BARS = "symbol string, open double, high double, low double, close double, volume double, timestamp timestamp"
 
 
 def init_bar_log(bars: DataFrame, path: str) -> None:
-    """Start a bar table kept as base + revisions, with ``bars`` as its base."""
-    write_time_partitioned(bars.select(*BAR_COLUMNS), _bar_parts(path)[0], "timestamp")
+    """Start a bar table with ``bars``, or replace all of it. Stop the stream that writes to it first."""
+    spark = bars.sparkSession
+    before = current_snapshot(spark, path)
+    through = max([before.through, *batches_after(spark, path, before.through)])
+    written, folder = new_files(path)
+    write_time_partitioned(bars.select(*BAR_COLUMNS), folder, "timestamp")
+    dates = dates_in(spark.read.schema(f"timestamp timestamp, {DATE_COLUMN} date").parquet(folder))
+    commit(spark, path, before, [(date, written) for date in dates], through)
 
 
 def append_bar_revisions(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Record one micro-batch's revised bars; a retry of the batch replaces its own folder."""
-    from tickbars.streaming.sinks import write_batch
+    """Record one micro-batch's revised bars, once however often the batch is retried."""
+    append_batch(batch.select(*BAR_COLUMNS).withColumn(DATE_COLUMN, utc_date("timestamp")), path, batch_id)
 
-    dated = batch.select(*BAR_COLUMNS).withColumn(DATE_COLUMN, utc_date("timestamp"))
-    write_batch(dated, _bar_parts(path)[1], batch_id, (DATE_COLUMN,))
 
+def _bars_at(spark: SparkSession, path: str, snapshot: Snapshot, ids: list[int], dates: list | None) -> DataFrame:
+    from tickbars.streaming.sinks import latest_revisions
 
-def _compacted_through(spark: SparkSession, path: str) -> int:
-    from tickbars.streaming.sinks import read_batches
-
-    marks = read_batches(spark, _bar_parts(path)[2])
-    if marks is None:
-        return -1
-    top = marks.agg(F.max("through")).first()[0]
-    return -1 if top is None else int(top)
+    base = read_files(spark, path, snapshot, _BARS, dates).select(*BAR_COLUMNS)
+    if not ids:
+        return base
+    revisions = read_batch_rows(spark, path, ids, _BARS)
+    if dates is not None:
+        revisions = revisions.where(F.col(DATE_COLUMN).isin(dates))
+    return upsert_bars(base, latest_revisions(revisions, ["timestamp", "symbol"], ["open", "high", "low", "close", "volume"]))
 
 
 def read_bar_log(spark: SparkSession, path: str, dates: list | None = None) -> DataFrame:
-    """The current bars: the newest revision of each key laid over the base.
+    """The current bars: the newest revision of each key laid over the snapshot's files.
 
-    ``dates`` limits both parts to those UTC dates, pruning their folders.
+    ``dates`` limits both to those UTC dates, so only their folders are read.
     """
-    from tickbars.streaming.sinks import BATCH_COLUMN, latest_revisions, read_batches
-
-    base_path, rev_path, _ = _bar_parts(path)
-    base = read_batches(spark, base_path)
-    revisions = read_batches(spark, rev_path)
-    if dates is not None:
-        base = base.where(F.col(DATE_COLUMN).isin(dates)) if base is not None else None
-        revisions = revisions.where(F.col(DATE_COLUMN).isin(dates)) if revisions is not None else None
-    base = base.select(*BAR_COLUMNS) if base is not None else spark.createDataFrame([], _BAR_DDL)
-    if revisions is None:
-        return base
-    revisions = revisions.where(F.col(BATCH_COLUMN) > _compacted_through(spark, path))
-    latest = latest_revisions(revisions, ["timestamp", "symbol"], ["open", "high", "low", "close", "volume"])
-    return upsert_bars(base, latest)
+    snapshot = current_snapshot(spark, path)
+    return _bars_at(spark, path, snapshot, batches_after(spark, path, snapshot.through), dates)
 
 
-def compact_bar_log(spark: SparkSession, path: str) -> None:
-    """Fold the revisions into the base, rewriting only the dates they touch; one writer at a time."""
-    from tickbars.session import ensure_checkpoint_dir
-    from tickbars.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
+def compact_bar_log(spark: SparkSession, path: str) -> int:
+    """Fold the complete batches of revisions into new files; returns how many there were.
 
-    revisions = read_batches(spark, _bar_parts(path)[1])
-    if revisions is None:
-        return
-    pending = revisions.where(F.col(BATCH_COLUMN) > _compacted_through(spark, path))
-    summary = pending.agg(F.max(BATCH_COLUMN).alias("through"), F.collect_set(DATE_COLUMN).alias("dates")).first()
-    if summary["through"] is None:
-        return
-    ensure_checkpoint_dir(spark)
-    merged = read_bar_log(spark, path, list(summary["dates"])).checkpoint(eager=True)
-    write_time_partitioned(merged, _bar_parts(path)[0], "timestamp")
-    write_batch(spark.createDataFrame([(int(summary["through"]),)], "through long"), _bar_parts(path)[2], int(summary["through"]))
-
-
-_BAR_DDL = "symbol string, open double, high double, low double, close double, volume double, timestamp timestamp"
+    Only the dates they touch are rewritten. It may run beside the stream, whose
+    unfinished batch is left alone, and changes nothing that readers see.
+    """
+    snapshot = current_snapshot(spark, path)
+    ids = batches_after(spark, path, snapshot.through)
+    if not ids:
+        return 0
+    dates = dates_in(read_batch_rows(spark, path, ids, _BARS))
+    written, folder = new_files(path)
+    write_time_partitioned(_bars_at(spark, path, snapshot, ids, dates), folder, "timestamp")
+    kept = [file for file in snapshot.files if file[0] not in dates]
+    commit(spark, path, snapshot, kept + [(date, written) for date in dates], ids[-1])
+    return len(ids)
 
 
-# ------------------------------------------------------------------ tick table kept as base + batches
-#
-# The tick job appends each micro-batch under ``batches/`` (split by date and
-# batch id). Compaction rewrites closed dates into the date-partitioned
-# ``base/``, sorted by symbol and time, each time as a new generation. Only then
-# does one write under ``compacted/`` name, per date, the generation to read and
-# the last batch it holds; readers take those plus the batches not yet folded.
-# An interrupted compaction leaves a generation that nothing names. Nothing is
-# deleted.
+def upsert_bar_table(spark: SparkSession, path: str, updates: DataFrame) -> int:
+    """Upsert ``updates`` into the bar table at ``path`` in one batch; returns the rows upserted.
 
+    Keys present in ``updates`` replace all five measures; others stay. Only the dates
+    the updates touch are read and rewritten, and all of them switch at once, so a stop
+    leaves the old table. The update keys are broadcast when their count, taken anyway
+    for the report, is within the broadcast bound.
+    """
+    from tickbars.operators.joins import BROADCAST_MAX_ROWS
 
-_GENERATION = "generation"
+    updates = updates.select(*BAR_COLUMNS).persist()
+    try:
+        found = updates.groupBy(utc_date("timestamp").alias("day")).count().collect()
+        count = sum(row["count"] for row in found)
+        if count == 0:
+            return 0
+        dates = [row.day for row in found]
+        snapshot = current_snapshot(spark, path)
+        ids = batches_after(spark, path, snapshot.through)
+        touched = sorted({*dates, *(dates_in(read_batch_rows(spark, path, ids, _BARS)) if ids else [])})
+        stored = _bars_at(spark, path, snapshot, ids, touched)
+        written, folder = new_files(path)
+        merged = upsert_bars(stored, updates, broadcast_updates=count <= BROADCAST_MAX_ROWS)
+        write_time_partitioned(merged, folder, "timestamp")
+        kept = [file for file in snapshot.files if file[0] not in touched]
+        commit(spark, path, snapshot, kept + [(date, written) for date in touched], max([snapshot.through, *ids]))
+        return count
+    finally:
+        updates.unpersist()
 
 
-def tick_batches_path(path: str) -> str:
-    """Where the tick job appends its micro-batches inside a tick table."""
-    return f"{path}/batches"
+# ------------------------------------------------------------------ tick table
+#
+# The tick job appends each micro-batch. Compaction folds the batches into one new set of
+# files, which joins those that already hold a date; once a date has MOST_WRITES of
+# them, they are merged into one.
 
 
-def _folded(spark: SparkSession, path: str) -> DataFrame | None:
-    from tickbars.streaming.sinks import BATCH_COLUMN, read_batches
+_TICKS = "symbol string, price double, event_time timestamp, volume double"
+MOST_WRITES = 8
 
-    marks = read_batches(spark, f"{path}/compacted")
-    if marks is None:
-        return None
-    return marks.groupBy(DATE_COLUMN).agg(
-        F.max_by("through", BATCH_COLUMN).alias("through"), F.max(BATCH_COLUMN).alias(_GENERATION)
-    )
 
+def append_ticks(ticks: DataFrame, path: str, batch_id: int) -> None:
+    """Append one micro-batch of ticks, once however often the batch is retried."""
+    append_batch(ticks.select(*TICK_COLUMNS).withColumn(DATE_COLUMN, utc_date("event_time")), path, batch_id)
 
-def _current_base(spark: SparkSession, path: str, folded: DataFrame | None) -> DataFrame | None:
-    """The base rows of each date's named generation."""
-    from tickbars.streaming.sinks import read_batches
 
-    base = read_batches(spark, f"{path}/base") if folded is not None else None
-    return None if base is None else base.join(folded, [DATE_COLUMN, _GENERATION], "left_semi")
+def read_tick_table(spark: SparkSession, path: str, dates: list | None = None) -> DataFrame:
+    """All ticks of a tick table, with their date column; ``dates`` limits what is read to those UTC dates."""
+    snapshot = current_snapshot(spark, path)
+    columns = [*TICK_COLUMNS, DATE_COLUMN]
+    ticks = read_files(spark, path, snapshot, _TICKS, dates).select(*columns)
+    ids = batches_after(spark, path, snapshot.through)
+    if not ids:
+        return ticks
+    recent = read_batch_rows(spark, path, ids, _TICKS).select(*columns)
+    if dates is not None:
+        recent = recent.where(F.col(DATE_COLUMN).isin(dates))
+    return ticks.unionByName(recent)
 
 
-def read_tick_table(spark: SparkSession, path: str, dates: list | None = None) -> DataFrame:
-    """All ticks of a tick table: the compacted base plus every batch not yet folded into it.
+def newest_price(spark: SparkSession, path: str, symbol: str) -> DataFrame:
+    """``price``: what :func:`tickbars.operators.ticks.last_price` gives for one symbol of a tick table.
 
-    The ticks carry their date column, so a time filter on it prunes both parts.
+    Dates are read from the newest back, twice as many each time, until one holds
+    the symbol: an active symbol costs one day, not its history.
     """
-    from tickbars.operators.joins import small_side
-    from tickbars.streaming.sinks import BATCH_COLUMN, read_batches
-
-    cols = [*TICK_COLUMNS, DATE_COLUMN]
-    batches = read_batches(spark, tick_batches_path(path))
-    folded = _folded(spark, path)
-    base = _current_base(spark, path, folded)
-    parts = []
-    if batches is not None:
-        if folded is not None:
-            batches = batches.join(small_side(folded.drop(_GENERATION)), DATE_COLUMN, "left").where(
-                F.col("through").isNull() | (F.col(BATCH_COLUMN) > F.col("through"))
-            )
-        parts.append(batches.select(*cols))
-    if base is not None:
-        parts.append(base.select(*cols))
-    if not parts:
-        return spark.createDataFrame([], f"symbol string, price double, event_time timestamp, volume double, {DATE_COLUMN} date")
-    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    if dates is not None:
-        out = out.where(F.col(DATE_COLUMN).isin(dates))
-    return out
+    from tickbars.operators.ticks import last_price
+
+    snapshot = current_snapshot(spark, path)
+    ids = batches_after(spark, path, snapshot.through)
+    recent = dates_in(read_batch_rows(spark, path, ids, _TICKS)) if ids else []
+    dates = sorted({*snapshot.dates(), *recent}, reverse=True)
+    begin, count = 0, 1
+    while True:
+        found = last_price(read_tick_table(spark, path, dates[begin : begin + count]), symbol)
+        begin, count = begin + count, 2 * count
+        if begin >= len(dates) or not found.isEmpty():
+            return found
+
+
+def compact_tick_table(spark: SparkSession, path: str) -> int:
+    """Fold the complete batches into few sorted files; returns how many batches there were.
+
+    It costs what has arrived since the last time, plus the dates due for merging. It may
+    run beside the tick job, whose unfinished batch is left alone, and changes
+    nothing that readers see.
+    """
+    snapshot = current_snapshot(spark, path)
+    ids = batches_after(spark, path, snapshot.through)
+    if not ids:
+        return 0
+    batches = read_batch_rows(spark, path, ids, _TICKS)
+    dates = dates_in(batches)
+    writes = Counter(date for date, _ in snapshot.files)
+    merged = [date for date in dates if writes[date] >= MOST_WRITES]
+    ticks = batches.select(*TICK_COLUMNS).unionByName(read_files(spark, path, snapshot, _TICKS, merged).select(*TICK_COLUMNS))
+    written, folder = new_files(path)
+    write_time_partitioned(ticks, folder, "event_time")
+    kept = [file for file in snapshot.files if file[0] not in merged]
+    commit(spark, path, snapshot, kept + [(date, written) for date in dates], ids[-1])
+    return len(ids)
 
 
 def replace_ticks_since(ticks: DataFrame, path: str, since: dt.date | None = None) -> None:
     """Replace all ticks from the UTC date ``since`` on by those of ``ticks``; earlier dates are not touched.
 
-    Without ``since`` the whole table is replaced, or started. Dates for which
-    ``ticks`` has nothing end up empty. All dates switch at once, when the new generation is named, so
-    a stop leaves either the old or the new ticks. Stop the tick job first.
+    Without ``since`` the whole table is replaced, or started. Dates for which ``ticks``
+    has nothing end up empty. All dates switch at once, so a stop leaves either the
+    old or the new ticks. Stop the tick job first.
     """
-    from tickbars.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
-
     spark = ticks.sparkSession
-    batches, folded = read_batches(spark, tick_batches_path(path)), _folded(spark, path)
-    newest = None if batches is None else batches.agg(F.max(BATCH_COLUMN)).first()[0]
-    generation = 0 if folded is None else folded.agg(F.max(_GENERATION)).first()[0] + 1
-    new = f"{path}/base/{_GENERATION}={generation}"
+    compact_tick_table(spark, path)
+    snapshot = current_snapshot(spark, path)
+    written, folder = new_files(path)
     start = None if since is None else str(since)
-    write_time_partitioned(time_slice(ticks.select(*TICK_COLUMNS), "event_time", start, None), new, "event_time")
-    written = spark.read.schema(f"event_time timestamp, {DATE_COLUMN} date").parquet(new).select(DATE_COLUMN)
-    stored = read_tick_table(spark, path).select(DATE_COLUMN)
-    if since is not None:
-        stored = stored.where(F.col(DATE_COLUMN) >= F.lit(since))
-    through = F.lit(-1 if newest is None else newest).cast("long").alias("through")
-    marks = written.unionByName(stored).distinct().select(DATE_COLUMN, through)
-    write_batch(marks.coalesce(1), f"{path}/compacted", generation)
-
-
-def compact_tick_table(spark: SparkSession, path: str, before) -> int:
-    """Fold the batches of dates before ``before`` into the base; returns the number of dates rewritten.
-
-    The newest batch is never folded, since the tick job may still be writing
-    it; ticks that arrive later for a compacted date land in new batches and
-    are folded by the next compaction. One compaction at a time.
-    """
-    from tickbars.session import ensure_checkpoint_dir
-    from tickbars.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
-
-    batches = read_batches(spark, tick_batches_path(path))
-    if batches is None:
-        return 0
-    newest = batches.agg(F.max(BATCH_COLUMN)).first()[0]
-    pending = batches.where((F.col(DATE_COLUMN) < F.lit(as_utc_date(before))) & (F.col(BATCH_COLUMN) < newest))
-    folded = _folded(spark, path)
-    if folded is not None:
-        pending = pending.join(folded, DATE_COLUMN, "left").where(
-            F.col("through").isNull() | (F.col(BATCH_COLUMN) > F.col("through"))
-        )
-    todo = pending.groupBy(DATE_COLUMN).agg(F.max(BATCH_COLUMN).alias("through")).collect()
-    if not todo:
-        return 0
-    dates = [r[DATE_COLUMN] for r in todo]
-    ensure_checkpoint_dir(spark)
-    keep = batches.where(F.col(BATCH_COLUMN) < newest)
-    merged_batches = keep.where(F.col(DATE_COLUMN).isin(dates))
-    if folded is not None:
-        merged_batches = merged_batches.join(folded, DATE_COLUMN, "left").where(
-            F.col("through").isNull() | (F.col(BATCH_COLUMN) > F.col("through"))
-        )
-    base = _current_base(spark, path, folded)
-    merged = merged_batches.select(*TICK_COLUMNS)
-    if base is not None:
-        merged = merged.unionByName(base.where(F.col(DATE_COLUMN).isin(dates)).select(*TICK_COLUMNS))
-    merged = merged.checkpoint(eager=True)
-    generation = 0 if folded is None else folded.agg(F.max(_GENERATION)).first()[0] + 1
-    write_time_partitioned(merged, f"{path}/base/{_GENERATION}={generation}", "event_time")
-    marks = spark.createDataFrame([(r[DATE_COLUMN], int(r["through"])) for r in todo], f"{DATE_COLUMN} date, through long")
-    write_batch(marks.coalesce(1), f"{path}/compacted", generation)
-    return len(dates)
+    write_time_partitioned(time_slice(ticks.select(*TICK_COLUMNS), "event_time", start, None), folder, "event_time")
+    dates = dates_in(spark.read.schema(f"event_time timestamp, {DATE_COLUMN} date").parquet(folder))
+    kept = [file for file in snapshot.files if since is not None and file[0] < since]
+    commit(spark, path, snapshot, kept + [(date, written) for date in dates], snapshot.through)

@@ -20,7 +20,7 @@ from tickbars.functions.timecols import bucket_start, interval_micros, utc_date
 from tickbars.operators import frames as FR
 from tickbars.operators.topic import corrupt_records, decode_records, ticks_of_decoded, topic_ticks
 from tickbars.schemas import BAR_COLUMNS, TICK_COLUMNS
-from tickbars.sources.tables import DATE_COLUMN, append_bar_revisions, tick_batches_path
+from tickbars.sources.tables import DATE_COLUMN, append_bar_revisions, append_ticks
 from tickbars.sources.topics import Topic, as_records, write_topic
 from tickbars.streaming.sinks import read_batches, write_batch, write_version
 
@@ -60,30 +60,26 @@ def start_tick_job(
     """Decode records, flatten their trades and append them to a tick table split by event date.
 
     Read the table with :func:`tickbars.sources.tables.read_tick_table`;
-    :func:`tickbars.sources.tables.compact_tick_table` merges closed dates'
-    micro-batch files into one sorted base.
+    :func:`tickbars.sources.tables.compact_tick_table` folds the files of the
+    micro-batches into few sorted ones while the job runs.
 
     Records that do not decode go, with their bytes, to ``quarantine``; null
     values give no ticks. Nothing is filtered, deduplicated or dropped for
-    lateness. Each micro-batch writes its own ``batch_id`` folders, so a
-    retried batch replaces its first attempt instead of appending twice. With
+    lateness. Each micro-batch writes a folder of its own, so a retried batch
+    does not append twice. With
     ``from_decoded`` the source is the decoded-records table, whose own
     quarantine job diverts what did not decode, and ``quarantine`` is not used.
     """
 
-    def append(ticks: DataFrame, batch_id: int) -> None:
-        dated = ticks.select(*TICK_COLUMNS).withColumn(DATE_COLUMN, utc_date("event_time"))
-        write_batch(dated, tick_batches_path(tick_table), batch_id, (DATE_COLUMN,))
-
     def write_decoded(batch: DataFrame, batch_id: int) -> None:
-        append(ticks_of_decoded_stream(batch), batch_id)
+        append_ticks(ticks_of_decoded_stream(batch), tick_table, batch_id)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Decoded inside the batch, where a narrow source batch is spread over every core first.
         decoded = decode_records(batch, keep=("topic", "partition", "offset", "timestamp", "value")).persist()
         try:
             good = decoded.select("partition", "offset", "timestamp", "type", "data")
-            append(ticks_of_decoded(good), batch_id)
+            append_ticks(ticks_of_decoded(good), tick_table, batch_id)
             write_batch(corrupt_records(decoded), quarantine, batch_id)
         finally:
             decoded.unpersist()
@@ -147,7 +143,7 @@ def start_bar_job(
     Each batch emits the full current bar of every key it touched (update
     mode) and appends those revisions to the table's log, so a batch costs
     what it revised, not the dates it touched; readers see the newest revision
-    of each key over the base (:func:`tickbars.sources.tables.read_bar_log`),
+    of each key over the snapshot (:func:`tickbars.sources.tables.read_bar_log`),
     all five measures replaced. Empty batches write nothing. The rows upserted
     per batch are recorded under ``report``. A failed write raises, so the
     batch is retried, and a retry replaces its own revision folder.
@@ -319,9 +315,9 @@ def start_late_drop_audit_job(
     """Count, per symbol and minute, the ticks a one-minute watermark drops from the bar stream.
 
     The watermark of a batch is the newest event time of the batches before it
-    minus ``watermark``, as the bar job applies it. Each batch records its own
-    newest event time under ``marks`` (one row per batch), so the watermark
-    survives restarts and a retried batch computes the same counts.
+    minus ``watermark``, as the bar job applies it. Each batch records the newest
+    event time so far under ``marks`` and reads only what the batch before it
+    recorded, so the watermark survives restarts and a retried batch computes the same counts.
     """
     delay = interval_micros(watermark)
     ticks = _ticks(records, from_decoded)
@@ -330,10 +326,8 @@ def start_late_drop_audit_job(
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            earlier = read_batches(spark, marks)
-            newest = None
-            if earlier is not None:
-                newest = earlier.where(F.col("batch_id") < batch_id).agg(F.max("max_event_us")).first()[0]
+            earlier = read_batches(spark, f"{marks}/batch_id={batch_id - 1}")
+            newest = None if earlier is None else earlier.first().max_event_us
             if newest is not None:
                 mark = F.timestamp_micros(F.lit(newest - delay))
                 minute = bucket_start("event_time", "1 minute")
@@ -344,7 +338,7 @@ def start_late_drop_audit_job(
                     .agg(F.count(F.lit(1)).alias("dropped_ticks"))
                 )
                 write_batch(dropped, audit, batch_id)
-            this = batch.agg(F.max(F.unix_micros("event_time")).alias("max_event_us"))
+            this = batch.agg(F.greatest(F.max(F.unix_micros("event_time")), F.lit(newest)).alias("max_event_us"))
             write_batch(this, marks, batch_id)
         finally:
             batch.unpersist()
