@@ -213,7 +213,7 @@ def test_latest_version_without_pointer(spark):
 
 
 def test_live_range_at_a_moment(spark):
-    from tickbars.streaming.jobs import live_range_at, start_live_range_job
+    from tickbars.streaming.jobs import live_range_at, start_live_range_job, trailing_ranges
     from tickbars.streaming.sinks import latest_revisions
 
     root = tempfile.mkdtemp(prefix="tickbars-live-")
@@ -221,12 +221,25 @@ def test_live_range_at_a_moment(spark):
     _records(spark, 0, STEPS[0], 0).coalesce(1).write.parquet(topic.path)
     q = start_live_range_job(read_topic_stream(spark, topic), root + "/ranges", root + "/ck", trigger=CATCH_UP)
     q.awaitTermination()
-    ranges = latest_revisions(spark.read.parquet(root + "/ranges"), ["symbol", "window_start"], ["window_end", "volatility"])
-    # At 00:00:55 the window [00:00:00, 00:01:00) holds the ticks at 10 s, 30 s and 50 s: 103 - 99.
-    assert [tuple(r) for r in live_range_at(ranges, T0 + dt.timedelta(seconds=55)).collect()] == [("A", 4.0)]
-    # At 00:00:15 the window ending 00:00:20 holds only the tick at 10 s.
-    assert [tuple(r) for r in live_range_at(ranges, T0 + dt.timedelta(seconds=15)).collect()] == [("A", 0.0)]
+    seconds = latest_revisions(spark.read.parquet(root + "/ranges"), ["symbol", "second"], ["high", "low"])
 
+    def at(second: int) -> list[tuple]:
+        return [tuple(r) for r in live_range_at(seconds, T0 + dt.timedelta(seconds=second)).collect()]
+
+    # Prices are 100 at 10 s, 99 at 30 s and 103 at 50 s.
+    assert at(9) == [] and at(15) == [("A", 0.0)] and at(55) == [("A", 4.0)]
+    assert at(69) == [("A", 4.0)] and at(89) == [("A", 4.0)] and at(90) == [("A", 0.0)] and at(110) == []
+    ranges = {r.second: r.volatility for r in trailing_ranges(seconds).collect()}
+    assert ranges == {T0 + dt.timedelta(seconds=s): v for s, v in ((10, 0.0), (30, 1.0), (50, 4.0))}
+
+
+def test_trailing_ranges_reach_over_the_hour(spark):
+    from tickbars.streaming.jobs import trailing_ranges
+
+    seconds = [("A", T0 + dt.timedelta(seconds=s), float(p), float(p)) for s, p in ((3541, 9), (3590, 5), (3600, 1), (3649, 2), (3660, 3))]
+    rows = trailing_ranges(spark.createDataFrame(seconds, "symbol string, second timestamp, high double, low double")).collect()
+    assert {(r.second - T0).total_seconds(): r.volatility for r in rows} == {3541: 0, 3590: 4, 3600: 8, 3649: 4, 3660: 1}
+    assert len(rows) == 5
 
 
 def test_tick_compaction_keeps_every_tick(spark):

@@ -14,6 +14,8 @@ from tests.brute import Bad, decode, encode
 from tests.compare import assert_same, spark_rows
 from tickbars.functions.avro import decode_envelope, encode_envelope
 from tickbars.plans import envelopes, topic
+from tickbars.sources.tables import table_path
+from tickbars.sources.topics import Topic, read_topic
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -249,3 +251,14 @@ def test_publish_and_replay_round_trips(spark, sf001):
     )
     expected = spark_rows(env.where(ok).select("type", "data"))
     assert_same(spark_rows(envelopes.topic_publish_replay(spark, sf001)), expected)
+
+
+def test_replay_between_two_times(spark, sf0001):
+    path = table_path(sf0001, "topic_records")
+    start, end = dt.datetime(2026, 3, 5), dt.datetime(2026, 3, 6, 12)
+    every = spark_rows(read_topic(spark, Topic(path=path)))
+    some = read_topic(spark, Topic(path=path), start, end)
+    expected = [row for row in every if start <= row[5] < end]
+    assert 0 < len(expected) < len(every)
+    assert_same(spark_rows(some), expected)
+    assert "GreaterThanOrEqual(timestamp" in some._jdf.queryExecution().toString()

@@ -212,15 +212,14 @@ def bar_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_volatility_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing one-minute price range per symbol, one value per ten-second step, kept live."""
+    """The trailing one-minute price range per symbol, at every second in which it traded, kept live."""
     f = run_folder(spark, "live_volatility_stream")
     _run_twice(
         lambda: jobs.start_live_range_job(
-            read_topic_stream(spark, _topic(data_dir)), f + "/ranges", f + "/checkpoint", trigger=CATCH_UP
+            read_topic_stream(spark, _topic(data_dir)), f + "/seconds", f + "/checkpoint", trigger=CATCH_UP
         )
     )
-    revisions = spark.read.parquet(f + "/ranges")
-    return latest_revisions(revisions, ["symbol", "window_start"], ["window_end", "volatility"])
+    return jobs.trailing_ranges(latest_revisions(spark.read.parquet(f + "/seconds"), ["symbol", "second"], ["high", "low"]))
 
 
 def stream_frames_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars.functions.timecols import as_timestamp
 from tickbars.schemas import RECORD
 
 RECORD_COLUMNS = [f.name for f in RECORD.fields]
@@ -46,19 +48,39 @@ def _kafka_split(spark: SparkSession) -> dict:
     return {"minPartitions": str(cores)} if cores else {}
 
 
-def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
-    """Every retained record, from the earliest offset (a replay or backfill)."""
+def _epoch_ms(time: dt.datetime) -> str:
+    """Epoch milliseconds of a time, which is in UTC unless it says otherwise."""
+    return str(int((time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)).timestamp() * 1000))
+
+
+def read_topic(spark: SparkSession, topic: Topic, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+    """Every retained record, from the earliest offset, for a replay or backfill.
+
+    With ``start`` or ``end``, only records sent in ``[start, end)``: a broker turns the times
+    into offsets, and a folder's files are skipped by their statistics, so a day costs a day.
+    """
+    sent = F.lit(True)
+    if start is not None:
+        sent = sent & (F.col("timestamp") >= as_timestamp(start))
+    if end is not None:
+        sent = sent & (F.col("timestamp") < as_timestamp(end))
     if topic.is_kafka:
+        times = {"startingTimestamp": start, "endingTimestamp": end}
+        bounds = {option: _epoch_ms(time) for option, time in times.items() if time is not None}
+        if start is not None:
+            bounds["startingOffsetsByTimestampStrategy"] = "latest"  # nothing, if all records are older
         return (
             spark.read.format("kafka")
             .option("kafka.bootstrap.servers", topic.bootstrap_servers)
             .option("subscribe", topic.name)
             .option("startingOffsets", "earliest")
             .options(**_kafka_split(spark))
+            .options(**bounds)
             .options(**topic.options)
             .load()
+            .where(sent)
         )
-    return spark.read.schema(RECORD).options(**topic.options).parquet(topic.path).select(*RECORD_COLUMNS)
+    return spark.read.schema(RECORD).options(**topic.options).parquet(topic.path).select(*RECORD_COLUMNS).where(sent)
 
 
 def read_topic_stream(

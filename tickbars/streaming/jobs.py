@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickbars.functions.timecols import bucket_start, interval_micros, utc_date
+from tickbars.functions.timecols import as_timestamp, bucket_start, interval_micros, utc_date
 from tickbars.operators import frames as FR
 from tickbars.operators.topic import corrupt_records, decode_records, ticks_of_decoded, topic_ticks
 from tickbars.schemas import BAR_COLUMNS, TICK_COLUMNS
@@ -220,47 +220,48 @@ def start_live_range_job(
     revisions: str,
     checkpoint: str,
     lookback: str = "1 minute",
-    step: str = "10 seconds",
     trigger: dict | None = None,
     from_decoded: bool = False,
 ) -> StreamingQuery:
-    """Trailing price range per symbol over sliding ``lookback`` windows ending every ``step``.
+    """The highest and lowest price of each symbol in every second, from which trailing ranges are read.
 
-    The windows are event-time windows under a watermark of ``lookback``;
-    every batch writes the revised windows as one revision, and the newest
-    revision of the window ending at the current step is the live value.
+    A tick counts in one second only, however long the interval asked for later. A
+    second can be revised until the watermark, ``lookback`` behind, has passed it; every batch
+    writes the revised seconds, and the newest revision of each is the current one.
     """
     ticks = _ticks(records, from_decoded).withWatermark("event_time", lookback)
-    ranges = ticks.groupBy(F.window("event_time", lookback, step), "symbol").agg(
-        (F.max("price") - F.min("price")).alias("volatility")
-    )
-    out = ranges.select(
-        "symbol",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "volatility",
+    seconds = ticks.groupBy(F.window("event_time", "1 second"), "symbol").agg(
+        F.max("price").alias("high"), F.min("price").alias("low")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, revisions, batch_id)
 
-    writer = out.writeStream.outputMode("update").foreachBatch(write)
-    return _start(writer, checkpoint, trigger, _name("live_range", checkpoint))
+    out = seconds.select("symbol", F.col("window.start").alias("second"), "high", "low")
+    return _start(out.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger, _name("live_range", checkpoint))
 
 
-def live_range_at(ranges: DataFrame, as_of=None, step: str = "10 seconds") -> DataFrame:
-    """The trailing range per symbol as a dashboard shows it at ``as_of`` (default: now).
+def trailing_ranges(seconds: DataFrame, lookback: str = "1 minute") -> DataFrame:
+    """``symbol, second, volatility``: the price range over ``lookback`` up to each second in which the symbol traded."""
+    at = F.unix_seconds("second")
+    # by hour as well, so that no task holds the whole history of a symbol; an hour also gets the seconds just before it
+    reach = interval_micros(lookback) // 1_000_000 - 1
+    hours = F.array_distinct(F.array(F.floor(at / 3600), F.floor((at + reach) / 3600)))
+    held = seconds.select("symbol", "second", "high", "low", at.alias("at"), F.explode(hours).alias("hour"))
+    span = Window.partitionBy("symbol", "hour").orderBy("at").rangeBetween(-reach, Window.currentRow)
+    ranges = held.withColumn("volatility", F.max("high").over(span) - F.min("low").over(span))
+    return ranges.where(F.col("hour") == F.floor(F.col("at") / 3600)).select("symbol", "second", "volatility")
 
-    ``ranges`` holds the newest revision of each window; the live value is the
-    window ending at the first step boundary after ``as_of``.
-    """
-    from tickbars.functions.timecols import as_timestamp
 
+def live_range_at(seconds: DataFrame, as_of=None, lookback: str = "1 minute") -> DataFrame:
+    """The trailing range per symbol as a dashboard shows it at ``as_of`` (default: now), to the second.
+
+    ``seconds`` holds the newest revision of each second. The second of ``as_of`` is the last that counts.
+    """
     now = F.current_timestamp() if as_of is None else as_timestamp(as_of)
-    w = interval_micros(step)
-    us = F.unix_micros(now)
-    end = F.timestamp_micros(us - F.pmod(us, F.lit(w)) + F.lit(w))
-    return ranges.where(F.col("window_end") == end).select("symbol", "volatility")
+    age = F.unix_seconds(now) - F.unix_seconds("second")
+    recent = seconds.where((age >= 0) & (age < interval_micros(lookback) // 1_000_000))
+    return recent.groupBy("symbol").agg((F.max("high") - F.min("low")).alias("volatility"))
 
 
 # ---------------------------------------------------------------- audits and quarantine
