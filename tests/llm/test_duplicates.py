@@ -60,6 +60,15 @@ def test_repeated_passages(docs, nothing):
     assert substring_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_passages_of_rows_that_repeat_an_id(spark):
+    text = " ".join(f"w{at}" for at in range(40))
+    rows = spark.createDataFrame([(7, text), (7, text), (9, text)], "doc_id long, text string")
+    for parts in (1, 3):  # whether they lie in one partition or several
+        found = substring_dedup.remove_repeats(rows.repartition(parts)).collect()
+        removed = sorted((row.doc_id, row.n_removed) for row in found)
+        assert removed == [(7, 0), (7, 0), (9, 40)]
+
+
 def _linked_groups() -> dict[int, tuple[int, int]]:
     sets, group = {}, {}
     for doc_id, text, *_ in documents():

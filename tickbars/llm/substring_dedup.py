@@ -14,7 +14,6 @@ and compared.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -111,11 +110,10 @@ def _shared(*, later_only: bool):
         runs, docs, places = (gathered(open_, name) for name in ("runs", "docs", "places"))
         order = np.lexsort((docs, runs))
         runs, docs, places = runs[order], docs[order], places[order]
-        same = runs[1:] == runs[:-1]
-        found = np.zeros(len(runs), dtype=bool)
-        found[1:] |= same
-        if not later_only:
-            found[:-1] |= same
+        begin = np.flatnonzero(np.append(True, runs[1:] != runs[:-1])[: len(runs)])
+        count = np.diff(np.append(begin, len(runs)))
+        # rows that repeat the id of the first document are not later than it
+        found = docs != np.repeat(docs[begin], count) if later_only else np.repeat(count > 1, count)
         docs = np.concatenate([docs[found], gathered(known, "docs")]).astype(np.int64)
         places = np.concatenate([places[found], gathered(known, "places")]).astype(np.int32)
         return pa.table({"doc_id": docs, "place": places})
