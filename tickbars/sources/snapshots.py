@@ -49,15 +49,20 @@ def _is_complete(spark: SparkSession, folder: str) -> bool:
     return "_SUCCESS" in _folders(spark, folder)
 
 
+def _newest(spark: SparkSession, path: str) -> str | None:
+    """The name of the newest complete snapshot."""
+    names = sorted(_folders(spark, f"{path}/snapshots"), reverse=True)
+    return next((name for name in names if _is_complete(spark, f"{path}/snapshots/{name}")), None)
+
+
 def current_snapshot(spark: SparkSession, path: str) -> Snapshot:
     """The newest complete snapshot; of a table without one, a snapshot without files."""
-    for name in sorted(_folders(spark, f"{path}/snapshots"), reverse=True):
-        folder = f"{path}/snapshots/{name}"
-        if _is_complete(spark, folder):
-            rows = spark.read.schema("day date, written string, through long").parquet(folder).collect()
-            files = tuple(sorted((row.day, row.written) for row in rows if row.written is not None))
-            return Snapshot(int(name), rows[0].through, files)
-    return Snapshot()
+    name = _newest(spark, path)
+    if name is None:
+        return Snapshot()
+    rows = spark.read.schema("day date, written string, through long").parquet(f"{path}/snapshots/{name}").collect()
+    files = tuple(sorted((row.day, row.written) for row in rows if row.written is not None))
+    return Snapshot(int(name), rows[0].through, files)
 
 
 def commit(spark: SparkSession, path: str, before: Snapshot, files: list[tuple[dt.date, str]], through: int) -> None:
@@ -65,10 +70,9 @@ def commit(spark: SparkSession, path: str, before: Snapshot, files: list[tuple[d
 
     One maintenance job at a time: if another one has committed since ``before`` was read, this fails.
     """
-    names = _folders(spark, f"{path}/snapshots")
-    if current_snapshot(spark, path).number != before.number:
+    if int(_newest(spark, path) or -1) != before.number:
         raise RuntimeError(f"{path} was changed by another job; run this one again")
-    number = max(map(int, names), default=-1) + 1
+    number = max(map(int, _folders(spark, f"{path}/snapshots")), default=-1) + 1
     rows = [(date, written, through) for date, written in files] or [(None, None, through)]
     snapshot = spark.createDataFrame(rows, "day date, written string, through long")
     snapshot.coalesce(1).write.mode("error").parquet(f"{path}/snapshots/{number:08d}")
