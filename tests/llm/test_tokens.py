@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import io
-import os
 import random
+import re
 from array import array
 
 import pytest
@@ -28,10 +28,12 @@ def encoding(ranks_file):
     return tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+_ODD_PARTS = [" ", "  ", "\n", " \n", "\n ", "\t", "a", "the", "é", "日本", "123", ".", ", ", "!!", "'s", "don't", "\xa0", "\x85", "😀"]
+
+
 def _odd_texts(count: int) -> list[str]:
     random.seed(count)
-    parts = [" ", "  ", "\n", " \n", "\n ", "\t", "a", "the", "é", "日本", "123", ".", ", ", "!!", "'s", "don't", "\xa0", "\x85", "😀"]
-    return ["".join(random.choices(parts, k=random.randint(0, 14))) for _ in range(count)]
+    return ["".join(random.choices(_ODD_PARTS, k=random.randint(0, 14))) for _ in range(count)]
 
 
 def test_ids_equal_the_library_for_odd_white_space_and_scripts(ranks_file, encoding):
@@ -94,11 +96,17 @@ def test_counts_stay_right_under_edits(monkeypatch, encoding):
     for text in _odd_texts(3000):
         leaves = token_counts.cut_leaves(text)
         tree = token_counts.CountTree([len(leaf) for leaf in leaves], [count(leaf) for leaf in leaves])
-        for replacement in random.choices(_odd_texts(5), k=3):
-            first = random.randint(0, len(text))
-            end = random.randint(first, min(len(text), first + 6))
-            text, _ = tree.edit(text, (first, end, replacement), count)
-            assert tree.tokens == count(text)
+        for _ in range(3):
+            places = sorted(random.choices(range(len(text) + 1), k=2 * random.randint(1, 3)))
+            edits = [(first, end, random.choice(_ODD_PARTS)) for first, end in zip(places[::2], places[1::2], strict=True)]
+            expected, done = "", 0
+            for first, end, replacement in edits:
+                expected, done = expected + text[done:first] + replacement, end
+            expected += text[done:]
+            text, _ = tree.edit(text, edits, count)
+            assert (text, tree.tokens) == (expected, count(expected))
+            chars, tokens = tree.leaves()
+            assert (chars.sum(), tokens.sum()) == (len(text), tree.tokens)
 
 
 def test_counts_after_masking(spark, encoding, ranks_file):
@@ -111,4 +119,26 @@ def test_counts_after_masking(spark, encoding, ranks_file):
         at: (len(encoding.encode_ordinary(text or "")), len(encoding.encode_ordinary(after)))
         for at, (text, after) in enumerate(zip(texts, masked, strict=True))
     }
-    assert os.environ["TOKENIZER_DIR"]
+
+
+def test_masks_do_not_depend_on_other_matches():
+    # made-up card number in Arabic digits
+    card = "\u0664\u0661\u0661\u0661" * 4
+    patterns = [(re.compile(pattern), mark) for pattern, mark in MASKS.items()]
+    assert token_counts.find_matches(card, patterns) == [(0, 16, "<card>")]
+    found = token_counts.find_matches("abcd ab", [(re.compile("bc"), "1"), (re.compile("ab|d"), "2")])
+    assert found == [(1, 3, "1"), (3, 4, "2"), (5, 7, "2")]
+
+
+def test_edits_follow_edits_and_rows_keep_apart(spark, encoding, ranks_file):
+    text = "one two  three\nfour " * 40
+    rows = [(1, text), (1, text), (None, "a b"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    trees = token_counts.build_trees(docs, ranks_file)
+    for word, other in (("two", "2 "), ("2", "zwei"), ("four", "")):
+        trees = token_counts.recount(trees.withColumn("edits", token_counts.masking_edits("text", {word: other})), ranks_file)
+        text = text.replace(word, other)
+    got = sorted((row.doc_id or 0, row.text or "", row.n_tokens) for row in trees.collect())
+    assert got == [(at, some, len(encoding.encode_ordinary(some))) for at, some in ((0, "a b"), (1, text), (1, text), (2, ""))]
+    assert token_counts.count_masked(docs, ranks_file, MASKS).count() == 4
+    assert token_counts.count_masked(docs.filter("false"), ranks_file, MASKS).count() == 0
