@@ -65,21 +65,43 @@ def test_url_rules_come_before_the_classifier(spark):
         assert row.verdict == verdict or (verdict is None and row.verdict in ("allow", "block"))
 
 
+def _least_loaded(sizes: list[int], shards: int) -> list[int]:
+    loads = [0] * shards
+    for size in sorted(sizes, reverse=True):
+        loads[loads.index(min(loads))] += size
+    return loads
+
+
 def test_shards_are_balanced_and_keep_equal_texts_together(spark):
-    rows = documents()
+    rows = documents() + [(7, "ab cd", None, 1, ""), (7, "ab cd", None, 1, ""), (None, None, None, 1, "")]
+    rows += [(1000 + at, f"{at:04}", None, 1, "") for at in range(300)]  # many groups of one size
     got = sharding.assign_shards(spark.createDataFrame(rows, COLUMNS), 3).collect()
-    texts = {doc_id: (text or "").encode() for doc_id, text, *_ in rows}
-    assert {row.doc_id: (row.size, row.text_crc32) for row in got} == {
-        i: (len(text) + 1, zlib.crc32(text)) for i, text in texts.items()
-    }
-    assert len({(texts[row.doc_id], row.shard) for row in got}) == len(set(texts.values()))
+    texts = [(doc_id, (text or "").encode()) for doc_id, text, *_ in rows]
+    expected = Counter((doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts)
+    assert Counter((row.doc_id, row.size, row.text_crc32) for row in got) == expected
+    groups = Counter()
+    for _, text in texts:
+        groups[zlib.crc32(text)] += len(text) + 1
+    assert len({(row.text_crc32, row.shard) for row in got}) == len(groups)
+    loads = Counter()
+    for row in got:
+        loads[row.shard] += row.size
+    assert [loads[shard] for shard in range(3)] == _least_loaded(list(groups.values()), 3)
     for shard, count in Counter(row.shard for row in got).items():
         assert sorted(row.slot for row in got if row.shard == shard) == list(range(count))
+    assert sharding.assign_shards(spark.createDataFrame([], COLUMNS), 3).count() == 0
 
 
 def test_longest_first():
-    placed = sharding.longest_first([("a", 7), ("b", 5), ("c", 4), ("d", 4), ("e", 2)], 2)
-    assert dict(placed) == {"a": 0, "b": 1, "c": 1, "d": 0, "e": 1}
+    random.seed(3)
+    for _ in range(200):
+        classes = {random.randint(1, 50): random.choice((1, 2, 7, 65, 300, 1001)) for _ in range(random.randint(0, 9))}
+        if random.random() < 0.5:
+            classes[random.randint(1000, 90000)] = random.randint(1, 3)
+        placed = sharding.longest_first(classes.items(), 5)
+        assert {size: sum(taken) for size, taken in placed} == classes
+        loads = [sum(size * taken[shard] for size, taken in placed) for shard in range(5)]
+        assert loads == _least_loaded([size for size, count in classes.items() for _ in range(count)], 5)
 
 
 @pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])

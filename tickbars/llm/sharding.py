@@ -1,11 +1,10 @@
 """Balanced shards by longest-processing-time scheduling.
 
-Documents with equal texts form a group that must stay together. Groups are
-taken from the largest to the smallest and each goes to the shard that holds
-the fewest bytes so far. Only groups above a fixed fraction of the corpus are
-scheduled one by one (there can be no more than that fraction allows); smaller
-ones are scheduled in bundles, so the schedule has a bounded number of items at
-any size of the corpus.
+Documents with equal texts form a group that must stay together. Groups are taken
+from the largest to the smallest and each goes to the shard that holds the fewest
+bytes so far. Groups of one size are interchangeable, so the schedule is made of
+how many groups there are of each size: sizes that differ are few, however many
+groups there are (a corpus of B bytes has at most the square root of 2B of them).
 """
 
 from __future__ import annotations
@@ -13,26 +12,65 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.llm.tables import written
 
-BUNDLES = 1 << 14
 ROWS_PER_RUN = 100_000
+MOST_FREQUENT = 1 << 12  # groups with at least this fraction of all rows are joined apart; there are no more than this
+_ONE_BY_ONE = 64
 
 
-def longest_first(items: Iterable[tuple[object, int]], shards: int) -> list[tuple[object, int]]:
-    """Assign ``(key, size)`` items to shards, the largest first, each to the least loaded."""
+def _below(loads: list[int], size: int, level: int) -> list[int]:
+    """How many items of ``size`` each shard takes while its load is below ``level``."""
+    return [max(0, -((load - level) // size)) for load in loads]
+
+
+def longest_first(classes: Iterable[tuple[int, int]], shards: int) -> list[tuple[int, list[int]]]:
+    """Give ``count`` items of each ``size`` to shards, the largest first, each to the least loaded.
+
+    Returns for each size, from the largest, how many of its items each shard gets.
+    """
     loads = [(0, shard) for shard in range(shards)]
     placed = []
-    for key, size in sorted(items, key=lambda item: (-item[1], item[0])):
-        load, shard = heapq.heappop(loads)
-        placed.append((key, shard))
-        heapq.heappush(loads, (load + size, shard))
+    for size, count in sorted(classes, reverse=True):
+        taken = [0] * shards
+        if count > _ONE_BY_ONE:
+            # the same choices at once: all shards fill up to the highest level that the items reach
+            held = [load for load, _ in sorted(loads, key=lambda item: item[1])]
+            low, high = min(held), min(held) + (count + 1) * size
+            while high - low > 1:
+                middle = (low + high) // 2
+                low, high = (middle, high) if sum(_below(held, size, middle)) <= count else (low, middle)
+            taken = _below(held, size, low)
+            loads = [(load + items * size, shard) for shard, (load, items) in enumerate(zip(held, taken, strict=True))]
+            heapq.heapify(loads)
+        for _ in range(count - sum(taken)):
+            load, shard = loads[0]
+            taken[shard] += 1
+            heapq.heapreplace(loads, (load + size, shard))
+        placed.append((size, taken))
     return placed
 
 
+def _numbered(rows: DataFrame, by: str, order: list[str | Column], runs: int, name: str) -> DataFrame:
+    """Number the rows of each value of ``by`` from 0, without bringing them all to one task."""
+    rows = rows.withColumn("_run", F.pmod(F.xxhash64(*order), F.lit(runs)))
+    # number rows within short runs, then shift each run past the runs before it
+    before = Window.partitionBy(by).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        rows.groupBy(by, "_run")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+        .drop("_rows")
+    )
+    within = Window.partitionBy(by, "_run").orderBy(*order)
+    numbered = rows.withColumn("_number", F.row_number().over(within) - 1).join(offsets, [by, "_run"])
+    return numbered.withColumn(name, F.col("_offset") + F.col("_number")).drop("_run", "_offset", "_number")
+
+
 def assign_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, size, text_crc32, shard, slot`` of every row.
 
@@ -41,7 +79,6 @@ def assign_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text
     numbers the rows of a shard from 0 without gaps; rows that repeat an id get a
     slot each. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
     text = F.coalesce(text_col, F.lit(""))
     rows = written(
         docs.select(
@@ -52,37 +89,36 @@ def assign_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text
         ),
         "shard-rows",
     )
-    groups = rows.groupBy("_group").agg(F.sum("size").alias("_bytes"))
-    total, count = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
-    alone = F.col("_bytes") * BUNDLES >= total
-    item = F.when(alone, F.col("_group")).otherwise(F.pmod("_group", F.lit(BUNDLES)))
-    groups = groups.select("_group", alone.alias("_alone"), item.alias("_item"), "_bytes")
-    items = groups.groupBy("_alone", "_item").agg(F.sum("_bytes").alias("_bytes")).collect()
-    placed = longest_first((((r._alone, r._item), r._bytes) for r in items), shards)
-    schedule = spark.createDataFrame(
-        [(alone, item, shard) for (alone, item), shard in placed], "_alone boolean, _item long, shard int"
-    )
-    large = schedule.filter("_alone").select(F.col("_item").alias("_group"), F.col("shard").alias("_own"))
-    bundles = schedule.filter("NOT _alone").select(F.col("_item").alias("_bundle"), F.col("shard").alias("_shared"))
+    groups = rows.groupBy("_group").agg(F.sum("size").alias("_bytes"), F.count(F.lit(1)).alias("_rows"))
+    groups = written(groups, "shard-groups")
+    sizes = groups.groupBy("_bytes").agg(F.count(F.lit(1)).alias("groups"), F.sum("_rows").alias("rows")).toArrow()
+    count = sum(sizes.column("rows").to_pylist())
     runs = max(64, -(-count // ROWS_PER_RUN))
-    sharded = (
-        rows.withColumn("_bundle", F.pmod("_group", F.lit(BUNDLES)))
-        .join(F.broadcast(large), "_group", "left")
-        .join(F.broadcast(bundles), "_bundle", "left")
-        .withColumn("shard", F.coalesce("_own", "_shared"))
-        .withColumn("_run", F.pmod(F.xxhash64(id_col, "text_crc32"), F.lit(runs)))
+    placed = longest_first(zip(*(sizes.column(at).to_pylist() for at in ("_bytes", "groups")), strict=True), shards)
+    schedule = docs.sparkSession.createDataFrame(
+        pa.table(
+            {
+                "_bytes": pa.array([size for size, _ in placed], pa.int64()),
+                "_taken": pa.array([taken for _, taken in placed], pa.list_(pa.int64())),
+            }
+        )
     )
-    # number rows within short runs, then shift each run past the runs before it
-    before = Window.partitionBy("shard").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sharded.groupBy("shard", "_run")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-        .drop("_rows")
+    # the groups of a size go to shard 0 up to the number that it takes, then to shard 1, and so on
+    passed = F.aggregate(
+        "_taken",
+        F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).alias("shard")),
+        lambda state, taken: F.struct(
+            (state.end + taken).alias("end"),
+            (state.shard + F.when(state.end + taken <= F.col("_at"), 1).otherwise(0)).alias("shard"),
+        ),
     )
-    order = Window.partitionBy("shard", "_run").orderBy(id_col, "text_crc32")
-    return (
-        sharded.withColumn("_number", F.row_number().over(order) - 1)
-        .join(offsets, ["shard", "_run"])
-        .select(id_col, "size", "text_crc32", "shard", (F.col("_offset") + F.col("_number")).alias("slot"))
+    numbered = _numbered(groups, "_bytes", ["_group"], runs, "_at").join(schedule, "_bytes")
+    sharded = written(numbered.select("_group", "_rows", passed.shard.alias("shard")), "shard-groups")
+    frequent = F.col("_rows") * MOST_FREQUENT >= count
+    few = sharded.filter(frequent).select("_group", F.col("shard").alias("_shard"))
+    marked = rows.join(F.broadcast(few), "_group", "left")
+    rest = marked.filter("_shard IS NULL").drop("_shard").join(sharded.filter(~frequent).drop("_rows"), "_group")
+    whole = marked.filter("_shard IS NOT NULL").withColumnRenamed("_shard", "shard").unionByName(rest)
+    return _numbered(whole, "shard", [id_col, "text_crc32"], runs, "slot").select(
+        id_col, "size", "text_crc32", "shard", "slot"
     )
