@@ -38,13 +38,39 @@ def test_leaked_items_are_found_with_some_words_changed(spark):
             changed[random.randrange(len(changed))] = random.choice(vocabulary)
         docs.append((item, " ".join([*random.choices(vocabulary, k=70), *changed, *random.choices(vocabulary, k=20)])))
         expected.add((item, item))
-    items += [(900, None), (901, "too short"), (902, "")]
+    items += [(900, None), (902, "")]
     table = spark.createDataFrame(items, "item_id long, text string")
     found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), table)
     got = {(row.doc_id, row.item_id) for row in found.collect()}
     assert got <= expected and len(got) >= 0.95 * len(expected)
 
 
+def test_short_and_unchanged_items_are_found_like_by_brute_force(spark):
+    random.seed(4)
+    items = [(at, " ".join(random.choices("abc", k=random.randint(1, 7)))) for at in range(40)]
+    items += [(50, items[0][1]), (51, None), (52, " "), (53, " ".join(f"w{at}" for at in range(12)))]
+    docs = [(at, " \n".join(random.choices("abcD", k=random.randint(0, 12)))) for at in range(60)]
+    docs += [(70, None), (71, f"a {items[-1][1]} b"), (72, items[5][1].upper())]
+    expected = set()
+    for doc_id, text in docs:
+        found = (text or "").lower().split()
+        for item_id, item in items:
+            item = (item or "").split()
+            places = [at for at in range(len(found) - len(item) + 1) if item and found[at : at + len(item)] == item]
+            if places:
+                expected.add((doc_id, item_id, places[0], 0, len(item), len(found)))
+    table, benchmark = (
+        spark.createDataFrame([(*row, "clash") for row in rows], f"{key} long, text string, edits string")
+        for key, rows in (("doc_id", docs), ("item_id", items))
+    )
+    got = decontaminate.find_leaks(table, benchmark)
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+    copied = {row.item_id for row in got.filter("doc_id = 72").filter(decontaminate.is_copied()).collect()}
+    assert 5 in copied
+    assert decontaminate.find_leaks(table.filter("false"), benchmark).count() == 0
+    assert decontaminate.find_leaks(table, benchmark.filter("false")).count() == 0
+
+
 def test_url_rules_come_before_the_classifier(spark):
     urls = [
         ("https://a.net/x", "a.net", "/x", "net/", "block"),

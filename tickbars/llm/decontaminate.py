@@ -10,6 +10,7 @@ whose edit distance is then computed exactly.
 
 An item of n words with k edits keeps at least ``n - 2 - 3k`` of its word triples,
 so windows with fewer triples of the benchmark cannot match and are not embedded.
+Short items have too few words to sample; they are looked up as exact word sequences.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.llm import words as w
 
 EDIT_SHARE = 0.15  # words of an item that may be changed, added or missing
-LEAST_WORDS = 8  # shorter items occur by chance
+LEAST_WORDS = 8  # shorter items must occur word for word
 REPETITIONS = 24
 SAMPLED = 3
 GROWTH = 1.3  # items are sampled together with others up to this much longer
@@ -52,6 +53,7 @@ class Benchmark:
     triples: np.ndarray
     marks: np.ndarray  # which low bits of a hash any triple has
     classes: list[SizeClass]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by number of words: sorted hashes of whole items, and their ids
 
 
 def allowed_edits(length: int) -> int:
@@ -88,10 +90,17 @@ def edits_from(item: np.ndarray, text: np.ndarray) -> int:
 
 
 def prepare(rows: list[tuple[int, str]]) -> Benchmark:
-    """Index the items ``(item_id, text)`` of at least ``LEAST_WORDS`` words."""
+    """Index the items ``(item_id, text)``; those without words are left out."""
     texts = w.split_words(pa.array([text for _, text in rows], pa.string()))
     hashes = w.hash_words(texts)
     found = [(rows[i][0], hashes[texts.first[i] : texts.first[i + 1]]) for i in range(len(rows))]
+    short = {}
+    for length in range(1, LEAST_WORDS):
+        some = [(item, words) for item, words in found if len(words) == length]
+        if some:
+            keys = np.concatenate([w.hash_runs(words, length) for _, words in some])
+            order = np.argsort(keys)
+            short[length] = (keys[order], np.array([item for item, _ in some], dtype=np.int64)[order])
     found = sorted(((item, words) for item, words in found if len(words) >= LEAST_WORDS), key=lambda x: len(x[1]))
     triples = np.unique(np.concatenate([w.hash_runs(words, _TRIPLE) for _, words in found] or [np.empty(0, np.uint64)]))
     marks = np.zeros(int(_MASK) + 1, dtype=bool)
@@ -114,7 +123,7 @@ def prepare(rows: list[tuple[int, str]]) -> Benchmark:
         classes.append(SizeClass(int(lengths[end - 1]), max(least, 1), places, keys, items))
         begin = end
     ids = np.array([item for item, _ in found], dtype=np.int64)
-    return Benchmark(ids, [words for _, words in found], triples, marks, classes)
+    return Benchmark(ids, [words for _, words in found], triples, marks, classes, short)
 
 
 def _candidates(benchmark: Benchmark, words: w.Words, hashes: np.ndarray) -> set[tuple[int, int]]:
@@ -143,8 +152,23 @@ def _candidates(benchmark: Benchmark, words: w.Words, hashes: np.ndarray) -> set
     return found
 
 
-def leaks_in(benchmark: Benchmark, texts: pa.Array) -> list[tuple[int, int, int, int]]:
-    """``(text, item, first word, edits)`` of the nearest match of each item in each text."""
+def _short_leaks(benchmark: Benchmark, words: w.Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+    """Where each short item first occurs in each text."""
+    for length, (keys, items) in benchmark.short.items():
+        runs = w.hash_runs(hashes, length)
+        left = np.searchsorted(keys, runs)
+        at = np.flatnonzero(keys[np.minimum(left, len(keys) - 1)] == runs)
+        text = np.searchsorted(words.first, at, side="right") - 1
+        inside = at + length <= words.first[text + 1]
+        at, text = at[inside], text[inside]
+        _, first = np.unique(np.stack([text, left[at]]), axis=1, return_index=True)
+        for place, where in zip(at[first], text[first], strict=True):
+            for item in items[left[place] : np.searchsorted(keys, runs[place], side="right")]:
+                yield int(where), int(item), int(place - words.first[where]), 0, length
+
+
+def leaks_in(benchmark: Benchmark, texts: pa.Array) -> list[tuple[int, int, int, int, int, int]]:
+    """``(text, item, first word, edits, words of the item, words of the text)``: each item's nearest match in each text."""
     words = w.split_words(texts)
     hashes = w.hash_words(words)
     best: dict[tuple[int, int], tuple[int, int]] = {}
@@ -158,23 +182,35 @@ def leaks_in(benchmark: Benchmark, texts: pa.Array) -> list[tuple[int, int, int,
             edits = edits_from(benchmark.words[item], hashes[begin:end])
             if edits <= most:
                 best[text, item] = (edits, begin - int(words.first[text]))
-    return [(text, int(benchmark.ids[item]), place, edits) for (text, item), (edits, place) in sorted(best.items())]
+    found = [
+        (text, int(benchmark.ids[item]), place, edits, len(benchmark.words[item]))
+        for (text, item), (edits, place) in best.items()
+    ]
+    counts = words.counts()
+    return [(*leak, int(counts[leak[0]])) for leak in sorted([*found, *_short_leaks(benchmark, words, hashes)])]
+
+
+def is_copied() -> Column:
+    """Whether a leak is no chance: the item is not short, or makes up at least half of its document."""
+    return (F.col("item_words") >= LEAST_WORDS) | (2 * F.col("item_words") >= F.col("doc_words"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, item_id, first_word, edits`` for every benchmark item found in a document.
+    """``doc_id, item_id, first_word, edits, item_words, doc_words`` for every benchmark item found in a document.
 
     An item is found if some passage is within ``EDIT_SHARE`` of its words in edit
-    distance, letters compared without case. Null or empty texts contain
-    nothing; items that are null or shorter than ``LEAST_WORDS`` words are not
-    searched. Repeated rows of either table give repeated results.
+    distance, letters compared without case. Items shorter than ``LEAST_WORDS`` words
+    are found where all their words occur in order; as such phrases also occur by
+    chance, ``item_words`` and ``doc_words`` tell how long item and document are.
+    Null or empty texts contain nothing, and null or empty items are nowhere.
+    Repeated rows of either table give repeated results; an empty table gives none.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.lower(text_col).alias("text"))
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text"))
     items = items.filter("text IS NOT NULL")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = size // BLOCK_BYTES + 1
-    schema = "doc_id bigint, item_id bigint, first_word int, edits int"
+    schema = "doc_id bigint, item_id bigint, first_word int, edits int, item_words int, doc_words int"
     found = None
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
@@ -183,10 +219,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         def task(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for texts in w.slices(batch, "text"):
-                    leaks = np.array(leaks_in(index.value, texts.column("text")), dtype=np.int64).reshape(-1, 4)
+                    leaks = np.array(leaks_in(index.value, texts.column("text")), dtype=np.int64).reshape(-1, 6)
                     columns = [texts.column("doc_id").take(pa.array(leaks[:, 0])), pa.array(leaks[:, 1])]
-                    columns += [pa.array(leaks[:, i].astype(np.int32)) for i in (2, 3)]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "first_word", "edits"])
+                    columns += [pa.array(leaks[:, i].astype(np.int32)) for i in range(2, 6)]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "first_word", "edits", "item_words", "doc_words"])
 
         leaks = rows.mapInArrow(w.frugal(task), schema)
         found = leaks if found is None else found.unionByName(leaks)

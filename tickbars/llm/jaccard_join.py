@@ -293,20 +293,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = written(_linked(stars, heads, sets), "jaccard-links")
     joined = written(components(links), "jaccard-components")
 
-    # documents of one list that are still apart
+    # documents of one list that are still apart, joined from the smaller set to the larger
     places = lists.drop("pivot", "pivot_size").join(
         joined.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left"
     )
     places = places.withColumn("component", F.coalesce("component", "doc_id"))
     mixed = places.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
     apart = written(places.join(mixed.select("shingle"), "shingle"), "jaccard-apart")
-    left, right = apart.alias("l"), apart.alias("r")
-    # if this is the first shingle that the pair has in common, it can share no more than this
+    # a set can share no more than what follows the first common shingle, and must share this much with any larger one
+    smaller = apart.filter(f"{100 + PERCENT} * (size - place) >= {2 * PERCENT} * size")
+    left, right = smaller.alias("l"), apart.alias("r")
+    # the same for both sets of a pair
     reachable = "least(l.size - l.place, r.size - r.place)"
     enough = f"{100 + PERCENT} * ({reachable}) >= {PERCENT} * (l.size + r.size)"
     pairs = (
         left.join(right, F.col("l.shingle") == F.col("r.shingle"))
-        .filter("l.doc_id < r.doc_id AND l.component != r.component")
+        .filter("(l.size < r.size OR l.size = r.size AND l.doc_id < r.doc_id) AND l.component != r.component")
         .filter(_fits("l.size", "r.size"))
         .filter(enough)
         .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"))
