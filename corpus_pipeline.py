@@ -2,6 +2,8 @@
 
 Each stage takes the documents that the one before it kept. All but the last give
 back documents with their columns unchanged; the last gives their token ids.
+Documents with a null id pass every stage that drops by id. Rows that repeat an id
+share its fate where a stage drops by id. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, read_corpus(spark, sf_dir, "benchmark"))
+    """Drop documents that contain a benchmark item; one of a few words counts only if it is most of the document."""
+    leaks = decontaminate.find_leaks(docs, read_corpus(spark, sf_dir, "benchmark")).filter(decontaminate.is_copied())
     return without_ids(docs, leaks.select("doc_id"))
 
 
