@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 from tests.llm.corpora import COLUMNS, documents, words
-from tickbars.llm import exact_dedup, jaccard_join, substring_dedup
+from tickbars.llm import exact_dedup, jaccard_join, substring_dedup, tables
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +92,29 @@ def test_near_duplicates(docs, nothing):
     kept = jaccard_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
     assert {row.doc_id for row in kept.collect()} == {group for _, group in expected.values()}
+
+
+def test_documents_from_one_template_and_repeated_ids(spark):
+    template = " ".join(f"t{at}" for at in range(79))  # 75 of about 100 shingles, too few for a link
+    texts = {i: template + "".join(f" u{i}x{at}" for at in range(25)) for i in range(60)}
+    texts |= {100 + i: texts[i].rsplit(" ", 3)[0] for i in range(0, 60, 7)}
+    rows = [*texts.items(), (5, texts[5]), (None, texts[7])]
+    got = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = {(row.doc_id, row.component_id) for row in got}
+    assert len(got) == len(rows)
+    assert groups == {(i, i if i < 100 else i - 100) for i in texts} | {(None, None)}
+
+
+def test_key_filters_grow_and_never_miss(spark, monkeypatch):
+    assert tables.filter_bits(0) == tables.filter_bits(1000) == tables.LEAST_FILTER_BITS
+    assert tables.BITS_PER_KEY * 50_000_000 <= tables.filter_bits(50_000_000) < tables.filter_bits(10**10)
+    monkeypatch.setattr(tables, "LEAST_FILTER_BITS", 1 << 15)
+    for count in (100, 40_000):  # one chunk of bits, then several
+        flagged = tables.flag_possible(
+            spark.range(4 * count).withColumn("_bits", tables.F.lit("clash")),
+            tables.F.col("id"),
+            tables.key_filter(spark.range(count).toDF("key")),
+            "maybe",
+        )
+        found = {row.id for row in flagged.filter("maybe").collect()}
+        assert set(range(count)) <= found and len(found) < 1.5 * count

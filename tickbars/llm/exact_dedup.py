@@ -32,7 +32,7 @@ def hashed_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     keys = written(docs.select(length.alias("length"), prefix.alias("prefix")), "exact-keys")
     same_length = keys.join(_shared(keys, "length"), "length", "left_semi")
     same_prefix = _shared(same_length, "length", "prefix")
-    survivors = key_filter(same_prefix.select(F.xxhash64("length", "prefix")))
+    survivors = key_filter(written(same_prefix.select(F.xxhash64("length", "prefix").alias("key")), "exact-prefixes"))
     flagged = flag_possible(docs, F.xxhash64(length, prefix), survivors, "_maybe").filter("_maybe")
     return flagged.select(F.col(id_col), F.sha2(text, 256).alias("text_sha256"))
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.session import run_folder
 
-FILTER_BITS = 1 << 25  # a filter takes 4 MB, whatever the size of the data
+LEAST_FILTER_BITS, MOST_FILTER_BITS = 1 << 25, 1 << 30  # filters take 4 to 128 MB
+BITS_PER_KEY = 8
 _CHUNK_BITS = 1 << 15  # bits in one value of bitmap_construct_agg
 
 
@@ -30,22 +33,39 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
-def _bit(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+@dataclass
+class KeyFilter:
+    """A bitmap of hashed keys, in chunks ``_chunk, _bits`` that can always be broadcast."""
+
+    bits: int
+    chunks: DataFrame
+
+    def bit(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.bits))
+
+
+def filter_bits(keys: int) -> int:
+    """Bits of a filter for so many different keys: a power of two that leaves most of them unset."""
+    wanted = 1 << (BITS_PER_KEY * keys - 1).bit_length() if keys else 0
+    return min(max(wanted, LEAST_FILTER_BITS), MOST_FILTER_BITS)
 
 
-def key_filter(keys: DataFrame) -> DataFrame:
-    """A bitmap of the hashed values of the single column of ``keys``, in chunks.
+def key_filter(keys: DataFrame) -> KeyFilter:
+    """A filter of the values in the single column of ``keys``, a written table, as it is read twice.
 
-    It has at most ``FILTER_BITS`` bits, so it can always be broadcast.
+    It grows with the number of different keys up to ``MOST_FILTER_BITS``; beyond about
+    130 million keys it lets more and more other rows through.
     """
-    bit = _bit(F.col(keys.columns[0]))
-    return keys.groupBy((bit / _CHUNK_BITS).cast("int").alias("_chunk")).agg(
+    key = F.col(keys.columns[0])
+    found = KeyFilter(filter_bits(keys.agg(F.approx_count_distinct(key)).first()[0]), keys)
+    bit = found.bit(key)
+    found.chunks = keys.groupBy((bit / _CHUNK_BITS).cast("int").alias("_chunk")).agg(
         F.bitmap_construct_agg(bit % _CHUNK_BITS).alias("_bits")
     )
+    return found
 
 
-def flag_possible(df: DataFrame, key: Column, bitmap: DataFrame, name: str) -> DataFrame:
+def flag_possible(df: DataFrame, key: Column, keys: KeyFilter, name: str) -> DataFrame:
     """Add the boolean ``name``: false only if ``key`` is surely not among the filter's keys.
 
     The more keys the filter holds, the more rows are flagged needlessly; callers
@@ -56,9 +76,9 @@ def flag_possible(df: DataFrame, key: Column, bitmap: DataFrame, name: str) -> D
     byte = F.conv(F.hex(F.substring(bits, (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     mask = F.pow(F.lit(2), place % 8).cast("int")
     return (
-        df.withColumn(bit, _bit(key))
+        df.withColumn(bit, keys.bit(key))
         .withColumn(chunk, (F.col(bit) / _CHUNK_BITS).cast("int"))
-        .join(F.broadcast(bitmap.toDF(chunk, bits)), chunk, "left")
+        .join(F.broadcast(keys.chunks.toDF(chunk, bits)), chunk, "left")
         .withColumn(name, F.coalesce(byte, F.lit(0)).bitwiseAND(mask) != 0)
         .drop(bit, chunk, bits)
     )
