@@ -3,14 +3,14 @@
 Two documents link when the Jaccard similarity of their sets of distinct word
 shingles reaches a threshold. Such a pair must share at least T shingles, where T
 follows from the set sizes. As in DivideSkip, each document's lists are divided:
-only its ``n - T + 1`` rarest shingles are looked up in inverted lists, which are
-merged to find candidates (a linked pair must meet in one of them), and the long
-lists are skipped; whether a candidate reaches the required overlap is then found
-by binary probes of its sorted shingle set.
+its ``T - OCCURRENCES`` longest lists are skipped and the short ones merged. A linked
+pair must meet in at least ``OCCURRENCES`` short lists, so the merge counts the lists
+in which two documents meet and drops pairs with fewer. Whether the others reach
+the required overlap is then found by binary probes of their sorted shingle sets.
 
 Groups of near copies are not expanded into all their pairs. Each inverted list
-is first linked to its smallest document; only documents of one list that are
-still in different components are compared after that. Every link between
+is first merged for its smallest document alone; only documents of one list that
+are still in different components are compared after that. Every link between
 documents of different components is found, so the components are exact.
 """
 
@@ -30,6 +30,7 @@ from tickbars.llm.tables import flag_possible, key_filter, without_ids, written
 
 SHINGLE_WORDS = 5
 PERCENT = 75
+OCCURRENCES = 3  # short lists in which the sets of a pair must meet, unless they need to share fewer shingles
 FREQUENT = 32  # shingles in at least so many documents count as long lists
 MOST_FREQUENT = 1 << 22  # there are never more long lists than this
 _COUNT_AT_ONCE = 4_000_000
@@ -96,7 +97,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _list_rarest(frequent: np.ndarray, buckets: int):
-    """Postings of the rarest ``n - T + 1`` shingles of every document."""
+    """Postings of the rarest ``n - T + OCCURRENCES`` shingles of every document."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +116,7 @@ def _list_rarest(frequent: np.ndarray, buckets: int):
                 shorts = np.bincount(owner, weights=~long, minlength=part.num_rows).astype(np.int64)
                 place = np.where(long, shorts[owner] + longs, np.arange(len(values)) - first[owner] - longs)
                 required = -(-PERCENT * sizes // 100)
-                listed = place < (sizes - required + 1)[owner]
+                listed = place < (sizes - required + OCCURRENCES)[owner]
                 ids = part.column("doc_id").to_numpy(zero_copy_only=False)
                 for settled in (False, True):
                     take = np.flatnonzero(listed & (long == settled))
@@ -199,6 +200,19 @@ def _fits(size_a: str, size_b: str) -> str:
     return f"100 * least({size_a}, {size_b}) >= {PERCENT} * greatest({size_a}, {size_b})"
 
 
+def _meeting(pairs: DataFrame) -> DataFrame:
+    """Of ``(a, b, sizes)``, one row for each list in which a pair meets, the pairs that meet often enough.
+
+    ``sizes`` is the sum of both set sizes. Rows that repeat an id may have several; the smallest counts.
+    """
+    return (
+        pairs.groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("lists"), F.min("sizes").alias("sizes"))
+        .filter(f"lists >= {OCCURRENCES} OR {100 + PERCENT} * lists >= {PERCENT} * sizes")
+        .select("a", "b")
+    )
+
+
 def _folded(sketch: str, other: str) -> Column:
     """The sketch, at half its width if it is wider than the other one."""
     half = (F.size(sketch) / 2).cast("int")
@@ -287,10 +301,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         lists.filter("pivot IS NOT NULL")
         .unionByName(long)
         .filter("doc_id != pivot AND " + _fits("size", "pivot_size"))
-        .select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
-        .distinct()
+        .selectExpr("pivot AS a", "doc_id AS b", "size + pivot_size AS sizes")
     )
-    links = written(_linked(stars, heads, sets), "jaccard-links")
+    links = written(_linked(_meeting(stars), heads, sets), "jaccard-links")
     joined = written(components(links), "jaccard-components")
 
     # documents of one list that are still apart, joined from the smaller set to the larger
@@ -300,21 +313,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     places = places.withColumn("component", F.coalesce("component", "doc_id"))
     mixed = places.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
     apart = written(places.join(mixed.select("shingle"), "shingle"), "jaccard-apart")
-    # a set can share no more than what follows the first common shingle, and must share this much with any larger one
-    smaller = apart.filter(f"{100 + PERCENT} * (size - place) >= {2 * PERCENT} * size")
+    # a set can share no more than its first common shingles and what follows the last of them,
+    # and must share this much with any larger one
+    earlier = OCCURRENCES - 1
+    smaller = apart.filter(f"{100 + PERCENT} * (size - place + {earlier}) >= {2 * PERCENT} * size")
     left, right = smaller.alias("l"), apart.alias("r")
     # the same for both sets of a pair
-    reachable = "least(l.size - l.place, r.size - r.place)"
+    reachable = f"least(l.size - l.place, r.size - r.place) + {earlier}"
     enough = f"{100 + PERCENT} * ({reachable}) >= {PERCENT} * (l.size + r.size)"
     pairs = (
         left.join(right, F.col("l.shingle") == F.col("r.shingle"))
         .filter("(l.size < r.size OR l.size = r.size AND l.doc_id < r.doc_id) AND l.component != r.component")
         .filter(_fits("l.size", "r.size"))
         .filter(enough)
-        .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"))
-        .distinct()
+        .selectExpr("l.doc_id AS a", "r.doc_id AS b", "l.size + r.size AS sizes")
     )
-    late = written(_linked(pairs, heads, sets), "jaccard-links")
+    late = written(_linked(_meeting(pairs), heads, sets), "jaccard-links")
     every = links.unionByName(late).unionByName(copies.select(F.col("head").alias("a"), F.col("doc_id").alias("b")))
     labels = components(every).toDF("doc_id", "component_id")
     return (
