@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.corpora import COLUMNS, documents
@@ -91,6 +93,50 @@ def test_url_rules_come_before_the_classifier(spark):
         assert row.verdict == verdict or (verdict is None and row.verdict in ("allow", "block"))
 
 
+def _by_longest_rule(url: str | None, rules: dict[str, str]) -> tuple:
+    _, found, rest = (url or "").partition("://")
+    rest = rest.partition("#")[0].partition("?")[0] if found else ""
+    host, slash, path = rest.partition("/")
+    host, path = host.lower(), slash + path
+    fitting = []
+    for rule in rules:
+        of_host, slash, of_path = rule.partition("/")
+        if (host == of_host or host.endswith("." + of_host)) and path.startswith(slash + of_path):
+            fitting.append(rule)
+    rule = max(fitting, key=len, default=None)
+    return host, path, rule, rules.get(rule, "allow")
+
+
+def test_url_rules_like_by_brute_force_and_without_labels(spark):
+    random.seed(6)
+    rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+    parts = ["example", "Example", ".", ".net", ".com", ".org", "net", "/", "/en/", "/de/", "/fr/", "?", "#", "://", "\n", "é"]
+    urls = [None, "", "://", "a://b://net/"]
+    urls += [random.choice(["http://", "HTTPS://", ""]) + "".join(random.choices(parts, k=random.randint(0, 7))) for _ in range(800)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    model = url_filter.train(spark.createDataFrame([("http://a.b", None), (None, True)], "url string, blocked boolean"))
+    assert model is None
+    for row in url_filter.judge(pages, model, rules).collect():
+        assert tuple(row)[1:] == _by_longest_rule(urls[row.page_id], rules), urls[row.page_id]
+    assert url_filter.judge(pages.filter("false"), model, rules).count() == 0
+
+
+def test_classifier_judges_urls_it_has_not_seen(spark):
+    random.seed(7)
+    # made-up names of unwanted and wanted sites
+    names = {True: ["casino", "poker", "betting", "jackpot"], False: ["museum", "library", "weather", "physics"]}
+    rows = []
+    for at in range(400):
+        blocked = at % 2 == 0
+        name = random.choice(names[blocked]) + random.choice(["-", ""]) + "".join(random.choices("aeioklmnrst", k=4))
+        rows.append((at, f"https://{random.choice(['www.', ''])}{name}.com/{random.randint(1, 999)}", blocked))
+    table = spark.createDataFrame(rows, "page_id long, url string, blocked boolean")
+    model = url_filter.train(table.filter("page_id < 200").select("url", "blocked"))
+    found = url_filter.judge(table.filter("page_id >= 200"), model, {}).collect()
+    right = [(row.verdict == "block") == rows[row.page_id][2] for row in found]
+    assert len(right) == 200 and sum(right) >= 190
+
+
 def _least_loaded(sizes: list[int], shards: int) -> list[int]:
     loads = [0] * shards
     for size in sorted(sizes, reverse=True):
@@ -145,3 +191,20 @@ def test_languages_without_anything_to_learn_from(spark):
     rows = spark.createDataFrame([(1, "abc def", None), (None, None, None)], "doc_id long, text string, lang string")
     found = language_id.identify(rows, language_id.learn(rows)).collect()
     assert {(row.doc_id, row.lang_pred, row.score, tuple(row.spans)) for row in found} == {(1, "und", 0.0, ()), (None, "und", 0.0, ())}
+
+
+def test_best_languages_of_words_like_by_brute_force():
+    rng = np.random.default_rng(8)
+    lengths = [0, 1, 6, 3, 0, 5, 2]
+    first = np.concatenate([[0], np.cumsum(lengths)])
+    for spread in (1, 10, 40):
+        scores = (rng.normal(size=(first[-1], 3)) * spread).astype(np.float32)
+        labels = language_id._viterbi(scores, first)
+        for begin, end in itertools.pairwise(first):
+
+            def total(path, begin=begin):
+                switches = sum(a != b for a, b in itertools.pairwise(path))
+                return sum(float(scores[begin + at, lang]) for at, lang in enumerate(path)) - language_id.SWITCH_PENALTY * switches
+
+            best = max(map(total, itertools.product(range(3), repeat=int(end - begin))))
+            assert total(labels[begin:end]) == pytest.approx(best)

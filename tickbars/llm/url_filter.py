@@ -63,23 +63,29 @@ def _with_trigrams(pages: DataFrame) -> DataFrame:
     return pages.withColumn("trigrams", F.concat(trigrams("host"), trigrams("path")))
 
 
-def train(labelled: DataFrame) -> PipelineModel:
-    """Fit the classifier to ``(url, blocked boolean)``; rows with a null are left out."""
+def train(labelled: DataFrame) -> PipelineModel | None:
+    """Fit the classifier to ``(url, blocked boolean)``; rows with a null are left out. None if no row is left."""
     labelled = labelled.filter("url IS NOT NULL AND blocked IS NOT NULL")
-    share = min(1.0, MOST_LABELLED / max(labelled.count(), 1))
+    count = labelled.count()
+    if not count:
+        return None
+    share = min(1.0, MOST_LABELLED / count)
     sample = labelled.filter(F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < share * (1 << 20))
     rows = _with_trigrams(with_host_and_path(sample)).select("trigrams", F.col("blocked").cast("double").alias("label"))
     counts = HashingTF(inputCol="trigrams", outputCol="features", numFeatures=FEATURES, binary=True)
     return Pipeline(stages=[counts, LogisticRegression(regParam=0.01, maxIter=50)]).fit(rows.coalesce(1))
 
 
-def judge(pages: DataFrame, model: PipelineModel, rules: dict[str, str], id_col: str = "page_id") -> DataFrame:
+def judge(pages: DataFrame, model: PipelineModel | None, rules: dict[str, str], id_col: str = "page_id") -> DataFrame:
     """``id, host, path, rule, verdict`` of every page: the rule's verdict, else the classifier's.
 
-    Pages with a null or malformed URL are judged like an empty host and path.
+    Without a classifier, pages that no rule fits are allowed. Pages with a null or
+    malformed URL are judged like an empty host and path.
     Repeated rows give repeated results.
     """
     ruled = with_rule(with_host_and_path(pages.select(id_col, "url")), rules)
-    scored = model.transform(_with_trigrams(ruled))
-    learned = F.when(F.col("prediction") == 1, BLOCK).otherwise(ALLOW)
+    scored, learned = ruled, F.lit(ALLOW)
+    if model:
+        scored = model.transform(_with_trigrams(ruled))
+        learned = F.when(F.col("prediction") == 1, BLOCK).otherwise(ALLOW)
     return scored.select(id_col, "host", "path", "rule", F.coalesce("verdict", learned).alias("verdict"))
