@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 import zstandard
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Digits, Sequence
 
 from tests.llm.corpora import COLUMNS, documents
 from tickbars.llm import byte_bpe, token_counts, token_files
@@ -73,6 +74,39 @@ def test_token_files_round_trip(spark):
     assert token_files.read_token_files(nothing).count() == 0
 
 
+class _Watched:
+    """A tokenizer that notes the texts it searches for places to cut."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self.searched = tokenizer, []
+
+    def __getattr__(self, name: str):
+        return getattr(self._tokenizer, name)
+
+    def encode(self, text: str, **options):
+        self.searched.append(text)
+        return self._tokenizer.encode(text, **options)
+
+    def encode_batch_fast(self, texts: list[str], **options):
+        self.searched += texts
+        return self._tokenizer.encode_batch_fast(texts, **options)
+
+
+@pytest.mark.parametrize("digits_first", [False, True])
+def test_words_of_letters_are_merged_without_a_search_for_cuts(digits_first):
+    tokenizer = Tokenizer.from_str(vocabulary_file("byte_bpe_50k.json").read_text(encoding="utf-8"))
+    if digits_first:  # other rules for cuts, so that the library must apply them to every word
+        tokenizer.pre_tokenizer = Sequence([Digits(), tokenizer.pre_tokenizer])
+    watched = _Watched(tokenizer)
+    encode = token_files._by_lines(watched)
+    watched.searched.clear()
+    words = ["word", " Straße", " 日本語", " přílišžluťoučký", " ĠĊ"]
+    others = ["", " ", " a1", " it's", " end.\nNext\nline", " a\n\nb", " a\n b", "\n", " x\ty", "a ", "  b"]
+    expected = [tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in words + others]
+    assert [array("I", ids).tolist() for ids in encode(words + others)] == expected
+    assert any("přílišžluťoučký" in text for text in watched.searched) == digits_first
+
+
 def test_token_file_frames_are_independent_and_checked():
     out = io.BytesIO()
     writer = token_files.FrameWriter(out)

@@ -12,6 +12,7 @@ frames (uint32).
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 from array import array
@@ -26,6 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tickbars.llm import words as w
 from tickbars.llm.chunks import ChunkEncoder
@@ -38,6 +40,8 @@ _INDEX_MAGIC, _TABLE_MAGIC, _FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _ENTRY = np.dtype([("stored", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("frames", "<u4")])
 _HAS_CHECKSUMS = 0x80
+# one or more lines that begin and end with a visible character, the first perhaps after a space
+_LINES = re.compile(r" ?\S++(?:(?:\n|[^\S\n]++)\S++)*+")
 
 
 def _checksum(data: bytes) -> int:
@@ -102,23 +106,52 @@ class FrameReader:
         return b"".join(parts)
 
 
+def _cuts_around_words(tokenizer: Tokenizer) -> bool:
+    """Whether a run of letters, with the space before it, always goes to the merges as one piece."""
+    cut = tokenizer.pre_tokenizer
+    plain = isinstance(cut, ByteLevel) and cut.use_regex and not cut.add_prefix_space and tokenizer.normalizer is None
+    return plain and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+
+
+def _merged_words(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
+    """Encode words of letters by the vocabulary's merges alone, without searching them for places to cut."""
+    merge, alphabet, more = tokenizer.model.tokenize, ByteLevel.alphabet(), iter(range(256, 512))
+    # printable bytes stand for themselves in the vocabulary, the others for characters from 256 on
+    letters = {byte: byte if chr(byte) in alphabet else next(more) for byte in range(256)} | {10: 10}
+
+    def encode(words: list[str]) -> list[bytes]:
+        spelled = "\n".join(words).encode().decode("latin-1").translate(letters).split("\n")
+        return [array("I", [token.id for token in merge(word)]).tobytes() for word in spelled]
+
+    return encode
+
+
 def _by_lines(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
-    """Encode many chunks at once as the lines of a few texts: a line end is a token of its own."""
+    """Encode many chunks at once as the lines of a few texts: a line end is a token of its own.
+
+    Words of letters go straight to the merges where the vocabulary's rules allow it.
+    """
     line_end = tokenizer.encode("\n", add_special_tokens=False).ids
     if len(line_end) != 1:
         raise ValueError("the vocabulary has no token for a line end")
+    merged = _merged_words(tokenizer) if _cuts_around_words(tokenizer) else None
 
     def encode(chunks: list[str]) -> list[bytes]:
         encoded = [b""] * len(chunks)
-        lines = [at for at, chunk in enumerate(chunks) if chunk and "\n" not in chunk and chunk.lstrip(" ") == chunk.strip()]
-        rest = set(range(len(chunks))).difference(lines)
+        words = [at for at, chunk in enumerate(chunks) if chunk.removeprefix(" ").isalpha()] if merged else []
+        for at, ids in zip(words, merged([chunks[at] for at in words]) if words else [], strict=True):
+            encoded[at] = ids
+        rest = set(range(len(chunks))).difference(words)
+        lines = [at for at in rest if _LINES.fullmatch(chunks[at])]
+        rest.difference_update(lines)
         for at in rest:
             encoded[at] = array("I", tokenizer.encode(chunks[at], add_special_tokens=False).ids).tobytes()
         for begin in range(0, len(lines), 500):
             some = lines[begin : begin + 500]
             text = "\n".join([chunks[at] for at in some])
             ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
-            ends = (4 * np.flatnonzero(ids == line_end[0])).tolist()
+            last = np.cumsum([chunks[at].count("\n") + 1 for at in some])[:-1] - 1
+            ends = (4 * np.flatnonzero(ids == line_end[0])[last]).tolist()
             ids = ids.tobytes()
             for at, start, end in zip(some, [0, *(end + 4 for end in ends)], [*ends, len(ids)], strict=True):
                 encoded[at] = ids[start:end]
